@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions.columns import bounded_broadcast
+from ..functions.columns import bounded_broadcast, collect_bounded
 from ..functions.text import (MONTHS, collapse_ws, first_inner, iso_date, remove_elements, strip_tags,
                               url_origin)
 from ..session import checkpoint_dir
@@ -138,8 +138,9 @@ def clean_paragraphs(corpus: DataFrame, lexicon: DataFrame, prefix: int = 120) -
     """Normalised paragraphs: white space collapsed, empty and boilerplate
     lines dropped, a leading copy of the title dropped, and only the first
     of lines sharing their first ``prefix`` characters kept."""
-    terms = sorted(r["term"] for r in lexicon.filter((F.col("lexicon") == "boilerplate") & F.col("term").isNotNull())
-                   .select("term").distinct().limit(10_000).collect())
+    terms = sorted(r["term"] for r in collect_bounded(
+        lexicon.filter((F.col("lexicon") == "boilerplate") & F.col("term").isNotNull()).select("term").distinct(),
+        10_000, "lexicon terms"))
     j = corpus.withColumn("bp", F.array(*[F.lit(x) for x in terms]).cast("array<string>"))
     lines = F.transform(F.split(F.col("text"), "\n"), lambda ln: collapse_ws(ln))
     lines = F.filter(lines, lambda ln: (ln != "") & ~F.exists(F.col("bp"), lambda b: (ln == b) | ln.startswith(b)))

@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.columns import collect_bounded
 from ..functions.text import count_occurrences, lowered, padded, unnegated_count, word_count
 
 DOC = ("source", "url")
@@ -115,15 +116,15 @@ def frame_counts(docs: DataFrame, lexicon: DataFrame) -> DataFrame:
 
 
 def _collect_terms(lexicon: DataFrame, name: str) -> list[str]:
-    rows = (lexicon.filter((F.col("lexicon") == name) & F.col("term").isNotNull())
-            .select(F.lower("term").alias("t")).distinct().limit(100_000).collect())
+    rows = collect_bounded(lexicon.filter((F.col("lexicon") == name) & F.col("term").isNotNull())
+                           .select(F.lower("term").alias("t")).distinct(), 100_000, "lexicon terms")
     return sorted(r["t"] for r in rows)
 
 
 def actor_aliases(lexicon: DataFrame) -> list[tuple[str, str, int]]:
     """(actor, alias, ord) from the lexicon, in (actor, ord) order."""
-    rows = (lexicon.filter((F.col("lexicon") == "actor") & F.col("term").isNotNull())
-            .select("topic", F.lower("term").alias("alias"), "ord").distinct().limit(100_000).collect())
+    rows = collect_bounded(lexicon.filter((F.col("lexicon") == "actor") & F.col("term").isNotNull())
+                           .select("topic", F.lower("term").alias("alias"), "ord").distinct(), 100_000, "lexicon terms")
     return sorted(((r["topic"], r["alias"], r["ord"]) for r in rows), key=lambda x: (x[0], x[2] or 0, x[1]))
 
 
