@@ -73,3 +73,26 @@ def parse_annotations(responses: DataFrame, text: str = "response", schema: T.St
     cols["valid"] = F.coalesce(valid, F.lit(False))
     cols["raw"] = F.when(~has_obj, F.col(text))
     return out.withColumns(cols).drop("_obj", "_keys")
+
+
+def annotation_agreement(scores: DataFrame, annotations: DataFrame, rule: str = "rate", tone: str = "mutuality_tone",
+                         rule_at: float = 5.0, tone_at: int = 4, keys: Sequence[str] = ("source", "url")) -> DataFrame:
+    """Per document, whether the rule-based level (``rule`` at least
+    ``rule_at``) agrees with the annotated tone (``tone`` at least
+    ``tone_at``). Only valid annotations count; a document without one
+    keeps a null verdict, as does one whose annotations disagree on the
+    tone. ``review`` flags the disagreements, and
+    ``source_agreement`` is the share of agreeing documents of the source
+    (2 dp) among those with both judgements."""
+    ann = annotations.filter(F.col("valid")).select(*keys, F.col(tone).alias("tone"))
+    ann = ann.groupBy(*keys).agg(F.min("tone").alias("tone"), F.max("tone").alias("_tone_max"))
+    ann = ann.withColumn("tone", F.when(F.col("tone") == F.col("_tone_max"), F.col("tone"))).drop("_tone_max")
+    joined = scores.select(*keys, F.col(rule).alias("rule_level")).join(ann, list(keys), "left")
+    rule_high = F.col("rule_level") >= F.lit(rule_at)
+    tone_high = F.col("tone") >= F.lit(tone_at)
+    out = joined.withColumns({"rule_high": rule_high, "tone_high": tone_high})
+    out = out.withColumn("agrees", F.col("rule_high") == F.col("tone_high"))
+    w = Window.partitionBy(keys[0])
+    share = F.try_divide(F.sum(F.col("agrees").cast("int")).over(w).cast("double"), F.count("agrees").over(w))
+    return out.withColumns({"review": F.coalesce(~F.col("agrees"), F.lit(False)),
+                            "source_agreement": F.round(share, 2)})
