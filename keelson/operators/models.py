@@ -120,10 +120,11 @@ def fit_tree(train: DataFrame, features: Sequence[str], label: str = "label", de
 
 
 def fit_forest(train: DataFrame, features: Sequence[str], label: str = "label", trees: int = 300,
-               depth: int | None = 5, seed: int = 42):
+               depth: int | None = 5, seed: int = 42, subset: str = "sqrt", min_leaf: int = 1):
     data = with_weights(assemble(train, features), balanced_weights(train, label), label)
     rf = RandomForestClassifier(featuresCol="_x", labelCol=label, weightCol="_w", impurity="gini", numTrees=trees,
-                                maxDepth=min(depth or 30, 30), featureSubsetStrategy="sqrt", maxBins=256,
+                                maxDepth=min(depth or 30, 30), featureSubsetStrategy=subset, maxBins=256,
+                                minInstancesPerNode=min_leaf,
                                 bootstrap=True, seed=seed)
     return rf.fit(data)
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import evaluation as ev
+from ..operators import importance as imp
 from ..operators import models as ml
 from ..plans import survey
 from ..session import checkpoint_dir
@@ -506,3 +507,143 @@ def survey_model_comparison(spark: SparkSession, root: str) -> DataFrame:
     from pyspark.sql import Window
     top = F.max("test_auc").over(Window.partitionBy("feature_set"))
     return df.withColumn("gap", F.col("cv_auc") - F.col("test_auc")).withColumn("winner", F.col("test_auc") == top)
+
+
+# ---------------------------------------------------------------- diagnostics
+
+PERMUTATION_REPEATS = 5
+BOOTSTRAP_REFITS = 50
+IMPORTANCE_FOREST_DEPTH = 5
+# Swept settings: (model, parameter, values); the other parameters stay at
+# tree depth 3 and forest depth 5 with 300 trees.
+CURVES = (
+    ("tree", "max_depth", (1, 2, 3, 4, 5, 6)),
+    ("tree", "min_leaf", (1, 5, 10, 25)),
+    ("forest", "features_per_split", ("sqrt", "log2", "all")),
+    ("forest", "trees", (10, 50, 150, 300)),
+)
+
+
+def _fit_params(model: str, train: DataFrame, feats, params: dict):
+    if model == "tree":
+        return ml.fit_tree(train, feats, depth=params.get("max_depth", 3), min_leaf=params.get("min_leaf", 1))
+    if model == "forest":
+        return ml.fit_forest(train, feats, trees=params.get("trees", FOREST_TREES),
+                             depth=params.get("max_depth", IMPORTANCE_FOREST_DEPTH),
+                             subset=params.get("features_per_split", "sqrt"), min_leaf=params.get("min_leaf", 1))
+    raise ValueError(model)
+
+
+def _permutation_drop(train: DataFrame, held: DataFrame, feats):
+    """Forest fitted on ``train``; its AUC on ``held`` and the mean AUC on
+    ``held`` with each feature permuted."""
+    pp = ml.Preprocess.fit(train, feats, scale=False)
+    m = _fit_params("forest", pp.transform(train), feats, {})
+    held_t = pp.transform(held).select(ID, "label", *feats).checkpoint()
+    base = ev.auc(ml.predict(m, held_t, feats, (ID, "label"))).first()["auc"]
+    copies = imp.permuted_copies(held_t, ID, feats, SEED, PERMUTATION_REPEATS)
+    scored = ml.predict(m, copies, feats, (ID, "label", "feature", "repeat"))
+    per = ev.auc(scored, ["feature", "repeat"]).groupBy("feature").agg(F.avg("auc").alias("auc"))
+    return m, base, {r["feature"]: r["auc"] for r in per.collect()}
+
+
+def permutation_importance(spark: SparkSession, root: str) -> DataFrame:
+    """AUC lost when each feature is permuted: on test rows (model fitted on
+    all training rows) and inside each validation fold (model fitted on the
+    other folds, losses averaged over folds). Rank 1 loses most."""
+    s = labelled(spark, root)
+    feats = kept_features(s)
+    folds = folds_table(spark, root)
+
+    def one(item):
+        if item == "test":
+            return _permutation_drop(s.filter(F.col("split") == "train"), s.filter(F.col("split") == "test"), feats)
+        return _permutation_drop(folds.filter(F.col("fold") != item), folds.filter(F.col("fold") == item), feats)
+
+    items = ["test"] + list(range(1, FOLDS + 1))
+    results = dict(zip(items, _parallel(one, items)))
+    rows = []
+    for scope, parts in (("test", [results["test"]]), ("cv", [results[k] for k in range(1, FOLDS + 1)])):
+        for f in feats:
+            pairs = [(b, p[f]) for _, b, p in parts if b is not None and p.get(f) is not None]
+            base = sum(b for b, _ in pairs) / len(pairs) if pairs else None
+            perm = sum(p for _, p in pairs) / len(pairs) if pairs else None
+            rows.append((scope, f, base, perm, None if base is None else base - perm, len(pairs)))
+    df = spark.createDataFrame(rows, "scope string, feature string, base_auc double, permuted_auc double, "
+                                     "auc_drop double, n_fits int")
+    return imp.avg_rank(df, "auc_drop", "rank", ["scope"])
+
+
+def importance_agreement(spark: SparkSession, root: str) -> DataFrame:
+    """Per feature: the forest's impurity importance and its AUC loss under
+    permutation on test rows, each ranked (1 = most important), with the
+    Spearman correlation of the two rankings."""
+    s = labelled(spark, root)
+    feats = kept_features(s)
+    m, base, permuted = _permutation_drop(s.filter(F.col("split") == "train"), s.filter(F.col("split") == "test"), feats)
+    impurity = m.featureImportances.toArray()
+    rows = [(f, float(impurity[i]), None if base is None or permuted.get(f) is None else base - permuted[f])
+            for i, f in enumerate(feats)]
+    df = spark.createDataFrame(rows, "feature string, impurity_importance double, permutation_drop double")
+    ranked = imp.avg_rank(imp.avg_rank(df, "impurity_importance", "impurity_rank"), "permutation_drop",
+                          "permutation_rank")
+    rho = imp.spearman(df, "impurity_importance", "permutation_drop")
+    return ranked.crossJoin(F.broadcast(rho)).orderBy("impurity_rank", "feature")
+
+
+def bootstrap_coefficients(spark: SparkSession, root: str, refits: int = BOOTSTRAP_REFITS) -> DataFrame:
+    """Spread of the standardised logistic coefficients over bootstrap
+    resamples of the training rows; every resample refits imputation,
+    scaling, class weights and the model. Resample weights are Poisson(1)
+    by a hash of (seed, row id, resample)."""
+    from ..functions.columns import hashed_uniform, poisson1
+    s = labelled(spark, root)
+    feats = kept_features(s)
+    train = s.filter(F.col("split") == "train").select(ID, "label", *feats).checkpoint()
+    full_feats, _, full = logistic_fit_table(spark, root)
+    full_coef = dict(zip(full_feats, full.coefficients.toArray()))
+
+    def one(r):
+        w = poisson1(hashed_uniform(SEED, ID, F.lit(r))).cast("int")
+        res = train.withColumn("_n", w).filter(F.col("_n") > 0).withColumn("_n", F.explode(F.sequence(F.lit(1), "_n")))
+        if res.select("label").distinct().count() < 2:
+            return []
+        pp = ml.Preprocess.fit(res, feats)
+        m = ml.fit_logistic(pp.transform(res), feats, C=1.0)
+        return [(r, f, float(c)) for f, c in zip(feats, m.coefficients.toArray())]
+
+    rows = [x for part in _parallel(one, range(1, refits + 1)) for x in part]
+    long = spark.createDataFrame(rows, "resample int, feature string, coef double")
+    full_df = spark.createDataFrame([(f, float(c)) for f, c in full_coef.items()], "feature string, full_coef double")
+    out = long.groupBy("feature").agg(
+        F.count("*").alias("resamples"), F.avg("coef").alias("mean_coef"), F.stddev_samp("coef").alias("sd_coef"),
+        F.percentile("coef", 0.025).alias("ci_low"), F.percentile("coef", 0.975).alias("ci_high"),
+        F.avg((F.col("coef") > 0).cast("double")).alias("share_positive"))
+    stable = (F.col("ci_low") > 0) | (F.col("ci_high") < 0)
+    return full_df.join(out, "feature", "left").withColumn("sign_stable", stable)
+
+
+def validation_curve(spark: SparkSession, root: str, curves=CURVES) -> DataFrame:
+    """Per swept setting: mean in-fold train AUC, mean validation AUC over
+    the folds and their gap; each fold refits preprocessing and model."""
+    folds = folds_table(spark, root)
+    feats = kept_features(split_frame(spark, root))
+
+    def one(item):
+        model, param, value, k = item
+        fit_rows = folds.filter(F.col("fold") != k)
+        pp = ml.Preprocess.fit(fit_rows, feats, scale=False)
+        m = _fit_params(model, pp.transform(fit_rows), feats, {param: value})
+        scored = ml.predict(m, pp.transform(folds), feats, (ID, "label", "fold"))
+        side = F.when(F.col("fold") == k, "val").otherwise("train")
+        res = {r["_side"]: r["auc"] for r in ev.auc(scored.withColumn("_side", side), by=["_side"]).collect()}
+        return (model, param, str(value), k, res.get("train"), res.get("val"))
+
+    items = [(model, param, v, k) for model, param, values in curves for v in values for k in range(1, FOLDS + 1)]
+    rows = _parallel(one, items)
+    df = spark.createDataFrame(rows, "model string, param string, value string, fold int, train_auc double, "
+                                     "val_auc double")
+    out = df.groupBy("model", "param", "value").agg(F.avg("train_auc").alias("train_auc"),
+                                                    F.avg("val_auc").alias("cv_auc"), F.count("val_auc").alias("folds"))
+    out = out.withColumn("gap", F.col("train_auc") - F.col("cv_auc"))
+    return out
