@@ -8,6 +8,7 @@ Jobs read ``survey_w5`` and ``survey_w6`` through the modelling frame.
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -647,3 +648,58 @@ def validation_curve(spark: SparkSession, root: str, curves=CURVES) -> DataFrame
                                                     F.avg("val_auc").alias("cv_auc"), F.count("val_auc").alias("folds"))
     out = out.withColumn("gap", F.col("train_auc") - F.col("cv_auc"))
     return out
+
+
+DIAGNOSTIC_TREES = 100
+
+
+def forest_diagnostics(spark: SparkSession, root: str, trees: int = DIAGNOSTIC_TREES) -> DataFrame:
+    """A forest of ``trees`` depth-5 trees bagged with known Poisson(1)
+    resample weights (hash of seed, row id and tree), so each tree's
+    out-of-bag rows are known. Reports the out-of-bag AUC (each training row
+    scored by the trees that left it out), the mean share of trees a row is
+    out of bag, the share of rows with any out-of-bag score, the test AUC,
+    and the mean pairwise correlation of tree predictions on test rows.
+
+    The pairwise mean needs no pairs: with per-tree standardised scores z,
+    sum over pairs of corr = (sum over rows of (sum_t z)^2) / n - T."""
+    from ..functions.columns import hashed_uniform, poisson1
+    s = labelled(spark, root)
+    feats = kept_features(s)
+    train = s.filter(F.col("split") == "train")
+    pp = ml.Preprocess.fit(train, feats, scale=False)
+    weights = ml.balanced_weights(train)
+    tr = ml.with_weights(pp.transform(train), weights).select(ID, "label", "_w", *feats).checkpoint()
+    te = pp.transform(s.filter(F.col("split") == "test")).select(ID, "label", *feats).checkpoint()
+
+    def one(t):
+        n = poisson1(hashed_uniform(SEED, ID, F.lit(t))).cast("double")
+        bag = tr.withColumn("_n", n).withColumn("_bw", F.col("_n") * F.col("_w"))
+        m = ml.fit_weighted_tree(bag.filter(F.col("_n") > 0), feats, "_bw", depth=IMPORTANCE_FOREST_DEPTH, seed=SEED + t)
+        oob = ml.predict(m, bag.filter(F.col("_n") == 0), feats, (ID, "label")).withColumn("tree", F.lit(t))
+        test = ml.predict(m, te, feats, (ID, "label")).withColumn("tree", F.lit(t))
+        return oob.checkpoint(), test.checkpoint()
+
+    parts = _parallel(one, range(trees))
+    oob = reduce(DataFrame.unionByName, [p[0] for p in parts])
+    test = reduce(DataFrame.unionByName, [p[1] for p in parts])
+    n_train = tr.count()
+    oob_rows = oob.groupBy(ID, "label").agg(F.avg("score").alias("score"), F.count("*").alias("_k"))
+    oob_stats = oob_rows.agg(F.sum("_k").alias("_k"), F.count("*").alias("_rows")).first()
+    oob_auc = ev.auc(oob_rows).first()["auc"]
+    forest_test = test.groupBy(ID, "label").agg(F.avg("score").alias("score"))
+    test_auc = ev.auc(forest_test).first()["auc"]
+    from pyspark.sql import Window
+    per_tree = Window.partitionBy("tree")
+    z = test.withColumns({"_m": F.avg("score").over(per_tree), "_sd": F.stddev_pop("score").over(per_tree)})
+    z = z.filter(F.col("_sd") > 0).withColumn("_z", (F.col("score") - F.col("_m")) / F.col("_sd"))
+    used = z.select("tree").distinct().count()
+    row_sums = z.groupBy(ID).agg(F.sum("_z").alias("_s"))
+    n_test = te.count()
+    total = row_sums.agg(F.sum(F.col("_s") * F.col("_s"))).first()[0]
+    mean_corr = None if used < 2 or not n_test else (total / n_test - used) / (used * (used - 1))
+    row = (trees, n_train, oob_auc, oob_stats["_k"] / (trees * n_train) if n_train else None,
+           oob_stats["_rows"] / n_train if n_train else None, test_auc, used, mean_corr)
+    return spark.createDataFrame([row], "trees int, train_rows long, oob_auc double, oob_share double, "
+                                        "oob_coverage double, test_auc double, varying_trees int, "
+                                        "mean_tree_correlation double")
