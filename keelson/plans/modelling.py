@@ -7,10 +7,11 @@ Jobs read ``survey_w5`` and ``survey_w6`` through the modelling frame.
 
 from __future__ import annotations
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators import evaluation as ev
@@ -689,7 +690,6 @@ def forest_diagnostics(spark: SparkSession, root: str, trees: int = DIAGNOSTIC_T
     oob_auc = ev.auc(oob_rows).first()["auc"]
     forest_test = test.groupBy(ID, "label").agg(F.avg("score").alias("score"))
     test_auc = ev.auc(forest_test).first()["auc"]
-    from pyspark.sql import Window
     per_tree = Window.partitionBy("tree")
     z = test.withColumns({"_m": F.avg("score").over(per_tree), "_sd": F.stddev_pop("score").over(per_tree)})
     z = z.filter(F.col("_sd") > 0).withColumn("_z", (F.col("score") - F.col("_m")) / F.col("_sd"))
@@ -703,3 +703,63 @@ def forest_diagnostics(spark: SparkSession, root: str, trees: int = DIAGNOSTIC_T
     return spark.createDataFrame([row], "trees int, train_rows long, oob_auc double, oob_share double, "
                                         "oob_coverage double, test_auc double, varying_trees int, "
                                         "mean_tree_correlation double")
+
+
+STABILITY_REFITS = 20
+_ROOT_SPLIT = re.compile(r"If \(feature (\d+) ")
+
+
+def _root_feature(tree_model, feats) -> str | None:
+    """Feature tested at the root of a fitted tree, read from its printed
+    rules; None for a single-leaf tree."""
+    m = _ROOT_SPLIT.search(tree_model.toDebugString)
+    return feats[int(m.group(1))] if m else None
+
+
+def model_stability(spark: SparkSession, root: str, refits: int = STABILITY_REFITS) -> DataFrame:
+    """How much the depth-3 tree and the forest move under bootstrap
+    resamples of the training rows. Each refit redoes imputation and class
+    weights on the resample. Per model and root-split feature: how many
+    fitted trees split on it first (for the forest, every tree of every
+    refit counts) and that share; per model: mean and largest standard
+    deviation, over test rows, of a row's predicted probability across
+    refits."""
+    from ..functions.columns import hashed_uniform, poisson1
+    s = labelled(spark, root)
+    feats = kept_features(s)
+    train = s.filter(F.col("split") == "train").select(ID, "label", *feats).checkpoint()
+    test = s.filter(F.col("split") == "test").select(ID, "label", *feats).checkpoint()
+
+    def one(job):
+        model, r = job
+        w = poisson1(hashed_uniform(SEED + 1, ID, F.lit(r))).cast("int")
+        res = train.withColumn("_n", w).filter(F.col("_n") > 0).withColumn("_n", F.explode(F.sequence(F.lit(1), "_n")))
+        if res.select("label").distinct().count() < 2:
+            return model, [], None
+        pp = ml.Preprocess.fit(res, feats, scale=False)
+        m = _fit(model, pp.transform(res), feats, 3 if model == "tree" else 5)
+        trees = [m] if model == "tree" else m.trees
+        roots = [_root_feature(t, feats) for t in trees]
+        scored = ml.predict(m, pp.transform(test), feats, (ID,)).select(
+            F.lit(model).alias("model"), F.lit(r).alias("refit"), ID, "score")
+        return model, roots, scored.checkpoint()
+
+    jobs = [(m, r) for m in ("tree", "forest") for r in range(1, refits + 1)]
+    parts = _parallel(one, jobs)
+    roots = [(m, f) for m, fs, _ in parts for f in fs]
+    fitted = {}
+    for m, _, sc in parts:
+        fitted[m] = fitted.get(m, 0) + (sc is not None)
+    scored = [sc for _, _, sc in parts if sc is not None]
+    root_df = spark.createDataFrame(roots, "model string, feature string")
+    counts = root_df.groupBy("model", "feature").agg(F.count("*").alias("root_count"))
+    counts = counts.withColumn("root_share", F.col("root_count") / F.sum("root_count").over(Window.partitionBy("model")))
+    refit_df = spark.createDataFrame(list(fitted.items()), "model string, refits int")
+    if scored:
+        per_row = reduce(DataFrame.unionByName, scored).groupBy("model", ID).agg(F.stddev_samp("score").alias("_sd"))
+        spread = per_row.groupBy("model").agg(F.avg("_sd").alias("mean_row_sd"), F.max("_sd").alias("max_row_sd"),
+                                              F.count("*").alias("test_rows"))
+    else:
+        spread = spark.createDataFrame([], "model string, mean_row_sd double, max_row_sd double, test_rows long")
+    return (counts.join(refit_df, "model", "left").join(spread, "model", "left")
+            .select("model", "feature", "refits", "root_count", "root_share", "mean_row_sd", "max_row_sd", "test_rows"))

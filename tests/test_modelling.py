@@ -114,3 +114,29 @@ def test_anova_f_two_groups(spark):
     f = ml.anova_f(df, ["x"]).first()["f_stat"]
     # group means 2 and 6, grand mean 4: between 3*4 + 3*4 = 24 on 1 df; within 2 + 2 = 4 on 4 df
     assert f == pytest.approx(24.0)
+
+
+def test_root_feature_reads_first_split(spark):
+    from keelson.plans.modelling import _root_feature
+    # x is noise and y alone separates the labels, so the root must split on y
+    rows = [(i, float(i % 3), float(i), int(i >= 20)) for i in range(40)]
+    df = spark.createDataFrame(rows, "pid long, x double, y double, label int")
+    m = ml.fit_tree(df, ["x", "y"], depth=2)
+    assert _root_feature(m, ["x", "y"]) == "y"
+    one_class = spark.createDataFrame([(1, 1.0, 1.0, 0), (2, 2.0, 2.0, 0)], "pid long, x double, y double, label int")
+    assert _root_feature(ml.fit_tree(one_class, ["x", "y"]), ["x", "y"]) is None
+
+
+def test_model_stability_counts_every_tree(spark, data_dir):
+    from keelson.plans import modelling
+    out = modelling.model_stability(spark, data_dir, refits=2).collect()
+    by_model = {}
+    for r in out:
+        by_model.setdefault(r["model"], []).append(r)
+    assert set(by_model) == {"tree", "forest"}
+    for model, rows in by_model.items():
+        refits = rows[0]["refits"]
+        per_fit = 1 if model == "tree" else modelling.FOREST_TREES
+        assert sum(r["root_count"] for r in rows) == refits * per_fit
+        assert sum(r["root_share"] for r in rows) == pytest.approx(1.0)
+        assert all(r["mean_row_sd"] is None or 0 <= r["mean_row_sd"] <= r["max_row_sd"] for r in rows)
