@@ -509,3 +509,50 @@ def price_review_requests(spark: SparkSession, root: str, last_n: int = 20) -> D
                             {"date": F.date_format("trade_date", "yyyy-MM-dd"), "close": F.col("close")}, last_n)
     return (hist.join(t.instruments.select("ticker", "name"), "ticker")
             .select("ticker", "name", F.col("n_days").cast("int").alias("n_days"), "history"))
+
+
+# ---------------------------------------------------------------- reference SQL
+# Plain SQL statements of what three position jobs return, over tables
+# registered as views under their own names; tests compare the jobs with them.
+
+POSITION_WEIGHTS_SQL = """
+WITH kept AS (
+    SELECT DISTINCT * FROM positions
+), holdings AS (
+    SELECT portfolio_id, ticker, SUM(quantity * current_price) AS value
+    FROM kept
+    WHERE quantity > 0 AND current_price IS NOT NULL
+    GROUP BY portfolio_id, ticker
+)
+SELECT portfolio_id, ticker, value, value / SUM(value) OVER (PARTITION BY portfolio_id) AS weight
+FROM holdings
+"""
+
+SECTOR_CONCENTRATION_SQL = """
+WITH kept AS (
+    SELECT DISTINCT * FROM positions
+    WHERE quantity > 0 AND current_price IS NOT NULL
+), by_sector AS (
+    SELECT portfolio_id, COALESCE(sector, 'unknown') AS sector, SUM(quantity * current_price) AS value
+    FROM kept
+    GROUP BY portfolio_id, COALESCE(sector, 'unknown')
+), weighted AS (
+    SELECT portfolio_id, sector, value / SUM(value) OVER (PARTITION BY portfolio_id) AS sector_weight
+    FROM by_sector
+), scored AS (
+    SELECT *, SUM(sector_weight * sector_weight) OVER (PARTITION BY portfolio_id) AS hhi FROM weighted
+)
+SELECT portfolio_id, sector, sector_weight, hhi,
+       CASE WHEN hhi > 0.25 THEN 'high' WHEN hhi > 0.15 THEN 'moderate' ELSE 'diversified' END AS band
+FROM scored
+"""
+
+HOLDING_FREQUENCIES_SQL = """
+SELECT 'ticker' AS dimension, ticker AS value, COUNT(*) AS n,
+       COUNT(*) / (SELECT COUNT(*) FROM positions) AS share
+FROM positions GROUP BY ticker
+UNION ALL
+SELECT 'sector' AS dimension, sector AS value, COUNT(*) AS n,
+       COUNT(*) / (SELECT COUNT(*) FROM positions) AS share
+FROM positions GROUP BY sector
+"""

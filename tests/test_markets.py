@@ -98,3 +98,38 @@ def test_odd_tables_load(spark, odd_dir):
     assert set(report) == {"unknown_ticker", "null_close", "high_below_low", "duplicate_key"}
     clean = markets.load_daily_bars(spark, odd_dir)
     assert clean.groupBy("ticker", "trade_date").count().filter("count > 1").count() == 0
+
+
+def _duckdb_rows(root, table, sql):
+    duckdb = pytest.importorskip("duckdb")
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{root}/{table}.parquet')")
+    return con.execute(sql).fetchall()
+
+
+def _same_rows(got, want, keys):
+    """Row sets equal: key columns exactly, numbers to a relative 1e-9."""
+    def key(r):
+        return tuple("" if r[i] is None else str(r[i]) for i in keys)
+    got, want = sorted(got, key=key), sorted(want, key=key)
+    assert len(got) == len(want)
+    for g, w in zip(got, want):
+        assert len(g) == len(w)
+        for a, b in zip(g, w):
+            if isinstance(b, float) or isinstance(a, float):
+                assert a == pytest.approx(b, rel=1e-9, abs=1e-12)
+            else:
+                assert a == b
+
+
+@pytest.mark.parametrize("which", ["sample", "odd"])
+@pytest.mark.parametrize("job,sql,keys", [
+    ("position_weights", markets.POSITION_WEIGHTS_SQL, (0, 1)),
+    ("sector_concentration", markets.SECTOR_CONCENTRATION_SQL, (0, 1)),
+    ("holding_frequencies", markets.HOLDING_FREQUENCIES_SQL, (0, 1)),
+])
+def test_position_jobs_match_sql(spark, data_dir, odd_dir, which, job, sql, keys):
+    root = data_dir if which == "sample" else odd_dir
+    got = [tuple(r) for r in getattr(markets, job)(spark, root).collect()]
+    want = _duckdb_rows(root, "positions", sql)
+    _same_rows(got, want, keys)
