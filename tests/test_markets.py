@@ -100,10 +100,11 @@ def test_odd_tables_load(spark, odd_dir):
     assert clean.groupBy("ticker", "trade_date").count().filter("count > 1").count() == 0
 
 
-def _duckdb_rows(root, table, sql):
+def _duckdb_rows(root, tables, sql):
     duckdb = pytest.importorskip("duckdb")
     con = duckdb.connect()
-    con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{root}/{table}.parquet')")
+    for table in tables:
+        con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{root}/{table}.parquet')")
     return con.execute(sql).fetchall()
 
 
@@ -123,13 +124,14 @@ def _same_rows(got, want, keys):
 
 
 @pytest.mark.parametrize("which", ["sample", "odd"])
-@pytest.mark.parametrize("job,sql,keys", [
-    ("position_weights", markets.POSITION_WEIGHTS_SQL, (0, 1)),
-    ("sector_concentration", markets.SECTOR_CONCENTRATION_SQL, (0, 1)),
-    ("holding_frequencies", markets.HOLDING_FREQUENCIES_SQL, (0, 1)),
+@pytest.mark.parametrize("job,sql,tables,keys", [
+    ("position_weights", markets.POSITION_WEIGHTS_SQL, ["positions"], (0, 1)),
+    ("sector_concentration", markets.SECTOR_CONCENTRATION_SQL, ["positions"], (0, 1)),
+    ("holding_frequencies", markets.HOLDING_FREQUENCIES_SQL, ["positions"], (0, 1)),
+    ("daily_returns", markets.DAILY_RETURNS_SQL, ["bars", "instruments"], (0, 1)),
 ])
-def test_position_jobs_match_sql(spark, data_dir, odd_dir, which, job, sql, keys):
+def test_jobs_match_sql(spark, data_dir, odd_dir, which, job, sql, tables, keys):
     root = data_dir if which == "sample" else odd_dir
     got = [tuple(r) for r in getattr(markets, job)(spark, root).collect()]
-    want = _duckdb_rows(root, "positions", sql)
+    want = _duckdb_rows(root, tables, sql)
     _same_rows(got, want, keys)
