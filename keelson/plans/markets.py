@@ -512,7 +512,7 @@ def price_review_requests(spark: SparkSession, root: str, last_n: int = 20) -> D
 
 
 # ---------------------------------------------------------------- reference SQL
-# Plain SQL statements of what the position jobs and daily returns return, over tables
+# Plain SQL statements of what the position jobs, daily returns and moving averages return, over tables
 # registered as views under their own names; tests compare the jobs with them.
 
 POSITION_WEIGHTS_SQL = """
@@ -557,19 +557,37 @@ SELECT 'sector' AS dimension, sector AS value, COUNT(*) AS n,
 FROM positions GROUP BY sector
 """
 
-DAILY_RETURNS_SQL = """
-WITH ranked AS (
+# One close per (ticker, trade_date) of known tickers: latest load wins,
+# largest close on ties.
+CLOSES_SQL = """
+SELECT ticker, trade_date, close FROM (
     SELECT b.ticker, b.trade_date, b.close,
            ROW_NUMBER() OVER (PARTITION BY b.ticker, b.trade_date
                               ORDER BY b.loaded_at DESC NULLS LAST, b.close DESC) AS rk
     FROM bars b
     WHERE b.close IS NOT NULL AND b.trade_date IS NOT NULL
       AND b.ticker IN (SELECT ticker FROM instruments)
-), closes AS (
-    SELECT ticker, trade_date, close,
+) WHERE rk = 1
+"""
+
+DAILY_RETURNS_SQL = f"""
+WITH closes AS ({CLOSES_SQL}), ratios AS (
+    SELECT ticker, trade_date,
            close / NULLIF(LAG(close) OVER (PARTITION BY ticker ORDER BY trade_date), 0) AS ratio
-    FROM ranked WHERE rk = 1
+    FROM closes
 )
 SELECT ticker, trade_date, ratio - 1 AS ret, CASE WHEN ratio > 0 THEN LN(ratio) END AS log_ret
+FROM ratios
+"""
+
+MOVING_AVERAGES_SQL = f"""
+WITH closes AS ({CLOSES_SQL})
+SELECT ticker, trade_date, close,
+       CASE WHEN COUNT(close) OVER w5 = 5 THEN AVG(close) OVER w5 END AS ma5,
+       CASE WHEN COUNT(close) OVER w20 = 20 THEN AVG(close) OVER w20 END AS ma20,
+       CASE WHEN COUNT(close) OVER w60 = 60 THEN AVG(close) OVER w60 END AS ma60
 FROM closes
+WINDOW w5 AS (PARTITION BY ticker ORDER BY trade_date ROWS BETWEEN 4 PRECEDING AND CURRENT ROW),
+       w20 AS (PARTITION BY ticker ORDER BY trade_date ROWS BETWEEN 19 PRECEDING AND CURRENT ROW),
+       w60 AS (PARTITION BY ticker ORDER BY trade_date ROWS BETWEEN 59 PRECEDING AND CURRENT ROW)
 """
