@@ -130,6 +130,7 @@ def _same_rows(got, want, keys):
     ("holding_frequencies", markets.HOLDING_FREQUENCIES_SQL, ["positions"], (0, 1)),
     ("daily_returns", markets.DAILY_RETURNS_SQL, ["bars", "instruments"], (0, 1)),
     ("moving_averages", markets.MOVING_AVERAGES_SQL, ["bars", "instruments"], (0, 1)),
+    ("rebased_prices", markets.REBASED_PRICES_SQL, ["bars", "instruments"], (0, 1)),
 ])
 def test_jobs_match_sql(spark, data_dir, odd_dir, which, job, sql, tables, keys):
     root = data_dir if which == "sample" else odd_dir
