@@ -600,3 +600,44 @@ WITH closes AS ({CLOSES_SQL}), base AS (
 SELECT c.ticker, c.trade_date, 100.0 * c.close / NULLIF(b.first_close, 0) AS rebased
 FROM closes c LEFT JOIN base b ON b.ticker = c.ticker
 """
+
+WEEKLY_RETURN_SQL = f"""
+WITH closes AS ({CLOSES_SQL}), latest AS (
+    SELECT ticker, MAX(trade_date) AS today FROM closes GROUP BY ticker
+), paired AS (
+    SELECT l.ticker, l.today, n.close AS close_now, p.trade_date AS past_date, p.close AS close_past
+    FROM latest l
+    JOIN closes n ON n.ticker = l.ticker AND n.trade_date = l.today
+    JOIN closes p ON p.ticker = l.ticker AND p.trade_date = l.today - INTERVAL 7 DAY
+)
+SELECT x.ticker, i.name, x.today, ROUND(x.close_now, 0) AS close_now, x.past_date,
+       ROUND(x.close_past, 0) AS close_past,
+       ROUND((x.close_now - x.close_past) * 100 / NULLIF(x.close_past, 0), 2) AS ret_7d_pct
+FROM paired x JOIN instruments i ON i.ticker = x.ticker
+"""
+
+# Accepted bars of known tickers, one row per (ticker, trade_date): rows of
+# the latest load, each column its largest non-null value among them.
+CLEAN_BARS_SQL = """
+WITH accepted AS (
+    SELECT * FROM bars
+    WHERE ticker IN (SELECT ticker FROM instruments)
+      AND close IS NOT NULL AND trade_date IS NOT NULL AND NOT COALESCE(high < low, FALSE)
+), top AS (
+    SELECT ticker, trade_date, MAX(loaded_at) AS ts FROM accepted GROUP BY ticker, trade_date
+)
+SELECT a.ticker, a.trade_date, MAX(a.open) AS open, MAX(a.high) AS high, MAX(a.low) AS low,
+       MAX(a.close) AS close, MAX(a.volume) AS volume
+FROM accepted a JOIN top t
+  ON a.ticker = t.ticker AND a.trade_date = t.trade_date
+ AND (a.loaded_at = t.ts OR (a.loaded_at IS NULL AND t.ts IS NULL))
+GROUP BY a.ticker, a.trade_date
+"""
+
+SECTOR_PRICE_SUMMARY_SQL = f"""
+WITH prices AS ({CLEAN_BARS_SQL})
+SELECT p.ticker, i.name, i.sector, COUNT(p.trade_date) AS days, ROUND(AVG(p.close), 0) AS mean_close,
+       MAX(p.high) AS max_high, MIN(p.low) AS min_low, SUM(p.volume) AS total_volume
+FROM prices p JOIN instruments i ON i.ticker = p.ticker
+GROUP BY p.ticker, i.name, i.sector
+"""
