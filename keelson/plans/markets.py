@@ -641,3 +641,15 @@ SELECT p.ticker, i.name, i.sector, COUNT(p.trade_date) AS days, ROUND(AVG(p.clos
 FROM prices p JOIN instruments i ON i.ticker = p.ticker
 GROUP BY p.ticker, i.name, i.sector
 """
+
+PRICE_SNAPSHOT_SQL = f"""
+WITH averaged AS ({MOVING_AVERAGES_SQL}), ends AS (
+    SELECT ticker, MIN(trade_date) AS first_date, MAX(trade_date) AS last_date FROM averaged GROUP BY ticker
+)
+SELECT e.ticker, CAST(TRUNC(l.close) AS BIGINT) AS last_close, ROUND(l.ma20, 0) AS ma20_last,
+       ROUND(l.ma60, 0) AS ma60_last,
+       ROUND((l.close / NULLIF(f.close, 0) - 1) * 100, 2) AS total_return_pct
+FROM ends e
+JOIN averaged l ON l.ticker = e.ticker AND l.trade_date = e.last_date
+JOIN averaged f ON f.ticker = e.ticker AND f.trade_date = e.first_date
+"""

@@ -133,6 +133,7 @@ def _same_rows(got, want, keys):
     ("rebased_prices", markets.REBASED_PRICES_SQL, ["bars", "instruments"], (0, 1)),
     ("weekly_return", markets.WEEKLY_RETURN_SQL, ["bars", "instruments"], (0, 1)),
     ("sector_price_summary", markets.SECTOR_PRICE_SUMMARY_SQL, ["bars", "instruments"], (0, 1, 2)),
+    ("price_snapshot", markets.PRICE_SNAPSHOT_SQL, ["bars", "instruments"], (0,)),
 ])
 def test_jobs_match_sql(spark, data_dir, odd_dir, which, job, sql, tables, keys):
     root = data_dir if which == "sample" else odd_dir
