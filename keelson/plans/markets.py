@@ -653,3 +653,37 @@ FROM ends e
 JOIN averaged l ON l.ticker = e.ticker AND l.trade_date = e.last_date
 JOIN averaged f ON f.ticker = e.ticker AND f.trade_date = e.first_date
 """
+
+BOLLINGER_BANDS_SQL = f"""
+WITH closes AS ({CLOSES_SQL}), banded AS (
+    SELECT ticker, trade_date, close,
+           CASE WHEN COUNT(close) OVER w = 20 THEN AVG(close) OVER w END AS mid,
+           CASE WHEN COUNT(close) OVER w = 20 THEN STDDEV_SAMP(close) OVER w END AS sd
+    FROM closes
+    WINDOW w AS (PARTITION BY ticker ORDER BY trade_date ROWS BETWEEN 19 PRECEDING AND CURRENT ROW)
+), bands AS (
+    SELECT ticker, trade_date, close, mid, mid + 2.0 * sd AS upper, mid - 2.0 * sd AS lower FROM banded
+)
+SELECT ticker, trade_date, mid, upper, lower,
+       CASE WHEN upper <> lower THEN (close - lower) / (upper - lower) END AS pct_b
+FROM bands
+"""
+
+RSI_14_SQL = f"""
+WITH closes AS ({CLOSES_SQL}), changes AS (
+    SELECT ticker, trade_date, close - LAG(close) OVER (PARTITION BY ticker ORDER BY trade_date) AS chg
+    FROM closes
+), means AS (
+    SELECT ticker, trade_date,
+           CASE WHEN COUNT(chg) OVER w = 14 THEN AVG(CASE WHEN chg > 0 THEN chg ELSE 0.0 END) OVER w END AS avg_gain,
+           CASE WHEN COUNT(chg) OVER w = 14 THEN AVG(CASE WHEN chg < 0 THEN -chg ELSE 0.0 END) OVER w END AS avg_loss
+    FROM changes
+    WINDOW w AS (PARTITION BY ticker ORDER BY trade_date ROWS BETWEEN 13 PRECEDING AND CURRENT ROW)
+)
+SELECT ticker, trade_date, avg_gain, avg_loss,
+       CASE WHEN avg_gain IS NULL OR avg_loss IS NULL THEN NULL
+            WHEN avg_loss = 0 AND avg_gain = 0 THEN 50.0
+            WHEN avg_loss = 0 THEN 100.0
+            ELSE 100.0 - 100.0 / (1.0 + avg_gain / avg_loss) END AS rsi
+FROM means
+"""

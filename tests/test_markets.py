@@ -134,6 +134,8 @@ def _same_rows(got, want, keys):
     ("weekly_return", markets.WEEKLY_RETURN_SQL, ["bars", "instruments"], (0, 1)),
     ("sector_price_summary", markets.SECTOR_PRICE_SUMMARY_SQL, ["bars", "instruments"], (0, 1, 2)),
     ("price_snapshot", markets.PRICE_SNAPSHOT_SQL, ["bars", "instruments"], (0,)),
+    ("bollinger_bands", markets.BOLLINGER_BANDS_SQL, ["bars", "instruments"], (0, 1)),
+    ("rsi_14", markets.RSI_14_SQL, ["bars", "instruments"], (0, 1)),
 ])
 def test_jobs_match_sql(spark, data_dir, odd_dir, which, job, sql, tables, keys):
     root = data_dir if which == "sample" else odd_dir
