@@ -53,12 +53,14 @@ def rebase(df: DataFrame, value: str = "close", by=("ticker",), order: str = "tr
 def ma_signals(df: DataFrame, by=("ticker",), order: str = "trade_date") -> DataFrame:
     """Golden or dead crosses of ma5 over ma20 and bullish alignment."""
     w = _w(by, order)
-    p5, p20 = F.lag("ma5").over(w), F.lag("ma20").over(w)
+    p5, p20 = F.col("_p5"), F.col("_p20")
     signal = (F.when((F.col("ma5") > F.col("ma20")) & (p5 <= p20), "golden")
               .when((F.col("ma5") < F.col("ma20")) & (p5 >= p20), "dead")
               .otherwise("none"))
     bullish = F.coalesce((F.col("ma5") > F.col("ma20")) & (F.col("ma20") > F.col("ma60")), F.lit(False))
-    return (df.withColumns({"_p5": p5, "_p20": p20})
+    # Previous averages are taken before the warm-up rows are dropped, so the
+    # first full row still sees the row before it.
+    return (df.withColumns({"_p5": F.lag("ma5").over(w), "_p20": F.lag("ma20").over(w)})
             .filter(F.col("ma5").isNotNull() & F.col("ma20").isNotNull()
                     & F.col("_p5").isNotNull() & F.col("_p20").isNotNull())
             .withColumns({"signal": signal, "bullish": bullish})

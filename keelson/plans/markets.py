@@ -687,3 +687,18 @@ SELECT ticker, trade_date, avg_gain, avg_loss,
             ELSE 100.0 - 100.0 / (1.0 + avg_gain / avg_loss) END AS rsi
 FROM means
 """
+
+MA_CROSS_SIGNALS_SQL = f"""
+WITH averaged AS ({MOVING_AVERAGES_SQL}), paired AS (
+    SELECT *, LAG(ma5) OVER w AS p5, LAG(ma20) OVER w AS p20
+    FROM averaged
+    WINDOW w AS (PARTITION BY ticker ORDER BY trade_date)
+)
+SELECT ticker, trade_date,
+       CASE WHEN ma5 > ma20 AND p5 <= p20 THEN 'golden'
+            WHEN ma5 < ma20 AND p5 >= p20 THEN 'dead'
+            ELSE 'none' END AS signal,
+       COALESCE(ma5 > ma20 AND ma20 > ma60, FALSE) AS bullish
+FROM paired
+WHERE ma5 IS NOT NULL AND ma20 IS NOT NULL AND p5 IS NOT NULL AND p20 IS NOT NULL
+"""
