@@ -702,3 +702,18 @@ SELECT ticker, trade_date,
 FROM paired
 WHERE ma5 IS NOT NULL AND ma20 IS NOT NULL AND p5 IS NOT NULL AND p20 IS NOT NULL
 """
+
+_CORE_CLOSE_COLUMNS = ",\n       ".join(
+    f"MAX(CASE WHEN ticker = '{tk}' THEN close END) AS c_{tk}" for tk in CORE_TICKERS)
+
+CLOSE_MATRIX_SQL = f"""
+WITH closes AS ({CLOSES_SQL}), wide AS (
+    SELECT trade_date,
+       {_CORE_CLOSE_COLUMNS}
+    FROM closes
+    WHERE ticker IN ({", ".join(f"'{tk}'" for tk in CORE_TICKERS)})
+    GROUP BY trade_date
+)
+SELECT *, {" AND ".join(f"c_{tk} IS NOT NULL" for tk in CORE_TICKERS)} AS complete
+FROM wide
+"""

@@ -137,6 +137,7 @@ def _same_rows(got, want, keys):
     ("bollinger_bands", markets.BOLLINGER_BANDS_SQL, ["bars", "instruments"], (0, 1)),
     ("rsi_14", markets.RSI_14_SQL, ["bars", "instruments"], (0, 1)),
     ("ma_cross_signals", markets.MA_CROSS_SIGNALS_SQL, ["bars", "instruments"], (0, 1)),
+    ("close_matrix", markets.CLOSE_MATRIX_SQL, ["bars", "instruments"], (0,)),
 ])
 def test_jobs_match_sql(spark, data_dir, odd_dir, which, job, sql, tables, keys):
     root = data_dir if which == "sample" else odd_dir
