@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keelson.llm.text import pieces, text_or_empty
+from keelson.llm.text import let, pieces, text_or_empty
 
 WINDOW_WORDS = 8
 SYMBOLS = "#*$%&|<>"
@@ -34,19 +34,21 @@ def word_characters(words: Column) -> Column:
 def duplicate_lines(text: Column) -> Column:
     """Lines with a word that equal an earlier line."""
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
-    return F.aggregate(
-        F.array(lines), F.lit(0).cast("long"), lambda _, own: (F.size(own) - F.size(F.array_distinct(own))).cast("long")
-    )
+    return let(lines, lambda own: (F.size(own) - F.size(F.array_distinct(own))).cast("long"))
 
 
 def window_hashes(words: Column) -> Column:
     """A 64-bit hash for each run of eight words; empty for shorter texts."""
-    last = F.size(words) - WINDOW_WORDS
-    starts = F.when(last >= 0, F.sequence(F.lit(0), last)).otherwise(F.array().cast("array<int>"))
-    return F.transform(starts, lambda i: F.xxhash64(*(F.get(words, i + k) for k in range(WINDOW_WORDS))))
 
+    def hashes(own: Column) -> Column:
+        last = F.size(own) - WINDOW_WORDS
+        starts = F.when(last >= 0, F.sequence(F.lit(0), last)).otherwise(F.array().cast("array<int>"))
+        return F.transform(starts, lambda i: F.xxhash64(*(F.get(own, i + k) for k in range(WINDOW_WORDS))))
+
+    return let(words, hashes)
 
-def repeated_words(hashes: Column) -> Column:
+
+def repeated_words(words: Column) -> Column:
     """Words that lie in a window found at least twice, its first place included.
 
     Windows are sorted by hash, so that equal ones are neighbours; the places
@@ -66,21 +68,22 @@ def repeated_words(hashes: Column) -> Column:
         )
         return F.aggregate(starts, nothing, add)["words"]
 
-    by_hash = F.sort_array(F.transform(hashes, lambda h, i: F.struct(h.alias("hash"), i.alias("place"))))
-    # The one-element array gives the sorted windows a name, so that they are sorted once.
-    return F.when(F.size(F.array_distinct(hashes)) == F.size(hashes), F.lit(0).cast("long")).otherwise(
-        covered(F.flatten(F.transform(F.array(by_hash), places)))
-    )
+    def counted(hashes: Column) -> Column:
+        by_hash = F.sort_array(F.transform(hashes, lambda h, i: F.struct(h.alias("hash"), i.alias("place"))))
+        none = F.size(F.array_distinct(hashes)) == F.size(hashes)
+        return F.when(none, F.lit(0).cast("long")).otherwise(covered(let(by_hash, places)))
 
+    return let(window_hashes(words), counted)
 
-#: What the rules measure, as expressions over the columns ``text``, ``words`` and ``hashes``.
-MEASURES: dict[str, Callable[[Column, Column, Column], Column]] = {
-    "n_words": lambda text, words, hashes: F.size(words).cast("long"),
-    "word_chars": lambda text, words, hashes: word_characters(words),
-    "n_symbols": lambda text, words, hashes: count_characters(text, SYMBOLS),
-    "n_dup_lines": lambda text, words, hashes: duplicate_lines(text),
-    "n_repeat_words": lambda text, words, hashes: repeated_words(hashes),
-    "n_capitals": lambda text, words, hashes: count_characters(text, CAPITALS),
+
+#: What the rules measure, as expressions over a text and its words.
+MEASURES: dict[str, Callable[[Column, Column], Column]] = {
+    "n_words": lambda text, words: F.size(words).cast("long"),
+    "word_chars": lambda text, words: word_characters(words),
+    "n_symbols": lambda text, words: count_characters(text, SYMBOLS),
+    "n_dup_lines": lambda text, words: duplicate_lines(text),
+    "n_repeat_words": lambda text, words: repeated_words(words),
+    "n_capitals": lambda text, words: count_characters(text, CAPITALS),
 }
 
 
@@ -103,17 +106,16 @@ SHOUTING = Rule("shouting", ("n_capitals", "word_chars"), lambda u, c: 2 * u > c
 RULES = (TOO_SHORT, REPEATED_PASSAGES, SYMBOL_HEAVY, ODD_WORD_LENGTH, REPEATED_LINES, SHOUTING)
 
 
-def _prepared(docs: DataFrame, text: str) -> DataFrame:
-    """The whole input row beside the parts of its text that several rules use."""
-    return (
-        docs.select(F.struct("*").alias("row"), text_or_empty(text).alias("text"))
-        .withColumn("words", pieces(F.col("text")))
-    )
+def _rejected(text: Column, rules: Sequence[Rule]) -> Column:
+    """Whether one of the rules rejects; those after the first that does are not worked out."""
 
+    def cascade(words: Column) -> Column:
+        verdict = F.lit(False)
+        for rule in reversed(rules):
+            verdict = F.when(rule.rejects(*(MEASURES[m](text, words) for m in rule.measures)), F.lit(True)).otherwise(verdict)
+        return verdict
 
-def _rejects(rule: Rule) -> Column:
-    text, words = F.col("text"), F.col("words")
-    return rule.rejects(*(MEASURES[m](text, words, window_hashes(words)) for m in rule.measures))
+    return let(pieces(text), cascade)
 
 
 def ranked_rules(docs: DataFrame, rules: Sequence[Rule] = RULES, text: str = "text", sample_rows: int = 2000,
@@ -121,19 +123,18 @@ def ranked_rules(docs: DataFrame, rules: Sequence[Rule] = RULES, text: str = "te
     """The rules by rejections per second on about ``sample_rows`` random
     documents, each with its rejected share and its seconds there."""
     rows = docs.count()
-    sample = _prepared(docs.sample(min(1.0, sample_rows / max(rows, 1)), seed).select(text), text).persist()
+    sample = docs.sample(min(1.0, sample_rows / max(rows, 1)), seed).select(text_or_empty(text).alias("text")).persist()
     try:
         drawn = sample.count()
 
-        def timed(condition: Column) -> tuple[int, float]:
+        def timed(own: Sequence[Rule]) -> tuple[int, float]:
             began = time.perf_counter()
-            return sample.agg(F.count_if(condition)).first()[0], time.perf_counter() - began
+            return sample.agg(F.count_if(_rejected(F.col("text"), own))).first()[0], time.perf_counter() - began
 
-        timed(F.col("text").isNull())
-        idle = min(timed(F.col("text").isNull())[1] for _ in range(2))
+        idle = min(timed(())[1] for _ in range(3))
         found = []
         for rule in rules:
-            runs = [timed(_rejects(rule)) for _ in range(2)]
+            runs = [timed((rule,)) for _ in range(2)]
             seconds = max(min(s for _, s in runs) - idle, 1e-4)
             found.append((rule, runs[0][0] / max(drawn, 1), seconds))
     finally:
@@ -146,10 +147,8 @@ def quality_filter(docs: DataFrame, rules: Sequence[Rule] = RULES, text: str = "
 
     A null text counts as empty. Repeated rows are judged alike.
     """
-    verdict = F.lit(False)
-    for rule, _, _ in reversed(ranked_rules(docs, rules, text)):
-        verdict = F.when(_rejects(rule), F.lit(True)).otherwise(verdict)
-    return _prepared(docs, text).where(~verdict).select("row.*")
+    rejected = _rejected(text_or_empty(text), [rule for rule, _, _ in ranked_rules(docs, rules, text)])
+    return docs.where(~rejected)
 
 
 def quality_report(docs: DataFrame, rules: Sequence[Rule] = RULES, text: str = "text", keys: Sequence[str] = ("doc_id",)) -> DataFrame:
@@ -159,11 +158,10 @@ def quality_report(docs: DataFrame, rules: Sequence[Rule] = RULES, text: str = "
     counts as empty: no words, all measures 0, not kept.
     """
     ranked = ranked_rules(docs, rules, text)
-    columns = (F.col("text"), F.col("words"), F.col("hashes"))
     measured = (
-        _prepared(docs.select(*keys, text), text)
-        .withColumn("hashes", window_hashes(F.col("words")))
-        .select("row", *(make(*columns).alias(name) for name, make in MEASURES.items()))
+        docs.select(F.struct(*dict.fromkeys((*keys, text))).alias("row"), text_or_empty(text).alias("text"))
+        .withColumn("words", pieces(F.col("text")))
+        .select("row", *(measure(F.col("text"), F.col("words")).alias(name) for name, measure in MEASURES.items()))
     )
     verdict = F.lit(True)
     for rule, _, _ in reversed(ranked):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import string
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -22,3 +23,12 @@ def ascii_lower(text: Column) -> Column:
 def pieces(text: Column, separators: str = SPACES) -> Column:
     """The non-empty parts of ``text`` between separators, in order."""
     return F.array_remove(F.split(text, separators), "")
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of ``value``, which is worked out once for each row.
+
+    A column used inside a lambda function is worked out for every element
+    when the optimizer replaces it by its expression; a bound value is not.
+    """
+    return F.get(F.transform(F.array(value), body), F.lit(0))
