@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keelson.llm import quality
+from keelson.llm import quality, secrets, simhash
 from keelson.sources.tables import table_path
 
 
@@ -25,3 +25,26 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
     failed = short.rejects(F.col("n_words")) | repeated.rejects(F.col("n_repeat_words"), F.col("n_words"))
     return report.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                          failed.alias("base_failed"), "kept", "n_capitals")
+
+
+def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
+    """SimHash fingerprint of each document and the smallest doc_id among its near-duplicates."""
+    groups = simhash.near_duplicates(_table(spark, root, "documents"))
+    return groups.select("doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), F.col("component").alias("component_id"))
+
+
+def character_ratios(docs: DataFrame) -> list[float]:
+    """The secret scan's character models, trained on random strings and on the documents' own words."""
+    return secrets.train(secrets.random_strings(docs.sparkSession).unionByName(secrets.ordinary_strings(docs)))
+
+
+def document_secrets(spark: SparkSession, root: str) -> DataFrame:
+    """Secrets in each document: counts of the known forms, a digest of their places and all places."""
+    docs = _table(spark, root, "documents").select("doc_id", "text")
+    found = secrets.find_secrets(docs, character_ratios(docs))
+    count = lambda kind: F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long")
+    known = F.filter("secrets", lambda s: s["kind"] < len(secrets.PATTERNS))
+    return found.select(
+        "doc_id", *(count(k).alias(f"n_{name}") for k, (name, *_) in enumerate(secrets.PATTERNS)),
+        F.sha2(secrets.written(known), 256).alias("base_sha256"), secrets.written(F.col("secrets")).alias("spans"),
+    )
