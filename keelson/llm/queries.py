@@ -5,10 +5,13 @@ Each function takes (spark, folder of tables) and returns one DataFrame.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keelson.llm import quality, secrets, simhash
+from keelson.llm import mixing, quality, secrets, sentencepiece_bpe, simhash
+from keelson.llm.text import SPACES
 from keelson.sources.tables import table_path
 
 
@@ -48,3 +51,35 @@ def document_secrets(spark: SparkSession, root: str) -> DataFrame:
         "doc_id", *(count(k).alias(f"n_{name}") for k, (name, *_) in enumerate(secrets.PATTERNS)),
         F.sha2(secrets.written(known), 256).alias("base_sha256"), secrets.written(F.col("secrets")).alias("spans"),
     )
+
+
+def _tokenizer(name: str) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def encode_documents(docs: DataFrame, back: str | None = None) -> DataFrame:
+    """``docs`` with SentencePiece ``ids``, and the text decoded from them in ``back`` where it is named."""
+    return sentencepiece_bpe.encode(docs, sentencepiece_bpe.model_bytes(_tokenizer("piece_bpe_32k.model")), back=back)
+
+
+def sentence_pieces(spark: SparkSession, root: str) -> DataFrame:
+    """Each document's SentencePiece ids, counted and digested, and a digest of the text decoded from them."""
+    encoded = encode_documents(_table(spark, root, "documents").select("doc_id", "text"), "decoded")
+    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"),
+                          F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+#: Documents of 1,000 words and more are rare, and worth more for long contexts.
+LONG_WORDS = 1000
+MIXTURE = {"domain": {"long": 1.0, "short": 2.0}, "lang": {"en": 3.0, "de": 1.0, "es": 1.0, "fr": 1.0}}
+
+
+def mix_documents(docs: DataFrame) -> DataFrame:
+    """``docs`` drawn to the target weights, no text more than twice. Domains are long and short documents; sources weigh the same."""
+    long = F.size(F.split(F.coalesce("text", F.lit("")), SPACES)) >= LONG_WORDS
+    return mixing.mix(docs.withColumn("domain", F.when(long, "long").otherwise("short")), ("domain", "lang", "source"), MIXTURE, epochs=2.0)
+
+
+def source_mixture(spark: SparkSession, root: str) -> DataFrame:
+    """The documents that a training mixture takes, once for each epoch in which it does."""
+    return mix_documents(_table(spark, root, "documents").select("doc_id", "text", "lang", "source")).drop("text")
