@@ -10,7 +10,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keelson.llm import mixing, quality, secrets, sentencepiece_bpe, simhash
+from keelson.llm import mixing, quality, secrets, sentencepiece_bpe, simhash, token_store
+from keelson.llm.storage import shared_folder
 from keelson.llm.text import SPACES
 from keelson.sources.tables import table_path
 
@@ -83,3 +84,12 @@ def mix_documents(docs: DataFrame) -> DataFrame:
 def source_mixture(spark: SparkSession, root: str) -> DataFrame:
     """The documents that a training mixture takes, once for each epoch in which it does."""
     return mix_documents(_table(spark, root, "documents").select("doc_id", "text", "lang", "source")).drop("text")
+
+
+def token_files(spark: SparkSession, root: str) -> DataFrame:
+    """Write all documents as token ids into binary shards and read them back by key: start, length and checksum."""
+    with open(_tokenizer("word_bpe_49k.json"), encoding="utf-8") as file:
+        tokenizer = file.read()
+    shards = token_store.write_store(_table(spark, root, "documents"), shared_folder(spark, "tokens"), tokenizer, end=2)
+    return token_store.read_store(shards).select(F.col("key").alias("doc_id"), "start", (F.length("ids") / 4).cast("long").alias("n_tokens"),
+                                                 F.crc32("ids").alias("ids_crc32"))
