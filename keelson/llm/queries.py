@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keelson.llm import mixing, quality, secrets, sentencepiece_bpe, simhash, token_store
+from keelson.llm import licenses, mixing, quality, secrets, sentencepiece_bpe, simhash, token_store
 from keelson.llm.storage import shared_folder
 from keelson.llm.text import SPACES
 from keelson.sources.tables import table_path
@@ -93,3 +93,13 @@ def token_files(spark: SparkSession, root: str) -> DataFrame:
     shards = token_store.write_store(_table(spark, root, "documents"), shared_folder(spark, "tokens"), tokenizer, end=2)
     return token_store.read_store(shards).select(F.col("key").alias("doc_id"), "start", (F.length("ids") / 4).cast("long").alias("n_tokens"),
                                                  F.crc32("ids").alias("ids_crc32"))
+
+
+def document_licenses(spark: SparkSession, root: str) -> DataFrame:
+    """Licence phrases and notices of each document, with the first and last place of a phrase."""
+    found = licenses.scan_licenses(_table(spark, root, "documents"))
+    starts = F.transform("places", lambda p: p["start"])
+    base = F.array_sort(F.array_distinct(F.transform("places", lambda p: p["label"])))
+    return found.select("doc_id", "n_words", F.size("places").cast("long").alias("n_base"), F.array_min(starts).alias("first_word"),
+                        F.array_max(starts).alias("last_word"), F.array_join(base, ",").alias("base_labels"),
+                        F.array_join("labels", ",").alias("labels"), "score")
