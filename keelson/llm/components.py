@@ -2,12 +2,29 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keelson.session import checkpoint_dir
 
 
+def local_roots(n: int, pairs: Iterable[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+    """For each of n places the smallest place it reaches, over pairs that come in batches."""
+    root = np.arange(n)
+    for i, j in pairs:
+        while len(i):
+            low, high = np.minimum(root[i], root[j]), np.maximum(root[i], root[j])
+            apart = low != high
+            i, j = i[apart], j[apart]
+            np.minimum.at(root, high[apart], low[apart])
+            while (root[root] != root).any():
+                root = root[root]
+    return root
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """``links`` has two columns, the ends of undirected links between long ids.
 

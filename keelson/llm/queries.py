@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keelson.llm import licenses, mixing, quality, secrets, sentencepiece_bpe, simhash, token_store
+from keelson.llm import licenses, mixing, quality, secrets, sentencepiece_bpe, simhash, token_store, vector_codes
 from keelson.llm.storage import shared_folder
 from keelson.llm.text import SPACES
 from keelson.sources.tables import table_path
@@ -103,3 +103,9 @@ def document_licenses(spark: SparkSession, root: str) -> DataFrame:
     return found.select("doc_id", "n_words", F.size("places").cast("long").alias("n_base"), F.array_min(starts).alias("first_word"),
                         F.array_max(starts).alias("last_word"), F.array_join(base, ",").alias("base_labels"),
                         F.array_join("labels", ",").alias("labels"), "score")
+
+
+def near_duplicate_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Links of each embedding to others of its label, and the embedding that stands for its group."""
+    found = vector_codes.near_vectors(_table(spark, root, "embeddings"))
+    return found.select("vec_id", F.col("links").alias("n_links"), F.col("component").alias("component_id"), F.col("vec_id").eqNullSafe(F.col("component")).alias("kept"))

@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keelson.llm.components import connected_components
+from keelson.llm.components import connected_components, local_roots
 from keelson.session import checkpoint_dir
 
 SHINGLE_WORDS = 3
@@ -98,15 +98,7 @@ def near_pairs(prints: np.ndarray, radius: int = RADIUS, queries: int = 256) ->
 
 def joined(prints: np.ndarray, radius: int = RADIUS) -> tuple[np.ndarray, np.ndarray]:
     """Links that join whatever the near pairs join, at most one for each fingerprint."""
-    root = np.arange(len(prints))
-    for i, j in near_pairs(prints, radius):
-        while len(i):
-            low, high = np.minimum(root[i], root[j]), np.maximum(root[i], root[j])
-            apart = low != high
-            i, j = i[apart], j[apart]
-            np.minimum.at(root, high[apart], low[apart])
-            while (root[root] != root).any():
-                root = root[root]
+    root = local_roots(len(prints), near_pairs(prints, radius))
     moved = np.flatnonzero(root != np.arange(len(prints)))
     return prints[moved], prints[root[moved]]
 
