@@ -7,10 +7,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keelson.llm import licenses, mixing, quality, secrets, sentencepiece_bpe, simhash, token_store, vector_codes
+from keelson.llm import kneser_ney, language_id, licenses, mixing, quality, secrets, sentencepiece_bpe, simhash, token_store, vector_codes
 from keelson.llm.storage import shared_folder
 from keelson.llm.text import SPACES
 from keelson.sources.tables import table_path
@@ -109,3 +109,24 @@ def near_duplicate_vectors(spark: SparkSession, root: str) -> DataFrame:
     """Links of each embedding to others of its label, and the embedding that stands for its group."""
     found = vector_codes.near_vectors(_table(spark, root, "embeddings"))
     return found.select("vec_id", F.col("links").alias("n_links"), F.col("component").alias("component_id"), F.col("vec_id").eqNullSafe(F.col("component")).alias("kept"))
+
+
+def _id_checksum() -> Column:
+    """Splits documents by their ids, evenly and always alike; a null id has 1."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(1))
+
+
+def document_scores(spark: SparkSession, root: str) -> DataFrame:
+    """How likely each document is to a language model that learned from nine tenths of them; the others are marked as held out."""
+    docs = _table(spark, root, "documents").select("doc_id", "text", (_id_checksum() % 10 == 0).alias("held_out"))
+    model = kneser_ney.train(docs.where(~F.col("held_out")))
+    scored = kneser_ney.score(docs, model, keep=("doc_id", "held_out"))
+    return scored.select("doc_id", "held_out", "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """The language of each document by a model that learned from three quarters of them; the others are marked as held out."""
+    docs = _table(spark, root, "documents").select("doc_id", "text", "lang", (_id_checksum() % 4 == 2).alias("held_out"))
+    model = language_id.train(docs.where(~F.col("held_out")))
+    found = language_id.identify(docs.drop("lang"), model, keep=("doc_id", "held_out"))
+    return found.select("doc_id", "held_out", F.col("language").alias("lang_pred"), F.col("probability").alias("score"))
