@@ -192,8 +192,7 @@ def event_window_match(corpus: DataFrame, calendar: DataFrame, margins: Sequence
             .select("margin", "source", "url", "event_id", "event_ord", F.col("days_off").cast("int")))
 
 
-def capped_assignment(candidates: DataFrame, cap: int = 6, by: Sequence[str] = ("source",),
-                      max_rounds: int = 50) -> DataFrame:
+def capped_assignment(candidates: DataFrame, cap: int = 6, by: Sequence[str] = ("source",)) -> DataFrame:
     """Events, in ``event_ord`` order, claim their best unclaimed candidates
     (by |days_off|, date, url) up to ``cap`` per ``by`` group.
 
@@ -201,42 +200,42 @@ def capped_assignment(candidates: DataFrame, cap: int = 6, by: Sequence[str] = (
     event, each event keeps its best ``cap`` proposers, rejected pairs are
     removed, and rounds repeat until nothing is rejected. Earlier events see
     all their candidates in the first round, so the result equals the
-    sequential rule. Each round is checkpointed to cut the lineage.
+    sequential rule. A round without rejections ends the loop, which comes
+    after at most as many rounds as there are pairs. Each round is
+    checkpointed to cut the lineage.
     """
     checkpoint_dir(candidates.sparkSession)
     doc = [*by, "url"]
     cand = candidates.select(*doc, "event_id", "event_ord", "_key")
-    rnd = 0
     while True:
-        rnd += 1
         first = F.min("event_ord").over(Window.partitionBy(*doc))
         props = cand.withColumn("_first", first).filter(F.col("event_ord") == F.col("_first")).drop("_first")
         rank = F.row_number().over(Window.partitionBy(*by, "event_id").orderBy("_key"))
         ranked = props.withColumn("rank_in_event", rank)
         rejected = ranked.filter(F.col("rank_in_event") > cap).select(*doc, "event_id")
         n_rej = rejected.count()
-        if n_rej == 0 or rnd >= max_rounds:
+        if n_rej == 0:
             return ranked.filter(F.col("rank_in_event") <= cap).select(*doc, "event_id", "rank_in_event")
         cand = cand.join(rejected, [*doc, "event_id"], "left_anti").checkpoint()
 
 
 # ---------------------------------------------------------------- pages
 
-def page_titles(pages: DataFrame) -> DataFrame:
+def page_titles(pages: DataFrame, keep: Sequence[str] = ("page_id",)) -> DataFrame:
     """Title from the first <title>, else the first <h1>; the last ' | '
     suffix and a leading bracketed prefix removed, white space collapsed."""
     raw = F.coalesce(first_inner("html", "title"), first_inner("html", "h1"))
     raw = F.regexp_replace(strip_tags(raw), r"(?s) \| (?!.* \| ).*$", "")
     raw = F.regexp_replace(raw, r"^\s*\[[^\]]*\]\s*", "")
     t = collapse_ws(raw)
-    return pages.select("page_id", F.when(t != "", t).alias("title"))
+    return pages.select(*keep, F.when(t != "", t).alias("title"))
 
 
 def _month_number(name: Column) -> Column:
     return F.array_position(F.array(*[F.lit(m) for m in MONTHS]), F.lower(name))
 
 
-def page_dates(pages: DataFrame, head_chars: int = 4000) -> DataFrame:
+def page_dates(pages: DataFrame, head_chars: int = 4000, keep: Sequence[str] = ("page_id",)) -> DataFrame:
     """First valid of: the first <time>'s datetime, a date meta tag, the
     first 'D Month YYYY' in the first ``head_chars`` characters."""
     time_tag = F.regexp_extract("html", r"(?is)(<time\b[^>]*>)", 1)
@@ -248,10 +247,10 @@ def page_dates(pages: DataFrame, head_chars: int = 4000) -> DataFrame:
     d, mo, y = (F.regexp_extract(head, pat, i) for i in (1, 2, 3))
     txt = F.when(d != "", F.try_to_date(F.concat_ws("-", y, F.lpad(_month_number(mo).cast("string"), 2, "0"),
                                                     F.lpad(d, 2, "0")), "yyyy-MM-dd"))
-    out = pages.select("page_id", t_val.alias("_t"), m_val.alias("_m"), txt.alias("_x"))
+    out = pages.select(*keep, t_val.alias("_t"), m_val.alias("_m"), txt.alias("_x"))
     rule = (F.when(F.col("_t").isNotNull(), "time").when(F.col("_m").isNotNull(), "meta")
             .when(F.col("_x").isNotNull(), "text"))
-    return out.select("page_id", F.coalesce("_t", "_m", "_x").alias("pub_date"), rule.alias("rule"))
+    return out.select(*keep, F.coalesce("_t", "_m", "_x").alias("pub_date"), rule.alias("rule"))
 
 
 def page_links(pages: DataFrame, include: str = "/statements/", exclude: str = "/list") -> DataFrame:
@@ -293,7 +292,8 @@ def page_body(html: Column) -> Column:
     return collapse_ws(strip_tags(remove_elements(html, ("script", "style", "nav"))))
 
 
-def quality_filter(pages: DataFrame, min_body: int = 200, challenge: str = "verify your visit") -> DataFrame:
+def quality_filter(pages: DataFrame, min_body: int = 200, challenge: str = "verify your visit",
+                   keep: Sequence[str] = ("page_id",)) -> DataFrame:
     """Kept or dropped with the first reason: bad status, challenge stub,
     short body."""
     body = page_body(F.col("html"))
@@ -302,7 +302,7 @@ def quality_filter(pages: DataFrame, min_body: int = 200, challenge: str = "veri
     reason = (F.when(F.col("http_status").isNull() | (F.col("http_status") != 200), "bad_status")
               .when(title.contains(challenge), "challenge")
               .when(F.length("_body") < min_body, "short_body"))
-    return t.select("page_id", reason.isNull().alias("kept"), reason.alias("reason"),
+    return t.select(*keep, reason.isNull().alias("kept"), reason.alias("reason"),
                     F.length("_body").cast("int").alias("body_chars"))
 
 
@@ -317,11 +317,12 @@ def canonical_url(url: Column) -> Column:
     return F.lower(u)
 
 
-def canonical_dedup(pages: DataFrame) -> DataFrame:
+def canonical_dedup(pages: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """The earliest fetch of each canonical URL, with the columns of ``carry``."""
     keyed = pages.withColumn("url_key", canonical_url(F.col("url"))).filter(F.col("url_key") != "")
-    best = first_by(keyed.select("url_key", "fetched_at", "page_id", "url"), ["url_key"],
+    best = first_by(keyed.select("url_key", "fetched_at", "page_id", "url", *carry), ["url_key"],
                     [F.col("fetched_at"), F.col("page_id")], count_as="n_pages")
-    return best.select("url_key", "page_id", "url", "n_pages")
+    return best.select("url_key", "page_id", "url", "n_pages", *carry)
 
 
 ARCHIVE_PATTERN = r"^https://archive\.example\.org/web/(\d{14})/(.+)$"
@@ -340,29 +341,54 @@ def earliest_capture(pages: DataFrame, pattern: str = ARCHIVE_PATTERN, include:
     return best.select("slug", "stamp", "page_id", "original_url")
 
 
-# Content containers tried in order for the article body.
+# Content containers tried in order for the article body: element and opening tag.
 BODY_CONTAINERS = (
-    r"<article\b[^>]*>(.*?)</article\s*>",
-    r"""<div\b[^>]*\b(?:id|class)\s*=\s*["'][^"']*\b(?:content|field-body|article-body|body-text)\b[^"']*["'][^>]*>(.*?)</div\s*>""",
+    ("article", r"<article\b[^>]*>"),
+    ("div", r"""<div\b[^>]*\b(?:id|class)\s*=\s*["'][^"']*\b(?:content|field-body|article-body|body-text)\b[^"']*["'][^>]*>"""),
 )
 
 
-def page_bodies(pages: DataFrame) -> DataFrame:
+def container(html: Column, element: str, opening: str) -> Column:
+    """What stands between the first ``opening`` tag and the end tag that
+    closes it, inner elements of the same name included; an unclosed one runs
+    to the end. Null if there is no such tag."""
+    rest = F.regexp_extract(html, f"(?is){opening}(.*)$", 1)
+    tag = rf"(?is)(<{element}\b[^>]*>|</{element}\s*>)"
+    parts = F.arrays_zip(F.split(rest, tag).alias("text"), F.regexp_extract_all(rest, F.lit(tag), F.lit(1)).alias("tag"))
+
+    def add(so_far: Column, part: Column) -> Column:
+        more = F.concat(so_far["inner"], part["text"], F.coalesce(part["tag"], F.lit("")))
+        step = F.when(part["tag"].isNull(), 0).when(part["tag"].startswith("</"), -1).otherwise(1)
+        open_ = so_far["depth"] > 0
+        return F.struct(F.when(open_, so_far["depth"] + step).otherwise(0).alias("depth"),
+                        F.when(open_, more).otherwise(so_far["inner"]).alias("inner"))
+
+    start = F.struct(F.lit(1).alias("depth"), F.lit("").alias("inner"))
+    return F.when(html.rlike(f"(?is){opening}"), F.aggregate(parts, start, add)["inner"])
+
+
+def page_bodies(pages: DataFrame, keep: Sequence[str] = ("page_id", "source", "url")) -> DataFrame:
     """Body text of article pages: scripts, styles, navigation and comments
-    removed, the first matching content container (an unclosed one runs to
-    the end of the page), its block elements' text in order, one per line."""
+    removed, the first matching content container, its block elements' text
+    in order, one per line."""
     html = F.regexp_replace(remove_elements(F.col("html"), ("script", "style", "nav", "header", "footer")),
                             r"(?s)<!--.*?-->", " ")
-    found = None
-    for pat in BODY_CONTAINERS:
-        open_only = pat.split("(.*?)")[0] + "(.*)$"
-        inner = F.when(html.rlike("(?is)" + pat), F.regexp_extract(html, "(?is)" + pat, 1)).when(
-            html.rlike("(?is)" + open_only), F.regexp_extract(html, "(?is)" + open_only, 1))
-        found = inner if found is None else F.coalesce(found, inner)
+    found = F.coalesce(*(container(html, element, opening) for element, opening in BODY_CONTAINERS))
     blocks = F.regexp_extract_all(found, F.lit(r"(?is)<(?:p|h[1-6]|li|blockquote)\b[^>]*>(.*?)(?=</?(?:p|h[1-6]|li|blockquote|div|ul|ol)\b|$)"), 1)
     lines = F.filter(F.transform(blocks, lambda b: collapse_ws(strip_tags(b))), lambda b: b != "")
-    return pages.select("page_id", "source", "url", F.array_join(lines, "\n").alias("body"),
-                        F.size(lines).alias("n_blocks"))
+    return pages.select(*keep, F.array_join(lines, "\n").alias("body"), F.size(lines).alias("n_blocks"))
+
+
+def names_event(text: Column, keywords: Column) -> Column:
+    """Whether a lower-cased text has at least half the words (one at least)
+    of one keyword phrase; words of one or two letters do not count. An event
+    without phrases is named by any text."""
+    def half(phrase: Column) -> Column:
+        words = F.filter(F.split(F.lower(F.trim(phrase)), r"\s+"), lambda w: F.length(w) > 2)
+        there = F.size(F.filter(words, lambda w: F.contains(text, w)))
+        return (F.size(words) > 0) & (there >= F.greatest(F.lit(1), F.floor(F.size(words) / 2)))
+
+    return F.coalesce(F.size(keywords) < 1, F.lit(True)) | F.exists(keywords, half)
 
 
 STOP_WORDS = ("with", "from", "that", "this", "into", "over", "near", "after")

@@ -12,6 +12,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -82,6 +84,22 @@ def complete_dates(weights: DataFrame, series: DataFrame, value: str = "close",
             .select(P, order))
 
 
+def first_complete_date(holdings: DataFrame, closes: DataFrame) -> DataFrame:
+    """(portfolio, _t0): the first date on which every held ticker has a close.
+
+    Each ticker's dates are bits of 64-day masks, so a portfolio's common
+    dates are the masks' intersection: a 64th of the rows of an expansion.
+    """
+    day = F.datediff("trade_date", F.lit("1970-01-01").cast("date"))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(day, F.lit(64)))
+    masks = closes.groupBy("ticker", F.floor(day / 64).alias("_part")).agg(F.bit_or(bit).alias("_mask"))
+    common = (holdings.join(masks, "ticker").groupBy(P, "_part")
+              .agg(F.bit_and("_mask").alias("_mask"), F.count("*").alias("_n"), F.first("_held").alias("_held"))
+              .filter((F.col("_n") == F.col("_held")) & (F.col("_mask") != 0)))
+    first = F.col("_part") * 64 + F.instr(F.reverse(F.bin("_mask")), "1") - 1
+    return common.groupBy(P).agg(F.date_add(F.lit("1970-01-01").cast("date"), F.min(first).cast("int")).alias("_t0"))
+
+
 def portfolio_series(weights: DataFrame, series: DataFrame) -> DataFrame:
     """Per (portfolio, date): buy-and-hold ``nav`` and daily-rebalanced
     ``ret`` from one expansion of holdings by the ticker series.
@@ -89,17 +107,13 @@ def portfolio_series(weights: DataFrame, series: DataFrame) -> DataFrame:
     ``series`` is (ticker, trade_date, close[, ret]). ``nav = sum w * close /
     close(t0)`` is set on complete dates (every held ticker has a close), t0
     being the portfolio's first complete date, so nav is 1 there. ``ret =
-    sum w * r`` is set on dates where every held ticker has a return. A first
-    pass finds t0; the second pass computes both measures together.
+    sum w * r`` is set on dates where every held ticker has a return. Holdings
+    are expanded by dates once, for both measures.
     """
     has_ret = "ret" in series.columns
     h = _holdings(weights).withColumn("_held", F.count("*").over(Window.partitionBy(P)))
     px = series.select("ticker", "trade_date", "close", *(["ret"] if has_ret else []))
-    counts = (h.join(px.select("ticker", "trade_date"), "ticker")
-              .groupBy(P, "trade_date")
-              .agg(F.count("*").alias("_n"), F.first("_held").alias("_held"))
-              .filter(F.col("_n") == F.col("_held")))
-    t0 = counts.groupBy(P).agg(F.min("trade_date").alias("_t0"))
+    t0 = first_complete_date(h, px)
     base = (h.join(t0, P)
             .join(px.select("ticker", F.col("trade_date").alias("_t0"), F.col("close").alias("_c0")), ["ticker", "_t0"])
             .select(P, "ticker", "weight", (F.col("weight") / F.col("_c0")).alias("_units"), "_held", "_t0"))
@@ -192,28 +206,25 @@ def return_moments(port_rets: DataFrame, by=(P,), value: str = "ret") -> DataFra
                                       F.stddev_samp(value).alias("sd"))
 
 
-def monte_carlo_var(moments: DataFrame, spark, n_draws: int = 10_000, seed: int = 7,
-                    levels: Sequence[float] = (0.95, 0.99), by=(P,)) -> DataFrame:
-    """Monte Carlo VaR and CVaR from normal draws with each portfolio's
-    fitted mean and SD.
-
-    Every portfolio uses the same seeded standard-normal draws (common
-    random numbers): with x = mean + sd * z, the quantile and tail mean of
-    x are exactly mean + sd times those of z, so the draws are generated
-    and summarised once by Spark and the per-portfolio work is one
-    projection, not ``portfolios x draws`` rows.
-    """
-    z = spark.range(n_draws).select(hashed_normal(seed, "id").alias("z"))
-    quant = z.agg(*[F.percentile("z", 1 - lv).alias(f"q{lv}") for lv in levels]).first()
-    tails = z.agg(*[F.avg(F.when(F.col("z") <= F.lit(quant[f"q{lv}"]), F.col("z"))).alias(f"c{lv}")
-                    for lv in levels]).first()
-    rows = F.array(*[
-        F.struct(F.lit(float(lv)).alias("level"),
-                 (F.col("mean") + F.col("sd") * F.lit(quant[f"q{lv}"])).alias("mc_var"),
-                 (F.col("mean") + F.col("sd") * F.lit(tails[f"c{lv}"])).alias("mc_cvar"))
-        for lv in levels])
-    return (moments.filter(F.col("n") >= 2).select(*by, F.inline(rows))
-            .select(*by, "level", "mc_var", "mc_cvar"))
+def monte_carlo_var(moments: DataFrame, n_draws: int = 10_000, seed: int = 7,
+                    levels: Sequence[float] = (0.95, 0.99)) -> DataFrame:
+    """Monte Carlo VaR and CVaR from ``n_draws`` normal values per portfolio,
+    drawn with its mean and SD. Draws depend on the seed and the portfolio
+    alone; only their quantiles leave the task that made them."""
+
+    def run(batches):
+        for batch in batches:
+            rows = []
+            for portfolio, mean, sd in zip(*(c.to_pylist() for c in batch.columns)):
+                draws = np.random.default_rng([seed, portfolio % (1 << 64)]).normal(mean, sd, n_draws)
+                for level in levels:
+                    var = float(np.quantile(draws, 1 - level))
+                    rows.append({P: portfolio, "level": float(level), "mc_var": var, "mc_cvar": float(draws[draws <= var].mean())})
+            yield pa.RecordBatch.from_pylist(rows, schema=schema)
+
+    schema = pa.schema([(P, pa.int64()), ("level", pa.float64()), ("mc_var", pa.float64()), ("mc_cvar", pa.float64())])
+    return (moments.filter(F.col("n") >= 2).select(P, "mean", "sd")
+            .mapInArrow(run, f"{P} long, level double, mc_var double, mc_cvar double"))
 
 
 def betas(rets: DataFrame, market: DataFrame | None = None, value: str = "ret") -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import corpus as cp
-from ..operators.relational import merge_new
+from ..session import checkpoint_dir
 from ..sources.tables import Tables
 
 CAP_PER_EVENT = 6
@@ -44,6 +44,13 @@ def clean_corpus(spark: SparkSession, root: str) -> DataFrame:
     return cp.clean_corpus(corpus(t), t.lexicon)
 
 
+def write_clean_corpus(spark: SparkSession, root: str, out_dir: str) -> dict:
+    """Write the clean corpus and its counts as new folders below ``out_dir``."""
+    clean_corpus(spark, root).write.parquet(f"{out_dir}/clean_corpus")
+    clean_corpus_counts(spark, root).write.parquet(f"{out_dir}/clean_corpus_counts")
+    return {"corpus": f"{out_dir}/clean_corpus", "counts": f"{out_dir}/clean_corpus_counts"}
+
+
 def clean_corpus_counts(spark: SparkSession, root: str) -> DataFrame:
     """Documents in, kept, dropped as off topic, and trimmed."""
     t = Tables(spark, root)
@@ -117,14 +124,6 @@ def silence_rate(spark: SparkSession, root: str) -> DataFrame:
             .withColumn("rate", F.round(F.col("silent") / F.col("events"), 2)))
 
 
-def corpus_merge_batch(spark: SparkSession, root: str) -> DataFrame:
-    """Insert-or-ignore of all records into an empty corpus (the batch form
-    of the streaming merge)."""
-    recs = cp.conform_records(Tables(spark, root).articles).select("source", "url", "id", "event_id", "date", "text")
-    empty = recs.limit(0)
-    return merge_new(empty, recs, ["source", "url"])
-
-
 # ---------------------------------------------------------------- pages
 
 def extract_page_titles(spark: SparkSession, root: str) -> DataFrame:
@@ -161,27 +160,27 @@ def earliest_archive_capture(spark: SparkSession, root: str) -> DataFrame:
 
 def pages_to_documents(spark: SparkSession, root: str, margin: int = ASSIGN_MARGIN,
                        cap: int = CAP_PER_EVENT) -> DataFrame:
-    """Fetched pages to numbered statement documents: quality filter,
-    canonical-url de-duplication, title, date and body extraction, topic
-    relevance against the calendar's event terms, event window matching,
-    capped assignment and numbering."""
+    """Fetched pages to numbered statement documents: bad pages dropped, then
+    one fetch of each canonical URL, matched to the topics it mentions and to
+    events near its date that it names, assigned and numbered."""
     from pyspark.sql import Window
     t = Tables(spark, root)
-    pages = t.raw_pages
-    kept = cp.quality_filter(pages).filter("kept").select("page_id")
-    canon = cp.canonical_dedup(pages).select("page_id", "url_key")
-    docs = (pages.join(kept, "page_id").join(canon, "page_id")
-            .join(cp.page_titles(pages), "page_id").join(cp.page_dates(pages), "page_id")
-            .join(cp.page_bodies(pages).select("page_id", "body"), "page_id")
-            .filter(F.col("body") != ""))
-    terms = cp.event_terms(t.calendar, t.lexicon).join(t.calendar.select("event_id", "topic"), "event_id")
-    topic_terms = terms.groupBy("topic").agg(F.array_distinct(F.flatten(F.collect_list("terms"))).alias("terms"))
+    checkpoint_dir(spark)
+    own = ["page_id", "source", "url", "fetched_at"]
+    pages = cp.quality_filter(t.raw_pages, keep=[*own, "html"]).filter("kept")
+    pages = cp.page_dates(cp.page_titles(pages, [*own, "html"]), keep=[*own, "html", "title"])
+    pages = cp.page_bodies(pages, [*own, "title", "pub_date"]).filter(F.col("body") != "")
+    docs = cp.canonical_dedup(pages, ["source", "title", "pub_date", "body"]).checkpoint()
+    terms = cp.topic_terms(t.lexicon, trim=True)
+    topics = terms.agg(F.collect_list(F.struct("topic", "terms"))).scalar()  # a handful of topics
     text = F.lower(F.concat_ws(" ", "title", "body"))
-    per_topic = docs.join(F.broadcast(topic_terms), how="inner", on=F.exists("terms", lambda x: F.contains(text, x)))
-    dated = per_topic.select("source", F.col("url_key").alias("url"), "topic", F.col("pub_date").alias("date"),
-                             "title", "body")
+    on_topic = F.filter(topics, lambda x: F.exists(x["terms"], lambda term: F.contains(text, term)))
+    dated = docs.select("source", F.col("url_key").alias("url"), F.explode(F.transform(on_topic, lambda x: x["topic"])).alias("topic"),
+                        F.col("pub_date").alias("date"), "title", "body")
     m = cp.event_window_match(dated, t.calendar, margins=(margin,))
-    cand = (m.join(dated.select("source", "url", "date").distinct(), ["source", "url"])
+    keywords = t.calendar.select("event_id", "topic", "keywords")
+    named = cp.names_event(F.lower(F.concat_ws(" ", "title", "body")), F.col("keywords"))
+    cand = (m.join(keywords, "event_id").join(dated, ["source", "url", "topic"]).filter(named)
             .withColumn("_key", F.struct(F.abs("days_off"), F.col("date"), F.col("url"))))
     assigned = cp.capped_assignment(cand, cap=cap).join(dated, ["source", "url"])
     assigned = assigned.join(t.calendar.select("event_id", F.col("topic").alias("_et")), "event_id").filter(

@@ -19,7 +19,9 @@ from ..operators import annotations as ann
 from ..operators import relational as rel
 from ..operators import risk
 from ..operators import timeseries as ts
-from ..sources.tables import Tables
+from ..session import checkpoint_dir
+from ..sources.runs import append_run
+from ..sources.tables import Tables, read_table
 
 P = risk.P
 
@@ -111,8 +113,7 @@ def clean_bars(bars: DataFrame, instruments: DataFrame) -> DataFrame:
 def load_daily_bars(spark: SparkSession, root: str) -> DataFrame:
     """Clean price table: one row per accepted (ticker, trade_date), the
     latest delivery winning; re-running gives the same table."""
-    t = Tables(spark, root)
-    return clean_bars(t.bars, t.instruments)
+    return clean_bars(read_table(spark, root, "bars", BAR_SCHEMA), read_table(spark, root, "instruments"))
 
 
 def bar_checks(bars: DataFrame, instruments: DataFrame) -> DataFrame:
@@ -141,28 +142,30 @@ def bar_load_check(spark: SparkSession, root: str) -> DataFrame:
     return bar_checks(t.bars, t.instruments)
 
 
-def land_bars(spark: SparkSession, root: str, out_dir: str) -> dict:
-    """Run a bar load into ``out_dir``.
+def land_bars(spark: SparkSession, root: str, table_dir: str) -> int:
+    """Load the landed bars as the next version of the price table.
 
-    Writes the constraint report of the raw batch, the quarantined rows
-    with their reason, and the clean price table. The clean batch is
-    checked again (keys unique, no unknown ticker, no null close, no high
-    below low) and is written only when every check passes, so a failed
-    batch leaves the previous table untouched. Each output is overwritten
-    as a whole, so a rerun after a stop gives the same tables.
+    Writes the constraint report of the batch, its rejected rows with their
+    reason, and the clean table, each as a numbered run below ``table_dir``.
+    Readers see the newest complete version, so a stop leaves the previous
+    one in place, and a rerun gives the same table.
     """
-    t = Tables(spark, root)
-    bar_checks(t.bars, t.instruments).write.mode("overwrite").parquet(f"{out_dir}/load_report")
-    tagged = tag_bar_load(t.bars, t.instruments)
-    tagged.filter(F.col("reason").isNotNull()).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
-    clean = clean_bars(t.bars, t.instruments)
-    staged = f"{out_dir}/prices_staged"
-    clean.write.mode("overwrite").parquet(staged)
-    checks = {r["check"]: r["ok"] for r in bar_checks(spark.read.parquet(staged), t.instruments).collect()}
-    accepted = all(checks.values())
+    bars, instruments = read_table(spark, root, "bars", BAR_SCHEMA), read_table(spark, root, "instruments")
+    append_run(bar_checks(bars, instruments), f"{table_dir}/reports", "load")
+    append_run(tag_bar_load(bars, instruments).filter(F.col("reason").isNotNull()), f"{table_dir}/quarantine", "batch")
+    return append_run(clean_bars(bars, instruments), f"{table_dir}/prices", "version")
+
+
+def checked_load(batch: DataFrame, instruments: DataFrame, table_dir: str) -> bool:
+    """Accept a whole batch of bars as the next version of the price table,
+    or none of it: a batch that fails any check leaves the table as it is.
+    The report is written either way. Returns whether it was accepted."""
+    report = bar_checks(batch, instruments)
+    number = append_run(report, f"{table_dir}/reports", "load")
+    accepted = all(r["ok"] for r in batch.sparkSession.read.parquet(f"{table_dir}/reports/load={number}").collect())
     if accepted:
-        spark.read.parquet(staged).write.mode("overwrite").parquet(f"{out_dir}/prices")
-    return {"accepted": accepted, **checks}
+        append_run(batch.select(*BAR_COLUMNS), f"{table_dir}/prices", "version")
+    return accepted
 
 
 # ---------------------------------------------------------------- indicators
@@ -285,11 +288,12 @@ def portfolio_var(spark: SparkSession, root: str) -> DataFrame:
 def portfolio_risk_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per portfolio: holdings, maximum drawdown, 95% historical VaR and CVaR.
 
-    NAV and daily returns come from one shared expansion of holdings by the
-    ticker series."""
+    NAV and daily returns come from one expansion of holdings by the ticker
+    series, written once as one row per portfolio and date."""
+    checkpoint_dir(spark)
     t = Tables(spark, root)
     w = weights(t)
-    series = risk.portfolio_series(w, ticker_returns(t))
+    series = risk.portfolio_series(w, ticker_returns(t)).checkpoint()
     nav = series.filter(F.col("nav").isNotNull())
     dd = risk.max_drawdown(risk.drawdown(nav))
     var = (risk.var_table(series.filter(F.col("ret").isNotNull()), levels=(0.95,))
@@ -302,7 +306,7 @@ def portfolio_risk_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def monte_carlo_var(spark: SparkSession, root: str) -> DataFrame:
     moments = risk.return_moments(_portfolio_rets(Tables(spark, root)))
-    return risk.monte_carlo_var(moments, spark)
+    return risk.monte_carlo_var(moments)
 
 
 def portfolio_volatility(spark: SparkSession, root: str) -> DataFrame:
@@ -356,6 +360,11 @@ def stress_log_rows(spark: SparkSession, result: DataFrame, run_date: dt.date) -
             .select(F.lit(run_date).alias("run_date"), "scenario", "params", P, "port_pnl", "worst_ticker", "worst_pnl"))
 
 
+def append_stress_run(spark: SparkSession, root: str, log_dir: str, run_date: dt.date) -> int:
+    """Append one factor stress test to the log; returns its run id."""
+    return append_run(stress_log_rows(spark, factor_stress(spark, root), run_date), log_dir)
+
+
 def return_correlations(spark: SparkSession, root: str) -> DataFrame:
     from ..operators.stats import pairwise_correlations
     r = ticker_returns(Tables(spark, root)).filter(F.col("ret").isNotNull())
@@ -432,15 +441,12 @@ def var_backtest_log(spark: SparkSession, root: str) -> DataFrame:
     return core_backtest(spark, Tables(spark, root)).select("n_days", "violations", "expected", "rate", "adequate")
 
 
-def append_backtest_run(spark: SparkSession, root: str, log_path: str, run_date: dt.date, window: int = 60) -> DataFrame:
-    """Append one backtest run to the log with a new increasing id and its
-    parameters as JSON; earlier rows are never rewritten."""
-    from ..sources.files import append_log
-    run = (core_backtest(spark, Tables(spark, root), window)
-           .withColumn("run_date", F.lit(run_date))
-           .withColumn("params", F.to_json(F.struct(F.lit(window).alias("window"), F.lit(0.95).alias("level"),
-                                                    F.array(*[F.lit(x) for x in CORE_TICKERS]).alias("tickers")))))
-    return append_log(spark, log_path, run, id_col="run_id", order=["run_date"])
+def append_backtest_run(spark: SparkSession, root: str, log_dir: str, run_date: dt.date, window: int = 60) -> int:
+    """Append one backtest to the log, with its parameters as JSON; returns its run id."""
+    params = F.to_json(F.struct(F.lit(window).alias("window"), F.lit(0.95).alias("level"),
+                                F.array(*[F.lit(x) for x in CORE_TICKERS]).alias("tickers")))
+    run = core_backtest(spark, Tables(spark, root), window)
+    return append_run(run.withColumns({"run_date": F.lit(run_date), "params": params}), log_dir)
 
 
 # ---------------------------------------------------------------- reviews
@@ -602,18 +608,15 @@ FROM closes c LEFT JOIN base b ON b.ticker = c.ticker
 """
 
 WEEKLY_RETURN_SQL = f"""
-WITH closes AS ({CLOSES_SQL}), latest AS (
-    SELECT ticker, MAX(trade_date) AS today FROM closes GROUP BY ticker
-), paired AS (
-    SELECT l.ticker, l.today, n.close AS close_now, p.trade_date AS past_date, p.close AS close_past
-    FROM latest l
-    JOIN closes n ON n.ticker = l.ticker AND n.trade_date = l.today
-    JOIN closes p ON p.ticker = l.ticker AND p.trade_date = l.today - INTERVAL 7 DAY
+WITH aged AS (
+    SELECT ticker, close, MAX(trade_date) OVER (PARTITION BY ticker) AS today, today - trade_date AS age FROM ({CLOSES_SQL})
+), ends AS (
+    SELECT ticker, today, MAX(close) FILTER (age = 0) AS now, MAX(close) FILTER (age = 7) AS past
+    FROM aged WHERE age IN (0, 7) GROUP BY ALL
 )
-SELECT x.ticker, i.name, x.today, ROUND(x.close_now, 0) AS close_now, x.past_date,
-       ROUND(x.close_past, 0) AS close_past,
-       ROUND((x.close_now - x.close_past) * 100 / NULLIF(x.close_past, 0), 2) AS ret_7d_pct
-FROM paired x JOIN instruments i ON i.ticker = x.ticker
+SELECT ticker, name, today, ROUND(now, 0) AS close_now, today - 7 AS past_date, ROUND(past, 0) AS close_past,
+       ROUND((now - past) * 100 / NULLIF(past, 0), 2) AS ret_7d_pct
+FROM ends JOIN instruments USING (ticker) WHERE past IS NOT NULL
 """
 
 # Accepted bars of known tickers, one row per (ticker, trade_date): rows of

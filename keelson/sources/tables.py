@@ -13,10 +13,11 @@ def table_path(root: str, name: str) -> str:
     return os.path.join(root, f"{name}.parquet")
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, root: str, name: str, schema: T.StructType | None = None) -> DataFrame:
     """Read ``root/name.parquet``; floating NaN becomes null so that
     comparisons and aggregates treat it as missing."""
-    df = spark.read.parquet(table_path(root, name))
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    df = reader.parquet(table_path(root, name))
     fixes = {
         f.name: F.nanvl(F.col(f.name), F.lit(None).cast(f.dataType))
         for f in df.schema.fields

@@ -28,28 +28,12 @@ from pyspark.sql import types as T
 
 from ..operators import relational as rel
 from ..plans.markets import BAR_COLUMNS, BAR_SCHEMA, tag_bar_load
-
-
-def _committed(spark: SparkSession, folder: str, prefix: str) -> list[int]:
-    """Ids of the sub-folders ``prefix=<id>`` of ``folder`` that hold a
-    committed Spark write, listed through the cluster file system."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return []
-    ids = []
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(prefix + "=") and \
-                fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            ids.append(int(name.split("=", 1)[1]))
-    return sorted(ids)
+from ..sources.runs import runs
 
 
 def current_prices(spark: SparkSession, table_dir: str, before: int | None = None) -> DataFrame | None:
     """The latest committed price table (below version ``before`` if given)."""
-    versions = [v for v in _committed(spark, f"{table_dir}/prices", "version") if before is None or v < before]
+    versions = [v for v in runs(spark, f"{table_dir}/prices", "version") if before is None or v < before]
     if not versions:
         return None
     return spark.read.schema(BAR_SCHEMA).parquet(f"{table_dir}/prices/version={versions[-1]}")
@@ -57,7 +41,7 @@ def current_prices(spark: SparkSession, table_dir: str, before: int | None = Non
 
 def quarantine(spark: SparkSession, table_dir: str) -> DataFrame:
     """All rejected rows with their reason and the batch that carried them."""
-    ids = _committed(spark, f"{table_dir}/quarantine", "batch")
+    ids = runs(spark, f"{table_dir}/quarantine", "batch")
     paths = [f"{table_dir}/quarantine/batch={i}" for i in ids]
     schema = T.StructType(BAR_SCHEMA.fields + [T.StructField("reason", T.StringType()),
                                                T.StructField("batch", T.LongType())])
