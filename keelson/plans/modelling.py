@@ -7,18 +7,26 @@ Jobs read ``survey_w5`` and ``survey_w6`` through the modelling frame.
 
 from __future__ import annotations
 
+import json
 import re
+import uuid
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import asdict
 from functools import reduce
 
+from pyspark.ml import classification
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..functions.columns import guarded_corr
 from ..operators import evaluation as ev
 from ..operators import importance as imp
 from ..operators import models as ml
+from ..operators.resampling import bootstrap_logistic
 from ..plans import survey
 from ..session import checkpoint_dir
+from ..sources.runs import append_run
+from ..sources.tables import written_at
 
 ID = survey.ID
 SEED = 42
@@ -123,11 +131,16 @@ def error_profile(spark: SparkSession, root: str) -> DataFrame:
 _SPLITS: dict = {}
 
 
+def _key(spark: SparkSession, root: str) -> tuple:
+    """Changes with the session and with the files of both waves."""
+    return (spark.sparkContext.applicationId, *(written_at(spark, root, t) for t in ("survey_w5", "survey_w6")))
+
+
 def split_frame(spark: SparkSession, root: str) -> DataFrame:
-    """The frame with its stratum and train/test split, written once per
-    session and folder to the checkpoint folder: every later fit, fold and
-    metric reads this one-row-per-person table instead of re-deriving it."""
-    key = (id(spark), root)
+    """The frame with its stratum and train/test split, written to the
+    checkpoint folder once for each state of the survey tables: every fit,
+    fold and metric reads this one-row-per-person table."""
+    key = _key(spark, root)
     if key not in _SPLITS:
         checkpoint_dir(spark)
         f = frame(spark, root)
@@ -193,9 +206,9 @@ _FOLDS: dict = {}
 
 
 def folds_table(spark: SparkSession, root: str, seed: int = SEED) -> DataFrame:
-    """Training rows with their label and fold, written once per session,
-    folder and seed so every fold fit reads the same small table."""
-    key = (id(spark), root, seed)
+    """Training rows with their label and fold, written once for each state
+    of the survey tables and seed, so every fold fit reads the same table."""
+    key = (_key(spark, root), seed)
     if key not in _FOLDS:
         train = labelled(spark, root).filter(F.col("split") == "train")
         _FOLDS[key] = ml.stratified_folds(train, ID, "label", FOLDS, seed).checkpoint()
@@ -227,7 +240,7 @@ def _fit(model: str, train: DataFrame, feats, setting=None):
     if model == "tree":
         return ml.fit_tree(train, feats, depth=setting if setting is not None else 3)
     if model == "forest":
-        return ml.fit_forest(train, feats, trees=FOREST_TREES, depth=setting if setting is not None else 5)
+        return ml.fit_forest(train, feats, trees=FOREST_TREES, depth=setting)  # None is unlimited
     raise ValueError(model)
 
 
@@ -236,11 +249,15 @@ def _scores(model: str, train: DataFrame, test: DataFrame, feats, setting=None,
     if model == "baseline":
         share = train.agg(F.avg(F.col("label").cast("double"))).scalar()
         return test.select(*keep, share.alias("score"), F.when(share > 0.5, 1).otherwise(0).alias("prediction"))
-    pp = ml.Preprocess.fit(train, feats, scale=(model == "logistic"))
-    m = _fit(model, pp.transform(train), feats, setting)
+    pp, m = _fitted(model, train, feats, setting)
     return ml.predict(m, pp.transform(test), feats, keep)
 
 
+def _fitted(model: str, train: DataFrame, feats, setting):
+    pp = ml.Preprocess.fit(train, feats, scale=(model == "logistic"))
+    return pp, _fit(model, pp.transform(train), feats, setting)
+
+
 def baseline_classifier(spark: SparkSession, root: str) -> DataFrame:
     s = labelled(spark, root)
     train = s.filter(F.col("split") == "train")
@@ -315,19 +332,43 @@ def cross_validated_auc(spark: SparkSession, root: str) -> DataFrame:
     return spark.createDataFrame(rows, "model string, fold int, train_auc double, val_auc double")
 
 
-def grid_search(spark: SparkSession, root: str) -> DataFrame:
+def grid_search(spark: SparkSession, root: str, models_dir: str | None = None) -> DataFrame:
+    """Mean validation AUC of every setting. Each model's best setting is
+    refitted on all training rows and kept below ``models_dir``, by default a
+    new folder below the checkpoint folder; ``scored_by`` reads it back."""
     def one_setting(item):
         model, setting = item
         vals = [r[3] for r in _cv(spark, root, model, setting) if r[3] is not None]
-        return (model, "none" if setting is None else str(setting), sum(vals) / len(vals) if vals else None,
-                _simplicity(setting))
+        return (model, setting, sum(vals) / len(vals) if vals else None)
 
-    folds_table(spark, root)
-    rows = _parallel(one_setting, [(m, s) for m, grid in GRIDS.items() for s in grid], workers=2)
-    df = spark.createDataFrame(rows, "model string, setting string, mean_val_auc double, _rank double")
-    from pyspark.sql import Window
-    best = F.min(F.struct(-F.col("mean_val_auc"), F.col("_rank"))).over(Window.partitionBy("model"))
-    return df.withColumn("chosen", F.col("_rank") == best["_rank"]).drop("_rank")
+    folds = folds_table(spark, root)
+    tried = _parallel(one_setting, [(m, s) for m, grid in GRIDS.items() for s in grid], workers=2)
+    chosen = {m: best_setting([(auc, s) for own, s, auc in tried if own == m]) for m in GRIDS}
+    models_dir = models_dir or f"{checkpoint_dir(spark)}/models-{uuid.uuid4().hex}"
+    feats = kept_features(split_frame(spark, root))
+    for model, (_, setting) in chosen.items():
+        keep_model(spark, *_fitted(model, folds, feats, setting), f"{models_dir}/{model}")
+    rows = [(m, "none" if s is None else str(s), auc, s == chosen[m][1]) for m, s, auc in tried]
+    return spark.createDataFrame(rows, "model string, setting string, mean_val_auc double, chosen boolean")
+
+
+def best_setting(tried: list[tuple]) -> tuple:
+    """The (mean AUC, setting) with the highest mean; of equal ones the simplest."""
+    return min(tried, key=lambda x: (-(x[0] if x[0] is not None else -1.0), _simplicity(x[1])))
+
+
+def keep_model(spark: SparkSession, pp: ml.Preprocess, model, path: str) -> None:
+    """Write a fitted model and its preprocessing to the new folder ``path``."""
+    model.save(f"{path}/model")
+    spark.createDataFrame([(json.dumps(asdict(pp)), type(model).__name__)], "preprocess string, kind string").write.json(f"{path}/preprocess")
+
+
+def scored_by(spark: SparkSession, path: str, rows: DataFrame, keep=(ID, "label")) -> DataFrame:
+    """Scores of ``rows`` by a model that ``keep_model`` wrote."""
+    kept = spark.read.json(f"{path}/preprocess").first()
+    pp = ml.Preprocess(**json.loads(kept["preprocess"]))
+    model = getattr(classification, kept["kind"]).load(f"{path}/model")
+    return ml.predict(model, pp.transform(rows), list(pp.features), keep)
 
 
 def _simplicity(setting):
@@ -388,7 +429,6 @@ def feature_contributions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sign_flips(spark: SparkSession, root: str) -> DataFrame:
-    from ..functions.columns import guarded_corr
     feats, pp, m = logistic_fit_table(spark, root, "B")
     feats_a, _, m_a = logistic_fit_table(spark, root, "A")
     coef = dict(zip(feats, m.coefficients.toArray()))
@@ -473,14 +513,18 @@ def paired_fold_comparison(spark: SparkSession, root: str, seeds=range(10)) -> D
     return spark.createDataFrame(rows, "seed int, fold int, auc_a double, auc_b double, diff double, a_wins boolean")
 
 
-def survey_model_comparison(spark: SparkSession, root: str) -> DataFrame:
+def survey_model_comparison(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Sets A and B by four models: tuned by mean fold AUC on train, scored
-    once on test."""
+    once on test.
+
+    Writes a numbered run of each output below ``out_dir``, by default below
+    the checkpoint folder: every setting's cross-validation metrics, the test
+    metrics, all test predictions and the chosen models' importances."""
     s = labelled(spark, root)
     train, test = s.filter(F.col("split") == "train"), s.filter(F.col("split") == "test")
     folds_table(spark, root)
-    models = ("baseline", "logistic", "tree", "forest")
-    combos = [(fs, model, setting) for fs in ("A", "B") for model in models for setting in GRIDS.get(model, [None])]
+    out_dir = out_dir or f"{checkpoint_dir(spark)}/model-runs"
+    combos = [(fs, model, setting) for fs in ("A", "B") for model in ("baseline", *GRIDS) for setting in GRIDS.get(model, [None])]
 
     def mean_cv(item):
         fs, model, setting = item
@@ -488,33 +532,41 @@ def survey_model_comparison(spark: SparkSession, root: str) -> DataFrame:
         return sum(vals) / len(vals) if vals else None
 
     means = dict(zip(combos, _parallel(mean_cv, combos, workers=2)))
-    chosen = []
-    for fs in ("A", "B"):
-        for model in models:
-            best = None
-            for setting in GRIDS.get(model, [None]):
-                mean = means[(fs, model, setting)]
-                if best is None or (mean is not None and (best[0] is None or mean > best[0])):
-                    best = (mean, setting)
-            chosen.append((fs, model, best))
+    tried = [(fs, model, "none" if setting is None else str(setting), auc) for (fs, model, setting), auc in means.items()]
+    append_run(spark.createDataFrame(tried, "feature_set string, model string, setting string, mean_val_auc double"), f"{out_dir}/cv_metrics")
+    chosen = [(fs, model, best_setting([(auc, x) for (a, b, x), auc in means.items() if (a, b) == (fs, model)]))
+              for fs in ("A", "B") for model in ("baseline", *GRIDS)]
 
     def test_scores(item):
-        fs, model, best = item
-        p = _scores(model, train, test, kept_features(s, fs), best[1])
+        fs, model, (cv_auc, setting) = item
+        feats = kept_features(s, fs)
+        if model == "baseline":
+            p, weights = _scores(model, train, test, feats), []
+        else:
+            pp, m = _fitted(model, train, feats, setting)
+            p = ml.predict(m, pp.transform(test), feats, (ID, "label"))
+            weights = [abs(float(w)) for w in (m.coefficients if model == "logistic" else m.featureImportances).toArray()]
+        p = p.select(F.lit(fs).alias("feature_set"), F.lit(model).alias("model"), ID, "label", "score", "prediction").checkpoint()
         ap = ev.pr_curve(p).select("ap").first()
-        return (fs, model, best[0], ev.auc(p).select("auc").first()[0], ap[0] if ap else None)
+        row = (fs, model, cv_auc, ev.auc(p).select("auc").first()[0], ap[0] if ap else None)
+        return row, p, [(fs, model, f, w) for f, w in zip(feats, weights)]
 
-    rows = _parallel(test_scores, chosen)
+    rows, predictions, importances = zip(*_parallel(test_scores, chosen))
+    append_run(reduce(DataFrame.unionByName, predictions), f"{out_dir}/predictions")
+    append_run(spark.createDataFrame([x for own in importances for x in own], "feature_set string, model string, feature string, importance double"),
+               f"{out_dir}/importances")
     df = spark.createDataFrame(rows, "feature_set string, model string, cv_auc double, test_auc double, test_ap double")
-    from pyspark.sql import Window
     top = F.max("test_auc").over(Window.partitionBy("feature_set"))
-    return df.withColumn("gap", F.col("cv_auc") - F.col("test_auc")).withColumn("winner", F.col("test_auc") == top)
+    df = df.withColumn("gap", F.col("cv_auc") - F.col("test_auc")).withColumn("winner", F.col("test_auc") == top)
+    append_run(df, f"{out_dir}/test_metrics")
+    return df
 
 
 # ---------------------------------------------------------------- diagnostics
 
-PERMUTATION_REPEATS = 5
-BOOTSTRAP_REFITS = 50
+# Shuffles of each feature on test rows, and in each validation fold.
+TEST_REPEATS, FOLD_REPEATS = 20, 10
+BOOTSTRAP_REFITS = 500
 IMPORTANCE_FOREST_DEPTH = 5
 # Swept settings: (model, parameter, values); the other parameters stay at
 # tree depth 3 and forest depth 5 with 300 trees.
@@ -536,44 +588,52 @@ def _fit_params(model: str, train: DataFrame, feats, params: dict):
     raise ValueError(model)
 
 
-def _permutation_drop(train: DataFrame, held: DataFrame, feats):
-    """Forest fitted on ``train``; its AUC on ``held`` and the mean AUC on
-    ``held`` with each feature permuted."""
+def _permutation_drop(train: DataFrame, held: DataFrame, feats, repeats: int):
+    """Forest fitted on ``train``; its AUC on ``held``, and for each feature
+    the mean and standard deviation of the AUC with it permuted."""
     pp = ml.Preprocess.fit(train, feats, scale=False)
     m = _fit_params("forest", pp.transform(train), feats, {})
     held_t = pp.transform(held).select(ID, "label", *feats).checkpoint()
     base = ev.auc(ml.predict(m, held_t, feats, (ID, "label"))).first()["auc"]
-    copies = imp.permuted_copies(held_t, ID, feats, SEED, PERMUTATION_REPEATS)
+    copies = imp.permuted_copies(held_t, ID, feats, SEED, repeats)
     scored = ml.predict(m, copies, feats, (ID, "label", "feature", "repeat"))
-    per = ev.auc(scored, ["feature", "repeat"]).groupBy("feature").agg(F.avg("auc").alias("auc"))
-    return m, base, {r["feature"]: r["auc"] for r in per.collect()}
+    per = ev.auc(scored, ["feature", "repeat"]).groupBy("feature").agg(F.avg("auc"), F.stddev_pop("auc"))
+    return m, base, {f: (auc, sd) for f, auc, sd in per.collect()}
 
 
 def permutation_importance(spark: SparkSession, root: str) -> DataFrame:
-    """AUC lost when each feature is permuted: on test rows (model fitted on
-    all training rows) and inside each validation fold (model fitted on the
-    other folds, losses averaged over folds). Rank 1 loses most."""
+    """AUC lost when each feature is permuted; rank 1 loses most.
+
+    Scope ``test``: on test rows, by a model fitted on all training rows;
+    ``drop_sd`` is the deviation over shuffles. Scope ``cv``: in each
+    validation fold, by a model fitted on the others; ``drop_sd`` is the
+    deviation over folds and ``folds_above_zero`` counts folds with a loss.
+    Scope ``cv_unmasked``: as ``cv``, without the feature that correlates most
+    with another; features that share information hide each other's losses."""
     s = labelled(spark, root)
     feats = kept_features(s)
     folds = folds_table(spark, root)
+    pairs = [(a, b) for i, a in enumerate(feats) for b in feats[:i]]
+    related = folds.agg(*[F.abs(guarded_corr(a, b)) for a, b in pairs]).first()
+    masking = max(zip((r or 0.0 for r in related), pairs))[1][0]
+    fewer = [f for f in feats if f != masking]
 
     def one(item):
-        if item == "test":
-            return _permutation_drop(s.filter(F.col("split") == "train"), s.filter(F.col("split") == "test"), feats)
-        return _permutation_drop(folds.filter(F.col("fold") != item), folds.filter(F.col("fold") == item), feats)
-
-    items = ["test"] + list(range(1, FOLDS + 1))
-    results = dict(zip(items, _parallel(one, items)))
-    rows = []
-    for scope, parts in (("test", [results["test"]]), ("cv", [results[k] for k in range(1, FOLDS + 1)])):
-        for f in feats:
-            pairs = [(b, p[f]) for _, b, p in parts if b is not None and p.get(f) is not None]
-            base = sum(b for b, _ in pairs) / len(pairs) if pairs else None
-            perm = sum(p for _, p in pairs) / len(pairs) if pairs else None
-            rows.append((scope, f, base, perm, None if base is None else base - perm, len(pairs)))
-    df = spark.createDataFrame(rows, "scope string, feature string, base_auc double, permuted_auc double, "
-                                     "auc_drop double, n_fits int")
-    return imp.avg_rank(df, "auc_drop", "rank", ["scope"])
+        scope, k, own = item
+        if scope == "test":
+            return _permutation_drop(s.filter(F.col("split") == "train"), s.filter(F.col("split") == "test"), own, TEST_REPEATS)
+        return _permutation_drop(folds.filter(F.col("fold") != k), folds.filter(F.col("fold") == k), own, FOLD_REPEATS)
+
+    items = [("test", 0, feats)] + [(scope, k, own) for scope, own in (("cv", feats), ("cv_unmasked", fewer)) for k in range(1, FOLDS + 1)]
+    rows = [(scope, k, f, base, *permuted[f]) for (scope, k, own), (_, base, permuted) in zip(items, _parallel(one, items))
+            for f in own if base is not None and f in permuted]
+    df = spark.createDataFrame(rows, "scope string, fold int, feature string, base double, permuted double, sd double")
+    drop = F.col("base") - F.col("permuted")
+    out = df.groupBy("scope", "feature").agg(
+        F.avg("base").alias("base_auc"), F.avg("permuted").alias("permuted_auc"), F.avg(drop).alias("auc_drop"),
+        F.when(F.col("scope") == "test", F.first("sd")).otherwise(F.stddev_samp(drop)).alias("drop_sd"),
+        F.when(F.col("scope") != "test", F.count_if(drop > 0)).alias("folds_above_zero"), F.count("*").cast("int").alias("n_fits"))
+    return imp.avg_rank(out, "auc_drop", "rank", ["scope"])
 
 
 def importance_agreement(spark: SparkSession, root: str) -> DataFrame:
@@ -582,9 +642,9 @@ def importance_agreement(spark: SparkSession, root: str) -> DataFrame:
     Spearman correlation of the two rankings."""
     s = labelled(spark, root)
     feats = kept_features(s)
-    m, base, permuted = _permutation_drop(s.filter(F.col("split") == "train"), s.filter(F.col("split") == "test"), feats)
+    m, base, permuted = _permutation_drop(s.filter(F.col("split") == "train"), s.filter(F.col("split") == "test"), feats, TEST_REPEATS)
     impurity = m.featureImportances.toArray()
-    rows = [(f, float(impurity[i]), None if base is None or permuted.get(f) is None else base - permuted[f])
+    rows = [(f, float(impurity[i]), None if base is None or f not in permuted else base - permuted[f][0])
             for i, f in enumerate(feats)]
     df = spark.createDataFrame(rows, "feature string, impurity_importance double, permutation_drop double")
     ranked = imp.avg_rank(imp.avg_rank(df, "impurity_importance", "impurity_rank"), "permutation_drop",
@@ -598,24 +658,13 @@ def bootstrap_coefficients(spark: SparkSession, root: str, refits: int = BOOTSTR
     resamples of the training rows; every resample refits imputation,
     scaling, class weights and the model. Resample weights are Poisson(1)
     by a hash of (seed, row id, resample)."""
-    from ..functions.columns import hashed_uniform, poisson1
     s = labelled(spark, root)
     feats = kept_features(s)
-    train = s.filter(F.col("split") == "train").select(ID, "label", *feats).checkpoint()
     full_feats, _, full = logistic_fit_table(spark, root)
     full_coef = dict(zip(full_feats, full.coefficients.toArray()))
-
-    def one(r):
-        w = poisson1(hashed_uniform(SEED, ID, F.lit(r))).cast("int")
-        res = train.withColumn("_n", w).filter(F.col("_n") > 0).withColumn("_n", F.explode(F.sequence(F.lit(1), "_n")))
-        if res.select("label").distinct().count() < 2:
-            return []
-        pp = ml.Preprocess.fit(res, feats)
-        m = ml.fit_logistic(pp.transform(res), feats, C=1.0)
-        return [(r, f, float(c)) for f, c in zip(feats, m.coefficients.toArray())]
-
-    rows = [x for part in _parallel(one, range(1, refits + 1)) for x in part]
-    long = spark.createDataFrame(rows, "resample int, feature string, coef double")
+    found = bootstrap_logistic(s.filter(F.col("split") == "train"), ID, feats, refits=refits, seed=SEED)
+    long = spark.createDataFrame([(r, f, float(c)) for r, own in enumerate(found) for f, c in zip(feats, own)],
+                                 "resample int, feature string, coef double")
     full_df = spark.createDataFrame([(f, float(c)) for f, c in full_coef.items()], "feature string, full_coef double")
     out = long.groupBy("feature").agg(
         F.count("*").alias("resamples"), F.avg("coef").alias("mean_coef"), F.stddev_samp("coef").alias("sd_coef"),
@@ -651,7 +700,7 @@ def validation_curve(spark: SparkSession, root: str, curves=CURVES) -> DataFrame
     return out
 
 
-DIAGNOSTIC_TREES = 100
+DIAGNOSTIC_TREES = 300
 
 
 def forest_diagnostics(spark: SparkSession, root: str, trees: int = DIAGNOSTIC_TREES) -> DataFrame:
@@ -705,7 +754,7 @@ def forest_diagnostics(spark: SparkSession, root: str, trees: int = DIAGNOSTIC_T
                                         "mean_tree_correlation double")
 
 
-STABILITY_REFITS = 20
+STABILITY_REFITS = 40
 _ROOT_SPLIT = re.compile(r"If \(feature (\d+) ")
 
 

@@ -26,6 +26,13 @@ def read_table(spark: SparkSession, root: str, name: str, schema: T.StructType |
     return df.withColumns(fixes) if fixes else df
 
 
+def written_at(spark: SparkSession, root: str, name: str) -> tuple:
+    """Path, latest change and size of a stored table; differs after it was written anew."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_path(root, name))
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(path)
+    return (str(path), max((f.getModificationTime() for f in files), default=0), sum(f.getLen() for f in files))
+
+
 class Tables:
     """Lazy accessor: ``Tables(spark, root).bars`` reads ``bars.parquet``."""
 

@@ -140,3 +140,36 @@ def test_model_stability_counts_every_tree(spark, data_dir):
         assert sum(r["root_count"] for r in rows) == refits * per_fit
         assert sum(r["root_share"] for r in rows) == pytest.approx(1.0)
         assert all(r["mean_row_sd"] is None or 0 <= r["mean_row_sd"] <= r["max_row_sd"] for r in rows)
+
+
+def test_unlimited_depth_reaches_the_forest(monkeypatch):
+    from keelson.plans import modelling
+
+    seen = []
+    monkeypatch.setattr(modelling.ml, "fit_forest", lambda *args, **settings: seen.append(settings["depth"]))
+    for depth in modelling.GRIDS["forest"]:
+        modelling._fit("forest", None, [], depth)
+    assert seen == [3, 5, 8, None]
+
+
+def test_model_run_writes_its_tables_and_keeps_its_models(spark, data_dir, tmp_path, monkeypatch):
+    from keelson.plans import modelling
+    from keelson.sources.runs import read_runs
+
+    monkeypatch.setattr(modelling, "GRIDS", {"logistic": [1.0], "tree": [2, 3]})
+    result = modelling.survey_model_comparison(spark, data_dir, str(tmp_path))
+    assert result.count() == 6 and result.filter("winner").count() >= 2
+    metrics = read_runs(spark, f"{tmp_path}/test_metrics").drop("run_id")
+    assert metrics.exceptAll(result).count() == 0
+    assert read_runs(spark, f"{tmp_path}/cv_metrics").count() == 8
+    predictions = read_runs(spark, f"{tmp_path}/predictions")
+    test = modelling.labelled(spark, data_dir).filter("split = 'test'")
+    assert predictions.count() == 6 * test.count()
+    assert read_runs(spark, f"{tmp_path}/importances").filter("model = 'tree'").count() == sum(
+        len(modelling.kept_features(modelling.split_frame(spark, data_dir), features)) for features in "AB")
+
+    grid = modelling.grid_search(spark, data_dir, f"{tmp_path}/models")
+    assert grid.filter("chosen").count() == 2
+    again = modelling.scored_by(spark, f"{tmp_path}/models/logistic", test).collect()
+    expected = {r.pid: r.score for r in predictions.filter("feature_set = 'B' and model = 'logistic'").collect()}
+    assert {r.pid: r.score for r in again} == pytest.approx(expected)
