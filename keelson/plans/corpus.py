@@ -174,9 +174,10 @@ def pages_to_documents(spark: SparkSession, root: str, margin: int = ASSIGN_MARG
     terms = cp.topic_terms(t.lexicon, trim=True)
     topics = terms.agg(F.collect_list(F.struct("topic", "terms"))).scalar()  # a handful of topics
     text = F.lower(F.concat_ws(" ", "title", "body"))
-    on_topic = F.filter(topics, lambda x: F.exists(x["terms"], lambda term: F.contains(text, term)))
-    dated = docs.select("source", F.col("url_key").alias("url"), F.explode(F.transform(on_topic, lambda x: x["topic"])).alias("topic"),
-                        F.col("pub_date").alias("date"), "title", "body")
+    on_topic = F.filter("_topics", lambda x: F.exists(x["terms"], lambda term: F.contains(text, term)))
+    dated = docs.withColumn("_topics", topics).select(
+        "source", F.col("url_key").alias("url"), F.explode(F.transform(on_topic, lambda x: x["topic"])).alias("topic"),
+        F.col("pub_date").alias("date"), "title", "body")
     m = cp.event_window_match(dated, t.calendar, margins=(margin,))
     keywords = t.calendar.select("event_id", "topic", "keywords")
     named = cp.names_event(F.lower(F.concat_ws(" ", "title", "body")), F.col("keywords"))

@@ -15,6 +15,7 @@ from ..operators import corpus as cp
 from ..operators import stats
 from ..operators import syntax as sx
 from ..operators import text as tx
+from ..session import checkpoint_dir
 from ..sources.tables import Tables
 
 # Camps for the criticism balance.
@@ -32,31 +33,24 @@ def lexicon_hits(spark: SparkSession, root: str) -> DataFrame:
     return tx.term_hits(docs(t), t.lexicon, "mutual", negation=True).filter(F.col("hits") > 0)
 
 
-def mutuality(t: Tables) -> DataFrame:
-    d = docs(t)
-    lang_hits = tx.term_hits(d, t.lexicon, "mutual", negation=True)
-    return tx.rate_table(_effective_lang(d, t, "mutual"), lang_hits)
-
-
-def hedging(t: Tables) -> DataFrame:
-    d = docs(t)
-    hits = tx.term_hits(d, t.lexicon, "hedge", negation=False)
-    return tx.rate_table(_effective_lang(d, t, "hedge"), hits, key_trim=True)
+def mutuality(t: Tables, d: DataFrame) -> DataFrame:
+    return tx.rate_table(d, tx.term_hits(d, t.lexicon, "mutual", negation=True))
 
 
-def _effective_lang(d: DataFrame, t: Tables, name: str) -> DataFrame:
-    """Documents with ``lang`` replaced by the language whose terms are used
-    (zh word counts follow it)."""
-    terms = tx.lexicon_terms(t.lexicon, name)
-    return tx.with_language(d, terms).withColumn("lang", F.col("_lang")).drop("_lang")
+def hedging(t: Tables, d: DataFrame) -> DataFrame:
+    """Documents in a language without hedge terms are searched for the
+    English ones; their words are counted as their own language asks."""
+    return tx.rate_table(d, tx.term_hits(d, t.lexicon, "hedge", negation=False), key_trim=True)
 
 
 def mutuality_rate(spark: SparkSession, root: str) -> DataFrame:
-    return mutuality(Tables(spark, root))
+    t = Tables(spark, root)
+    return mutuality(t, docs(t))
 
 
 def hedging_rate(spark: SparkSession, root: str) -> DataFrame:
-    return hedging(Tables(spark, root))
+    t = Tables(spark, root)
+    return hedging(t, docs(t))
 
 
 def event_naming(spark: SparkSession, root: str) -> DataFrame:
@@ -80,21 +74,33 @@ def criticism_balance(spark: SparkSession, root: str) -> DataFrame:
     return tx.criticism_balance(tx.targeted_sentiment(d, t.lexicon), d, CAMP_A, CAMP_B)
 
 
-def _rates(t: Tables) -> DataFrame:
-    d = docs(t).select("source", "url", "event_id")
-    m = mutuality(t).select("source", "url", F.col("rate").alias("mutuality"))
-    h = hedging(t).select("source", "url", F.col("rate").alias("hedging"))
-    return d.join(m, ["source", "url"]).join(h, ["source", "url"])
+def _corpus_once(spark: SparkSession, t: Tables) -> DataFrame:
+    """The merged corpus, written once for the several measures that read it."""
+    checkpoint_dir(spark)
+    return docs(t).checkpoint()
+
+
+def _mutuality_by_event(t: Tables) -> DataFrame:
+    d = docs(t)
+    m = mutuality(t, d).select("source", "url", F.col("rate").alias("mutuality"))
+    return d.select("source", "url", "event_id").join(m, ["source", "url"])
+
+
+def _rates(t: Tables, d: DataFrame) -> DataFrame:
+    m = mutuality(t, d).select("source", "url", F.col("rate").alias("mutuality"))
+    h = hedging(t, d).select("source", "url", F.col("rate").alias("hedging"))
+    return m.join(h, ["source", "url"])
 
 
 def source_profile(spark: SparkSession, root: str) -> DataFrame:
-    r = _rates(Tables(spark, root)).unpivot(["source", "url"], ["mutuality", "hedging"], "measure", "rate")
+    t = Tables(spark, root)
+    r = _rates(t, _corpus_once(spark, t)).unpivot(["source", "url"], ["mutuality", "hedging"], "measure", "rate")
     return stats.group_summary(r, ["source", "measure"], "rate").select(
         "source", "measure", "n", "mean", "sd", "min", "max")
 
 
 def source_consistency(spark: SparkSession, root: str) -> DataFrame:
-    r = _rates(Tables(spark, root)).filter(F.col("event_id") != "")
+    r = _mutuality_by_event(Tables(spark, root)).filter(F.col("event_id") != "")
     per = r.groupBy("source", "event_id").agg(F.avg("mutuality").alias("m"))
     out = per.groupBy("source").agg(F.count("m").alias("events"), F.avg("m").alias("mean_of_means"),
                                     F.stddev_samp("m").alias("sd_of_means"))
@@ -103,7 +109,7 @@ def source_consistency(spark: SparkSession, root: str) -> DataFrame:
 
 
 def event_divergence(spark: SparkSession, root: str) -> DataFrame:
-    r = _rates(Tables(spark, root)).filter(F.col("event_id") != "")
+    r = _mutuality_by_event(Tables(spark, root)).filter(F.col("event_id") != "")
     per = r.groupBy("event_id", "source").agg(F.avg("mutuality").alias("m"))
     out = per.groupBy("event_id").agg(F.count("m").alias("sources"), F.stddev_samp("m").alias("sd_between"),
                                       F.min(F.struct(-F.col("m"), F.col("source"))).alias("_best"))
@@ -112,14 +118,15 @@ def event_divergence(spark: SparkSession, root: str) -> DataFrame:
 
 
 def source_gap_test(spark: SparkSession, root: str) -> DataFrame:
-    r = _rates(Tables(spark, root))
+    r = _mutuality_by_event(Tables(spark, root))
     return stats.pairwise_group_tests(r, "source", "mutuality", min_n=2)
 
 
 def measure_minmax_profile(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    r = _rates(t)
-    esc = tx.event_naming(docs(t), t.lexicon).select("source", "url", "escalation")
+    d = _corpus_once(spark, t)
+    r = _rates(t, d)
+    esc = tx.event_naming(d, t.lexicon).select("source", "url", "escalation")
     long = (r.join(esc, ["source", "url"], "left")
             .unpivot(["source", "url"], ["mutuality", "hedging", "escalation"], "measure", "value"))
     means = long.groupBy("source", "measure").agg(F.avg("value").alias("mean"))
@@ -189,11 +196,12 @@ def score_documents(spark: SparkSession, root: str) -> DataFrame:
     naming register, sentiment summary and, where a parse exists, syntax
     measures (null without tokens; absent subject shares are 0)."""
     t = Tables(spark, root)
-    d = docs(t).select("id", "source", "url", "event_id", "date", "lang")
-    m = mutuality(t).select("source", "url", F.col("rate").alias("mutuality_rate"), F.col("n_hits").alias("mutuality_hits"))
-    h = hedging(t).select("source", "url", F.col("rate").alias("hedging_rate"))
-    n = tx.event_naming(docs(t), t.lexicon).select("source", "url", "escalation", "max_weight", "dominant")
-    s = (tx.targeted_sentiment(docs(t), t.lexicon).groupBy("source", "url")
+    c = _corpus_once(spark, t)
+    d = c.select("id", "source", "url", "event_id", "date", "lang")
+    m = mutuality(t, c).select("source", "url", F.col("rate").alias("mutuality_rate"), F.col("n_hits").alias("mutuality_hits"))
+    h = hedging(t, c).select("source", "url", F.col("rate").alias("hedging_rate"))
+    n = tx.event_naming(c, t.lexicon).select("source", "url", "escalation", "max_weight", "dominant")
+    s = (tx.targeted_sentiment(c, t.lexicon).groupBy("source", "url")
          .agg(F.max(F.when(F.col("most_criticised"), F.col("actor"))).alias("most_criticised"),
               F.first("gap").alias("sentiment_gap")))
     dr = sx.directness(t.tokens, t.articles).select(F.col("doc_id").alias("id"), "directness")

@@ -61,3 +61,46 @@ def test_collect_bounded_refuses_to_truncate(spark):
     assert len(collect_bounded(df, 5)) == 5
     with pytest.raises(ValueError):
         collect_bounded(df, 4, "ids")
+
+
+def test_every_event_gets_its_documents_beyond_fifty_events(spark):
+    """Each of 60 events wants all documents and takes one; the last ones wait through many rounds."""
+    pairs = [("s", f"u{d:02d}", f"e{e:02d}", e, d) for e in range(60) for d in range(60)]
+    cand = spark.createDataFrame(pairs, "source string, url string, event_id string, event_ord int, _key int")
+    found = {r.event_id: r.url for r in cp.capped_assignment(cand, cap=1).collect()}
+    assert found == {f"e{i:02d}": f"u{i:02d}" for i in range(60)}
+
+
+def page(body, title="Statement on the strait"):
+    return f"<html><head><title>{title}</title></head><body>{body}</body></html>"
+
+
+def test_nested_containers_keep_their_text(spark):
+    inner = "<p>First.</p><div class='box'><p>Second.</p><div><p>Third.</p></div></div><p>Fourth.</p>"
+    pages = spark.createDataFrame([
+        (1, "s", "a", page(f"<div class='content'>{inner}</div><p>After.</p>")),
+        (2, "s", "b", page(f"<article>{inner}")),
+        (3, "s", "c", page("<p>No container.</p>")),
+    ], "page_id long, source string, url string, html string")
+    found = {r.page_id: r.body for r in cp.page_bodies(pages).collect()}
+    assert found[1] == found[2] == "First.\nSecond.\nThird.\nFourth." and not found[3]
+
+
+def test_pages_survive_a_failed_first_fetch_and_must_name_the_event(spark, tmp_path):
+    import datetime as dt
+
+    from keelson.plans.corpus import pages_to_documents
+
+    day, words = dt.date(2024, 5, 1), "The strait stays open to all ships. " * 10
+    make = lambda text: page(f"<time datetime='2024-05-02'></time><article><p>{text}</p></article>", "Statement")
+    pages = [(1, "S", "https://x.org/statements/a", dt.datetime(2024, 5, 2), 500, make("Error. " * 50)),
+             (2, "S", "https://x.org/statements/a", dt.datetime(2024, 5, 3), 200, make(words + "Blockade of the harbour.")),
+             (3, "S", "https://x.org/statements/b", dt.datetime(2024, 5, 3), 200, make(words + "Fish prices.")),
+             (4, "S", "https://x.org/statements/c", dt.datetime(2024, 5, 3), 200, make("Blockade of the harbour. " * 20).replace("the strait", "it"))]
+    spark.createDataFrame(pages, "page_id long, source string, url string, fetched_at timestamp, http_status int, html string").write.parquet(f"{tmp_path}/raw_pages.parquet")
+    spark.createDataFrame([("e1", "strait", "Blockade", day, 7, ["Blockade harbour talks"], 1)],
+                          "event_id string, topic string, name string, event_date date, window_days int, keywords array<string>, event_ord int").write.parquet(f"{tmp_path}/calendar.parquet")
+    spark.createDataFrame([("topic_term", "strait", "en", "strait", None, 1)],
+                          "lexicon string, topic string, lang string, term string, weight int, ord int").write.parquet(f"{tmp_path}/lexicon.parquet")
+    found = pages_to_documents(spark, str(tmp_path)).collect()
+    assert [(r.id, r.url) for r in found] == [("S-e1-1", "x.org/statements/a")] and "Blockade" in found[0].text
