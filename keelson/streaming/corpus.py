@@ -27,7 +27,7 @@ from pyspark.sql import types as T
 
 from ..operators import relational as rel
 from ..operators.corpus import ARTICLE_SCHEMA
-from .bars import _committed
+from ..sources.runs import runs
 
 MERGE_KEYS = ("source", "url")
 MERGE_COLUMNS = ("source", "url", "id", "event_id", "date", "text")
@@ -36,7 +36,7 @@ CORPUS_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in MERGE_CO
 
 def stored_corpus(spark: SparkSession, table_dir: str, before: int | None = None) -> DataFrame:
     """All committed corpus rows (of batches below ``before`` if given)."""
-    ids = [i for i in _committed(spark, f"{table_dir}/corpus", "batch") if before is None or i < before]
+    ids = [i for i in runs(spark, f"{table_dir}/corpus", "batch") if before is None or i < before]
     if not ids:
         return spark.createDataFrame([], CORPUS_SCHEMA)
     return spark.read.schema(CORPUS_SCHEMA).parquet(*[f"{table_dir}/corpus/batch={i}" for i in ids])
