@@ -92,7 +92,5 @@ def annotation_agreement(scores: DataFrame, annotations: DataFrame, rule: str =
     tone_high = F.col("tone") >= F.lit(tone_at)
     out = joined.withColumns({"rule_high": rule_high, "tone_high": tone_high})
     out = out.withColumn("agrees", F.col("rule_high") == F.col("tone_high"))
-    w = Window.partitionBy(keys[0])
-    share = F.try_divide(F.sum(F.col("agrees").cast("int")).over(w).cast("double"), F.count("agrees").over(w))
-    return out.withColumns({"review": F.coalesce(~F.col("agrees"), F.lit(False)),
-                            "source_agreement": F.round(share, 2)})
+    per_source = out.groupBy(keys[0]).agg(F.round(F.avg(F.col("agrees").cast("int")), 2).alias("source_agreement"))
+    return out.withColumn("review", F.coalesce(~F.col("agrees"), F.lit(False))).join(per_source, keys[0], "left")

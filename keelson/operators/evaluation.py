@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.columns import div_or_zero, hashed_uniform, one_row, poisson1
+from ..functions.columns import div_or_zero, one_row
 from .relational import prefix_sum, sequence_number
 
 
@@ -133,26 +133,3 @@ def gini_splits(pred: DataFrame, score: str = "score", label: str = "label") ->
         (rp + rn).cast("long").alias("n_right"), gain.alias("gain"))
     best = out.agg(F.min(F.struct(-F.col("gain"), F.col("threshold")))).scalar()
     return out.withColumn("best", F.col("threshold") == best["threshold"])
-
-
-def bootstrap_weights(pred: DataFrame, key: str, replicates: int, seed: int) -> DataFrame:
-    """Rows repeated per replicate with a Poisson(1) weight that depends only
-    on (seed, key, replicate); zero weights are dropped."""
-    rep = pred.withColumn("rep", F.explode(F.sequence(F.lit(1), F.lit(replicates))))
-    return rep.withColumn("w", poisson1(hashed_uniform(seed, key, "rep")).cast("double")).filter(F.col("w") > 0)
-
-
-def bootstrap_auc(pred: DataFrame, key: str, replicates: int = 2000, seed: int = 42,
-                  scores: Sequence[str] = ("score",), label: str = "label") -> DataFrame:
-    """AUC of each score on every replicate (shared resamples); replicates
-    with one class only are dropped."""
-    n = int(pred.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    w = bootstrap_weights(pred.repartition(n, key), key, replicates, seed)
-    out = None
-    for s in scores:
-        a = auc(w, ["rep"], s, label, "w").withColumnRenamed("auc", f"auc_{s}")
-        out = a if out is None else out.join(a, "rep")
-    cond = F.lit(True)
-    for s in scores:
-        cond = cond & F.col(f"auc_{s}").isNotNull()
-    return out.filter(cond)

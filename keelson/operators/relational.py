@@ -82,7 +82,7 @@ def prefix_sum(df: DataFrame, values: Sequence[str], order: Sequence[str], by: S
     wo = Window.partitionBy(*by).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sums.select(*by, "_bucket", *[F.coalesce(F.sum(f"_s_{v}").over(wo), F.lit(0)).alias(f"_o_{v}")
                                            for v in values])
-    joined = data.join(F.broadcast(offsets), [*by, "_bucket"])
+    joined = data.join(offsets, [*by, "_bucket"])
     w = Window.partitionBy(*by, "_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     out = joined.withColumns({f"{prefix}{v}": F.sum(v).over(w) + F.col(f"_o_{v}") for v in values})
     return out.drop("_bucket", *[f"_o_{v}" for v in values])

@@ -1,9 +1,10 @@
-"""Logistic regressions on many bootstrap resamples at once.
+"""Bootstrap statistics of many resamples at once, without copying rows.
 
-Every row has its own Poisson(1) count in each resample, drawn from the seed
-and its key. One pass over the rows adds up a Newton step's sums for all
-resamples; a resample's sums meet in one group of fixed size, however many
-rows there are, and no row is copied.
+A row has a Poisson(1) count in each resample; n equal rows together have a
+Poisson(n) count, so equal rows are counted first and drawn for together.
+Draws depend on the seed and the row alone. Each pass over the rows adds up
+sums for all resamples, and a resample's sums meet in one group of fixed
+size, however many rows there are.
 """
 
 from __future__ import annotations
@@ -12,13 +13,84 @@ from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Each round cuts the range of every median into PARTS.
 ROUNDS, PARTS, STEPS = 8, 16, 12
 
 
+#: Distinct rows drawn for in one piece.
+AT_ONCE = 500
+
+
+def _draws(seed: int, units: Sequence[int], counts: Sequence[int], replicates: int) -> np.ndarray:
+    """Rows by replicates: how often each distinct row stands in each resample."""
+    return np.array([np.random.default_rng([seed, u % (1 << 64)]).poisson(n, replicates) for u, n in zip(units, counts)], float)
+
+
+def resampled_means(values: DataFrame, replicates: int, seed: int) -> DataFrame:
+    """(replicate, mean) over resamples of ``values``, one numeric column without nulls."""
+    column = values.columns[0]
+    distinct = values.groupBy(F.col(column).cast("double").alias("x")).agg(F.count("*").alias("n")).select("x", "n", F.xxhash64("x").alias("unit"))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((2, replicates))
+        for batch in batches:
+            for start in range(0, batch.num_rows, AT_ONCE):
+                x, n, unit = (c.to_pylist() for c in batch.slice(start, AT_ONCE).columns)
+                drawn = _draws(seed, unit, n, replicates)
+                sums += np.array(x) @ drawn, drawn.sum(axis=0)
+        yield pa.RecordBatch.from_arrays([pa.array(range(replicates)), *map(pa.array, sums)], ["replicate", "total", "size"])
+
+    parts = distinct.mapInArrow(run, "replicate long, total double, size double").groupBy("replicate").agg(F.sum("total").alias("total"), F.sum("size").alias("size"))
+    return parts.where("size > 0").select("replicate", (F.col("total") / F.col("size")).alias("mean"))
+
+
+def resampled_auc(scored: DataFrame, scores: Sequence[str], replicates: int, seed: int, label: str = "label") -> DataFrame:
+    """(rep, auc_<score>, ...): the AUC of each score on the same resamples.
+
+    Rows without a label or one of the scores are left out, and so are
+    resamples with one class only. Rows are dealt by ranges of a score; a
+    range adds up the pairs it decides, and its positives beat the negatives
+    of all ranges below it.
+    """
+    rows = scored.where(" and ".join(f"`{c}` is not null" for c in (*scores, label)))
+    rows = rows.groupBy(*scores, label).agg(F.count("*").alias("n")).withColumn("unit", F.xxhash64(*scores, label))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        won, positive, negative = np.zeros((3, replicates))
+        lowest, left, held = None, None, np.zeros((2, replicates))  # ``held``: classes of the score that may go on
+        for batch in batches:
+            for start in range(0, batch.num_rows, AT_ONCE):
+                score, hit, n, unit = (np.array(c.to_pylist()) for c in batch.slice(start, AT_ONCE).columns)
+                lowest = score[0] if lowest is None else lowest
+                drawn = _draws(seed, unit.tolist(), n.tolist(), replicates)
+                for value in np.unique(score):
+                    if value != left:
+                        won += held[1] * (negative + held[0] / 2)
+                        negative, positive = negative + held[0], positive + held[1]
+                        left, held = value, np.zeros((2, replicates))
+                    here = score == value
+                    held += drawn[here & (hit == 0)].sum(axis=0), drawn[here & (hit == 1)].sum(axis=0)
+        won += held[1] * (negative + held[0] / 2)
+        if lowest is not None:
+            parts = [won, positive + held[1], negative + held[0]]
+            yield pa.RecordBatch.from_arrays([pa.array([float(lowest)] * replicates), pa.array(range(replicates)), *map(pa.array, parts)],
+                                             ["lowest", "rep", "won", "positive", "negative"])
+
+    found = None
+    for score in scores:
+        ranged = rows.select(F.col(score).cast("double").alias("score"), F.col(label).cast("int"), "n", "unit").repartitionByRange("score")
+        parts = ranged.sortWithinPartitions("score").mapInArrow(run, "lowest double, rep long, won double, positive double, negative double")
+        below = F.coalesce(F.sum("negative").over(Window.partitionBy("rep").orderBy("lowest").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0.0))
+        totals = parts.withColumn("won", F.col("won") + F.col("positive") * below).groupBy("rep").agg(*(F.sum(c).alias(c) for c in ("won", "positive", "negative")))
+        auc = F.try_divide("won", F.col("positive") * F.col("negative"))
+        own = totals.select("rep", auc.alias(f"auc_{score}")).where(F.col(f"auc_{score}").isNotNull())
+        found = own if found is None else found.join(own, "rep")
+    return found
+
+
 def _summed(rows: DataFrame, refits: int, seed: int, sums: Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
     """The totals of ``sums(counts, features, label)`` over all rows, one line for each resample.
 

@@ -22,7 +22,7 @@ from ..functions.columns import guarded_corr
 from ..operators import evaluation as ev
 from ..operators import importance as imp
 from ..operators import models as ml
-from ..operators.resampling import bootstrap_logistic
+from ..operators.resampling import bootstrap_logistic, resampled_auc
 from ..plans import survey
 from ..session import checkpoint_dir
 from ..sources.runs import append_run
@@ -87,7 +87,7 @@ def gini_splits(spark: SparkSession, root: str) -> DataFrame:
 def bootstrap_auc_interval(spark: SparkSession, root: str, replicates: int = 2000) -> DataFrame:
     p = prior_predictions(spark, root)
     exact = ev.auc(p).select("auc").scalar()
-    reps = ev.bootstrap_auc(p, ID, replicates, SEED)
+    reps = resampled_auc(p, ["score"], replicates, SEED)
     return reps.agg(F.percentile("auc_score", 0.025).alias("lo"), F.percentile("auc_score", 0.975).alias("hi"),
                     F.count("*").alias("n_used")).select(exact.alias("auc"), "lo", "hi", "n_used")
 
@@ -96,7 +96,7 @@ def bootstrap_auc_difference(spark: SparkSession, root: str, replicates: int = 2
     p = prior_predictions(spark, root, other="depress").withColumn("score_b", F.col("depress"))
     a = ev.auc(p).select("auc").scalar()
     b = ev.auc(p, score="score_b").select("auc").scalar()
-    reps = ev.bootstrap_auc(p, ID, replicates, SEED, scores=("score", "score_b"))
+    reps = resampled_auc(p, ["score", "score_b"], replicates, SEED)
     d = reps.withColumn("diff", F.col("auc_score") - F.col("auc_score_b"))
     return d.agg(F.avg("diff").alias("mean_diff"), F.percentile("diff", 0.025).alias("lo"),
                  F.percentile("diff", 0.975).alias("hi"), F.avg((F.col("diff") > 0).cast("double")).alias("win_share")

@@ -354,7 +354,7 @@ def gender_contrast(spark: SparkSession, root: str) -> DataFrame:
 
 
 def bootstrap_mean_interval(spark: SparkSession, root: str) -> DataFrame:
-    return stats.bootstrap_mean(frame(spark, root), "target", ID, replicates=500, seed=42)
+    return stats.bootstrap_mean(frame(spark, root), "target", replicates=500, seed=42)
 
 
 def target_correlations(spark: SparkSession, root: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from keelson.operators import evaluation as ev
 from keelson.operators import models as ml
+from keelson.operators.resampling import resampled_auc
 
 
 def _pairs_auc(rows):
@@ -62,8 +63,8 @@ def test_confusion_counts(spark):
 
 def test_bootstrap_is_reproducible(preds):
     _, df = preds
-    a = sorted(tuple(r) for r in ev.bootstrap_auc(df, "pid", 30, seed=3).collect())
-    b = sorted(tuple(r) for r in ev.bootstrap_auc(df.repartition(5), "pid", 30, seed=3).collect())
+    a = sorted(tuple(r) for r in resampled_auc(df, ["score"], 30, seed=3).collect())
+    b = sorted(tuple(r) for r in resampled_auc(df.repartition(5), ["score"], 30, seed=3).collect())
     assert a == b and len(a) == 30
 
 
