@@ -18,6 +18,8 @@ place in the raw file read, however many documents there are.
 from __future__ import annotations
 
 import io
+import re
+import unicodedata
 import uuid
 from collections.abc import Iterator
 from functools import lru_cache
@@ -34,8 +36,9 @@ from tokenizers import Tokenizer
 from keelson.llm.hash_index import PerfectHash, mixed
 from keelson.llm.storage import stored
 
-WORDS_REMEMBERED = 800_000
-_MARKS = ".,;:!?"
+WORDS_REMEMBERED = 1_000_000
+#: Marks between a letter or digit and white space, which are tokens of their own.
+_MARKS = re.compile(r"(?<=[A-Za-z0-9])[.,;:!?]+(?=[ \n]|\Z)")
 FINGERPRINT_SEED = 99
 
 
@@ -53,24 +56,25 @@ class WordIds:
         probe = "Two words, 'tis é\n1 2"
         if self.whole(probe) != b"".join(map(self.whole, probe.split())):
             raise ValueError("this tokenizer's ids depend on the white space around words")
+        self.ignores_case = self.whole(probe.upper()) == self.whole(probe.lower())
         self.known: dict[str, bytes] = {}
 
     def whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.kind).tobytes()
 
+    def lower(self, text: str) -> str:
+        """The text in lower case, if the tokenizer makes the same of both; fewer words are then distinct."""
+        lowered = text.lower()
+        same = text.isascii() or "Σ" not in text and unicodedata.is_normalized("NFC", text) and unicodedata.is_normalized("NFC", lowered)
+        return lowered if self.ignores_case and same else text
+
     def encode(self, texts: list[str | None]) -> Iterator[bytes]:
         if len(self.known) > WORDS_REMEMBERED:
             self.known.clear()
-        words = [(text or "").replace("\n", " ").split(" ") for text in texts]
-        new = set(chain.from_iterable(words)).difference(self.known)
-        # Marks after a letter or digit are tokens of their own: such a word is its parts.
-        bare = {word: core for word in new if (core := word.rstrip(_MARKS)) != word and core and core[-1].isalnum()}
-        parts = new.difference(bare).union(bare.values(), (word[len(core) :] for word, core in bare.items()))
-        parts = list(parts.difference(self.known))
-        for part, found in zip(parts, self.tokenizer.encode_batch_fast(parts, add_special_tokens=False)):
-            self.known[part] = np.array(found.ids, self.kind).tobytes()
-        for word, core in bare.items():
-            self.known[word] = self.known[core] + self.known[word[len(core) :]]
+        words = [_MARKS.sub(r" \g<0>", self.lower(text or "")).replace("\n", " ").split(" ") for text in texts]
+        new = list(set(chain.from_iterable(words)).difference(self.known))
+        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+            self.known[word] = np.array(found.ids, self.kind).tobytes()
         for text, own in zip(texts, words):
             if text and any(s in text for s in self.special):
                 yield self.whole(text)
