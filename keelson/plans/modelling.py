@@ -726,13 +726,14 @@ def forest_diagnostics(spark: SparkSession, root: str, trees: int = DIAGNOSTIC_T
         n = poisson1(hashed_uniform(SEED, ID, F.lit(t))).cast("double")
         bag = tr.withColumn("_n", n).withColumn("_bw", F.col("_n") * F.col("_w"))
         m = ml.fit_weighted_tree(bag.filter(F.col("_n") > 0), feats, "_bw", depth=IMPORTANCE_FOREST_DEPTH, seed=SEED + t)
-        oob = ml.predict(m, bag.filter(F.col("_n") == 0), feats, (ID, "label")).withColumn("tree", F.lit(t))
-        test = ml.predict(m, te, feats, (ID, "label")).withColumn("tree", F.lit(t))
-        return oob.checkpoint(), test.checkpoint()
-
-    parts = _parallel(one, range(trees))
-    oob = reduce(DataFrame.unionByName, [p[0] for p in parts])
-    test = reduce(DataFrame.unionByName, [p[1] for p in parts])
+        left_out = bag.filter(F.col("_n") == 0).select(ID, "label", *feats, F.lit(False).alias("_test"))
+        rows = left_out.unionByName(te.withColumn("_test", F.lit(True)))
+        return ml.predict(m, rows, feats, (ID, "label", "_test")).withColumn("tree", F.lit(t))
+
+    # All trees' scores are written in one go, then read by every statistic.
+    shuffled = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    scored = reduce(DataFrame.unionByName, _parallel(one, range(trees))).repartition(shuffled, ID).checkpoint()
+    oob, test = scored.filter("not _test"), scored.filter("_test")
     n_train = tr.count()
     oob_rows = oob.groupBy(ID, "label").agg(F.avg("score").alias("score"), F.count("*").alias("_k"))
     oob_stats = oob_rows.agg(F.sum("_k").alias("_k"), F.count("*").alias("_rows")).first()
