@@ -47,32 +47,33 @@ def json_history(df: DataFrame, by: Sequence[str], order: str, fields: dict[str,
 
 
 ANNOTATION_SCHEMA = T.StructType([
+    T.StructField("framing", T.StringType()),
+    T.StructField("blame_target", T.StringType()),
+    T.StructField("stance_strength", T.IntegerType()),
     T.StructField("mutuality_tone", T.IntegerType()),
-    T.StructField("stance", T.IntegerType()),
-    T.StructField("main_actor", T.StringType()),
-    T.StructField("frame", T.StringType()),
-    T.StructField("summary", T.StringType()),
+    T.StructField("subtle_hedging", T.StringType()),
 ])
 
 
 def parse_annotations(responses: DataFrame, text: str = "response", schema: T.StructType = ANNOTATION_SCHEMA,
-                      stance_field: str = "stance") -> DataFrame:
-    """Parse the JSON object between the first '{' and the last '}' of each
-    response. ``valid`` needs every schema key present and a stance in 1-5;
+                      stance_field: str = "stance_strength") -> DataFrame:
+    """Parse what stands between the first '{' and the last '}' of each
+    response, which must be one JSON object; a number may be written as
+    text. ``valid`` needs every schema key present and a stance in 1-5;
     without an object the raw text is kept in ``raw``."""
     body = F.regexp_extract(F.col(text), r"(?s)(\{.*\})", 1)
     has_obj = body != ""
-    parsed = F.from_json(F.when(has_obj, body), schema, {"mode": "PERMISSIVE"})
-    keys = F.when(has_obj, F.json_object_keys(body))
-    out = responses.withColumns({"_obj": parsed, "_keys": keys})
+    # As an array, so that a second object is seen and not passed over.
+    as_text = T.ArrayType(T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields]))
+    parsed = F.from_json(F.when(has_obj, F.concat(F.lit("["), body, F.lit("]"))), as_text, {"mode": "PERMISSIVE"})
+    out = responses.withColumns({"_all": parsed, "_keys": F.when(has_obj, F.json_object_keys(body))})
+    one = F.when(F.size("_all") == 1, F.col("_all")[0])
+    cols = {f.name: one[f.name].try_cast(f.dataType) for f in schema.fields}
     present = F.forall(F.array(*[F.lit(f.name) for f in schema.fields]),
                        lambda k: F.coalesce(F.array_contains(F.col("_keys"), k), F.lit(False)))
-    stance = F.col("_obj")[stance_field]
-    valid = has_obj & present & stance.between(1, 5)
-    cols = {f.name: F.col("_obj")[f.name] for f in schema.fields}
-    cols["valid"] = F.coalesce(valid, F.lit(False))
+    cols["valid"] = F.coalesce(has_obj & present & cols[stance_field].between(1, 5), F.lit(False))
     cols["raw"] = F.when(~has_obj, F.col(text))
-    return out.withColumns(cols).drop("_obj", "_keys")
+    return out.withColumns(cols).drop("_all", "_keys")
 
 
 def annotation_agreement(scores: DataFrame, annotations: DataFrame, rule: str = "rate", tone: str = "mutuality_tone",

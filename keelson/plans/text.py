@@ -1,8 +1,8 @@
 """Text-measure jobs: lexicon rates, naming register, sentiment toward
 actors, syntax measures from parses, and comparisons of sources.
 
-Jobs read ``articles``, ``lexicon``, ``tokens`` and ``calendar`` from a
-table folder; documents are the merged corpus (one per source and url).
+Jobs read ``articles``, ``annotations``, ``lexicon``, ``tokens`` and
+``calendar`` from a table folder; documents are the merged corpus (one per source and url).
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import guarded_corr
+from ..operators import annotations as an
 from ..operators import corpus as cp
 from ..operators import stats
 from ..operators import syntax as sx
@@ -140,6 +141,15 @@ def text_annotation_requests(spark: SparkSession, root: str, max_chars: int = AN
     return d.select("source", "url", F.length(body).cast("int").alias("n_chars"), payload.alias("payload"))
 
 
+def annotation_parse(spark: SparkSession, root: str) -> DataFrame:
+    return an.parse_annotations(Tables(spark, root).annotations)
+
+
+def annotation_agreement(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return an.annotation_agreement(mutuality(t, docs(t)), an.parse_annotations(t.annotations))
+
+
 # ---------------------------------------------------------------- syntax
 
 def directness(spark: SparkSession, root: str) -> DataFrame:
