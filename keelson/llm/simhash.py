@@ -15,7 +15,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keelson.llm.components import connected_components, local_roots
@@ -61,6 +61,13 @@ def fingerprints(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Da
     return docs.select(key, text).mapInArrow(run, f"key {kind}, fp bigint")
 
 
+def _fingerprint_of(text: Column) -> Column:
+    def run(texts: pa.Array) -> pa.Array:
+        return pa.array(np.fromiter((fingerprint(t.as_py()) for t in texts), np.uint64, len(texts)).view(np.int64))
+
+    return F.arrow_udf(run, "bigint")(text)
+
+
 def near_pairs(prints: np.ndarray, radius: int = RADIUS, queries: int = 256) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Positions (i, j), i < j, of fingerprints at most ``radius`` bits apart."""
     n, counters = len(prints), max(1, radius.bit_length())
@@ -154,6 +161,13 @@ def near_links(prints: DataFrame) -> DataFrame:
     return cells.repartition("cell").sortWithinPartitions("cell").mapInArrow(_links, "a bigint, b bigint")
 
 
+def _grouped(found: DataFrame) -> DataFrame:
+    """(fp, first, root) of every distinct fingerprint: its smallest key, and the fingerprint that stands for its group."""
+    distinct = found.groupBy("fp").agg(F.min("key").alias("first"))
+    roots = connected_components(near_links(distinct.select("fp")))
+    return distinct.join(roots, distinct["fp"] == roots["node"], "left").select("fp", "first", F.coalesce("component", "fp").alias("root")).checkpoint()
+
+
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """(key, fp, component) of every row of ``docs``.
 
@@ -165,11 +179,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     """
     checkpoint_dir(docs.sparkSession)
     found = fingerprints(docs, key, text).checkpoint()
-    distinct = found.groupBy("fp").agg(F.min("key").alias("first"))
-    roots = connected_components(near_links(distinct.select("fp")))
-    grouped = distinct.join(roots, distinct["fp"] == roots["node"], "left").select(
-        "fp", "first", F.coalesce("component", "fp").alias("root")
-    ).checkpoint()
+    grouped = _grouped(found)
     smallest = grouped.groupBy("root").agg(F.min("first").alias("component"))
     named = grouped.join(smallest, "root").select("fp", "component")
     return found.join(named, "fp").select(F.col("key").alias(key), "fp", "component")
@@ -178,12 +188,20 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
 def one_of_each(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """The rows of ``docs`` without near-duplicates: of each group the one with the smallest key.
 
-    A key names one document: where several rows share it, one of them stays.
-    Rows without a key cannot be told apart and all stay.
+    Where a key does not name a single row, or is null, the row is told by its
+    fingerprint too: different texts under one key stay, copies without a key go.
     """
-    chosen = F.max(F.col(key) == F.col("component"))
-    counted = near_duplicates(docs, key, text).groupBy(key).agg(F.count("*").alias("rows"), chosen.alias("chosen"))
-    kept = counted.where("chosen").checkpoint()
-    once = docs.join(kept.where("rows = 1").select(key), key, "left_semi")
-    repeated = docs.join(kept.where("rows > 1").select(key), key, "left_semi").dropDuplicates([key])
-    return once.unionByName(repeated).unionByName(docs.where(F.col(key).isNull())).select(*docs.columns)
+    checkpoint_dir(docs.sparkSession)
+    found = fingerprints(docs, key, text).checkpoint()
+    least = F.min(F.struct(F.col("first").isNull().alias("unknown"), "first", "fp")).alias("least")
+    chosen = _grouped(found).groupBy("root").agg(least).select(F.col("least.first").alias("key"), "least.fp")
+    rows = found.where("key is not null").groupBy("key").agg(F.count("*").alias("rows"))
+    kept = chosen.join(rows, "key", "left").checkpoint()
+    once = docs.join(kept.where("rows = 1").select(F.col("key").alias(key)), key, "left_semi")
+
+    unclear = kept.where("rows > 1 or key is null").select(F.col("key").alias(" key"), F.col("fp").alias(" chosen"))
+    shared = docs.join(unclear.where("` key` is not null").select(F.col(" key").alias(key)), key, "left_semi")
+    printed = shared.unionByName(docs.where(F.col(key).isNull())).withColumn(" fp", _fingerprint_of(F.col(text)))
+    same = F.col(key).eqNullSafe(F.col(" key")) & (F.col(" fp") == F.col(" chosen"))
+    told = printed.dropDuplicates([key, " fp"]).join(unclear, same, "left_semi")
+    return once.select(*docs.columns).unionByName(told.select(*docs.columns))

@@ -98,5 +98,12 @@ def test_one_of_each_group_stays(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, component string")
     kept = simhash.one_of_each(docs)
     assert kept.columns == docs.columns
-    assert sorted(str(r.doc_id) for r in kept.collect()) == ["3", "4", "9", "None"]
+    assert sorted(str(r.doc_id) for r in kept.collect()) == ["3", "4", "9"]
     assert simhash.one_of_each(docs.limit(0)).count() == 0
+
+
+def test_keys_that_do_not_name_one_row(spark):
+    other, third = "something else entirely here", "and a third text of its own"
+    rows = [(1, PROSE), (1, other), (1, other), (2, other), (None, PROSE), (None, third), (None, third), (7, PROSE.upper())]
+    kept = simhash.one_of_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(1, PROSE), (1, other), (None, third)], key=str)
