@@ -125,22 +125,28 @@ class Model:
         return self.languages[int(chances.argmax())], float(chances.max())
 
 
-def train(docs: DataFrame, text: str = "text", language: str = "lang", settings: Settings = Settings()) -> Model:
-    """Learn from the rows with a text and a language.
+def draw_examples(labelled: DataFrame, bound: int) -> DataFrame:
+    """(text, language, turn): up to about ``bound`` different texts of ``labelled`` (text, language), in a random order by ``turn``.
 
-    Each language gives an equal part of the sample, or all its texts; texts
-    are drawn by their hashes, so the model does not depend on partitions.
+    Each language gives an equal part, or all its texts; copies of a text count
+    once. Texts are drawn by their hashes, so partitions do not matter.
     """
+    different = labelled.select("language", F.xxhash64("text").alias("hash")).distinct()
+    sizes = {r["language"]: r["count"] for r in different.groupBy("language").count().collect()}
+    share = F.create_map(*(F.lit(x) for name, size in sizes.items() for x in (name, min(1.0, bound / len(sizes) / size))))
+    draw = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / float(1 << 30)
+    drawn = labelled.where(draw < F.element_at(share, F.col("language")))
+    return drawn.select("text", "language", F.xxhash64("text", F.lit(1)).alias("turn")).dropDuplicates(["language", "turn"])
+
+
+def train(docs: DataFrame, text: str = "text", language: str = "lang", settings: Settings = Settings()) -> Model:
+    """Learn from the rows with a text and a language."""
     labelled = docs.select(F.col(text).alias("text"), F.col(language).alias("language")).where("text is not null and language is not null")
-    sizes = {r["language"]: r["count"] for r in labelled.groupBy("language").count().collect()}
-    languages = tuple(sorted(sizes))
+    languages = tuple(sorted(r["language"] for r in labelled.select("language").distinct().collect()))
     texts, having = document_frequencies(labelled)
     rarity = np.log((1 + texts) / (1 + having)) + 1
     if not languages:
         return Model((), rarity, np.zeros((0, 1 << BITS)), 1.0)
-    share = F.create_map(*(F.lit(x) for name in languages for x in (name, min(1.0, settings.sample / len(languages) / sizes[name]))))
-    draw = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / float(1 << 30)
-    sample = labelled.where(draw < F.element_at(share, F.col("language"))).select("text", "language", F.xxhash64("text", F.lit(1)).alias("turn"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         examples, labels = [], []
@@ -152,7 +158,7 @@ def train(docs: DataFrame, text: str = "text", language: str = "lang", settings:
         scores = np.array([weights[:, places] @ values for places, values in examples[learned:]]).reshape(-1, len(languages))
         yield pa.RecordBatch.from_arrays([pa.array([weights.astype("<f4").tobytes()], pa.binary()), pa.array([temperature(scores, labels[learned:])])], ["weights", "temperature"])
 
-    fitted = sample.repartition(1).sortWithinPartitions("turn", "language").mapInArrow(run, "weights binary, temperature double").first()
+    fitted = draw_examples(labelled, settings.sample).repartition(1).sortWithinPartitions("turn", "language").mapInArrow(run, "weights binary, temperature double").first()
     return Model(languages, rarity, np.frombuffer(fitted["weights"], "<f4").reshape(len(languages), -1), fitted["temperature"])
 
 

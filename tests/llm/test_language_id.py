@@ -30,6 +30,14 @@ def test_odd_texts_and_tables(spark):
     assert language_id.identify(docs.limit(0), model).count() == 0
 
 
+def test_copies_do_not_take_the_place_of_examples(spark):
+    rows = [(f"texto {i}", "es") for i in range(40)] + [("una copia", "es")] * 4000 + [(f"text {i}", "en") for i in range(2000)]
+    drawn = language_id.draw_examples(spark.createDataFrame(rows, "text string, language string"), 200).collect()
+    assert len({r.text for r in drawn}) == len(drawn)
+    assert sum(r.language == "es" for r in drawn) == 41
+    assert 60 < sum(r.language == "en" for r in drawn) < 140
+
+
 def test_ngrams_count_every_position():
     places, counts = language_id.ngrams("Abab")
     assert counts.sum() == 4 + 3 + 2 and sorted(counts) == [1, 1, 1, 2, 2, 2]
