@@ -23,7 +23,7 @@ NO_WORD = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
 
-#: The opening sentences of the standard notices, as their licences give them.
+#: The standard notices, as their licences give them, by opening and further passages. What follows a slash in a name tells passages of one licence apart.
 NOTICES = {
     "mit": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files "
     "(the Software), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, "
@@ -35,22 +35,50 @@ NOTICES = {
     "the Free Software Foundation",
     "cc-by": "This work is licensed under a Creative Commons Attribution International License",
     "cc-by-nc": "This work is licensed under a Creative Commons Attribution NonCommercial International License",
+    "mit/conditions": "and to permit persons to whom the Software is furnished to do so, subject to the following conditions",
+    "mit/notice": "The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software.",
+    "mit/warranty": "THE SOFTWARE IS PROVIDED AS IS, WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF "
+    "MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY "
+    "CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE "
+    "SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE.",
+    "apache-2/warranty": "Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on an AS IS "
+    "BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the specific language governing permissions "
+    "and limitations under the License.",
+    "bsd/source": "Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.",
+    "bsd/binary": "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in "
+    "the documentation and/or other materials provided with the distribution.",
+    "bsd/names": "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from "
+    "this software without specific prior written permission.",
+    "bsd/warranty": "THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS AS IS AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT "
+    "NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT "
+    "HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED "
+    "TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF "
+    "LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS "
+    "SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE.",
+    "gpl/version": "either version 3 of the License, or (at your option) any later version",
+    "gpl/warranty": "This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of "
+    "MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU General Public License for more details.",
+    "gpl/copy": "You should have received a copy of the GNU General Public License along with this program. If not, see",
 }
 THRESHOLD = 0.9
-#: Blocks start every STEP words and are twice as long, so one of them holds any passage of up to STEP words.
-STEP = 80
 
 
 def license_words(text: str = "text") -> Column:
     return pieces(ascii_lower(text_or_empty(text)), NO_WORD)
 
 
+def _notice_words(text: str) -> list[str]:
+    return "".join(c if c.isalnum() else " " for c in text.lower()).split()
+
+
 def template_words(notices: Mapping[str, str]) -> dict[str, list[str]]:
-    """The distinct words of each notice; a notice may not be longer than a step."""
-    split = {label: "".join(c if c.isalnum() else " " for c in text.lower()).split() for label, text in notices.items()}
-    if max(map(len, split.values()), default=0) > STEP:
-        raise ValueError(f"a notice has more than {STEP} words")
-    return {label: sorted(set(words)) for label, words in split.items()}
+    """The distinct words of each notice."""
+    return {label: sorted(set(_notice_words(text))) for label, text in notices.items()}
+
+
+def block_step(notices: Mapping[str, str]) -> int:
+    """The words of the longest notice. Blocks start at every step and are twice as long, so one of them holds any whole notice."""
+    return max(len(_notice_words(text)) for text in notices.values())
 
 
 def _small_table(docs: DataFrame, rows: Sequence[tuple], *names: str) -> DataFrame:
@@ -70,9 +98,9 @@ def similar_blocks(docs: DataFrame, notices: Mapping[str, str] = NOTICES, thresh
                    key: str = "doc_id") -> DataFrame:
     """(key, block, label, share) of all text blocks that hold at least ``threshold`` of a notice's words.
 
-    ``block`` counts steps of STEP words from 0. Null and empty texts have no block.
+    ``block`` counts steps of ``block_step`` words from 0. Null and empty texts have no block.
     """
-    templates = template_words(notices)
+    templates, step = template_words(notices), block_step(notices)
     frequency = word_frequencies(docs, sorted(set().union(*templates.values())), text)
     prefixes, sizes = [], []
     for label, own in templates.items():
@@ -85,9 +113,9 @@ def similar_blocks(docs: DataFrame, notices: Mapping[str, str] = NOTICES, thresh
     least = min(needed for _, needed, _, _ in sizes)
 
     def blocks(words: Column) -> Column:
-        last = F.greatest(F.ceil(F.size(words) / STEP) - 2, F.lit(0)).cast("int")
-        inside = lambda start: F.sequence(start, F.least(start + 2 * STEP, F.size(words)) - 1)
-        block = lambda k: F.array_distinct(F.transform(inside(k * STEP), lambda i: F.get(words, i)))
+        last = F.greatest(F.ceil(F.size(words) / step) - 2, F.lit(0)).cast("int")
+        inside = lambda start: F.sequence(start, F.least(start + 2 * step, F.size(words)) - 1)
+        block = lambda k: F.array_distinct(F.transform(inside(k * step), lambda i: F.get(words, i)))
         return F.when(F.size(words) >= least, F.transform(F.sequence(F.lit(0), last), block)).otherwise(F.array().cast("array<array<string>>"))
 
     found = docs.select(F.col(key).alias("key"), F.posexplode(let(license_words(text), blocks)).alias("block", "words"))
@@ -130,7 +158,7 @@ def scan_licenses(docs: DataFrame, text: str = "text", key: str = "doc_id") -> D
     """
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"), F.xxhash64(key, text).alias("row"))
     blocks = similar_blocks(rows, key="row")
-    notices = blocks.groupBy("row").agg(F.collect_set("label").alias("notices"), F.max("share").alias("share"))
+    notices = blocks.groupBy("row").agg(F.collect_set(F.substring_index("label", "/", 1)).alias("notices"), F.max("share").alias("share"))
     phrases = phrase_places(rows, keep=("key", "row"))
     labels = F.array_union(F.transform("places", lambda p: p["label"]), F.coalesce("notices", F.array().cast("array<string>")))
     score = F.when(F.size("places") > 0, 1.0).otherwise(F.coalesce("share", F.lit(0.0)))

@@ -52,13 +52,22 @@ def test_phrases_and_labels(spark, data_dir, tmp_path):
 def test_similar_blocks_equal_all_comparisons(spark):
     texts = TEXTS + [" ".join(sorted(set(words(MIT)))[:n]) for n in range(30, 50, 2)]
     notices = {label: text for label, text in licenses.NOTICES.items()}
-    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    docs, step = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), licenses.block_step(notices)
     for threshold in (0.5, 0.9):
         expected = set()
         for i, text in enumerate(texts):
             own = words(text)
-            for k in range(max(1, -(-len(own) // licenses.STEP) - 1)):
-                block = set(own[k * licenses.STEP : (k + 2) * licenses.STEP])
+            for k in range(max(1, -(-len(own) // step) - 1)):
+                block = set(own[k * step : (k + 2) * step])
                 expected |= {(i, k, label) for label, t in licenses.template_words(notices).items() if len(block & set(t)) >= threshold * len(t) - 1e-9}
         found = [(r.doc_id, r.block, r.label) for r in licenses.similar_blocks(docs, notices, threshold).collect()]
         assert len(found) == len(set(found)) and set(found) == expected
+
+
+def test_later_passages_and_long_templates(spark):
+    passages = {i: name for i, name in enumerate(licenses.NOTICES) if "/" in name}
+    docs = spark.createDataFrame([(i, f"{PROSE} {licenses.NOTICES[name]} {PROSE}") for i, name in passages.items()], "doc_id long, text string")
+    assert {r.doc_id: r.labels for r in licenses.scan_licenses(docs).collect()} == {i: [name.split("/")[0]] for i, name in passages.items()}
+    whole = " ".join(f"word{i}" for i in range(400))
+    long = spark.createDataFrame([(1, f"{PROSE * 9} {whole} {PROSE}")], "doc_id long, text string")
+    assert {r.label for r in licenses.similar_blocks(long, {"own": whole}).collect()} == {"own"}
