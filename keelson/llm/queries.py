@@ -10,7 +10,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keelson.llm import kneser_ney, language_id, licenses, mixing, quality, secrets, sentencepiece_bpe, simhash, token_store, vector_codes
+from keelson.llm import (alignment, kneser_ney, language_id, licenses, mixing, quality, secrets, sentencepiece_bpe, simhash, token_counts,
+                         token_store, vector_codes, whitening)
 from keelson.llm.storage import shared_folder
 from keelson.llm.text import SPACES
 from keelson.sources.tables import table_path
@@ -130,3 +131,36 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
     model = language_id.train(docs.where(~F.col("held_out")))
     found = language_id.identify(docs.drop("lang"), model, keep=("doc_id", "held_out"))
     return found.select("doc_id", "held_out", F.col("language").alias("lang_pred"), F.col("probability").alias("score"))
+
+
+def _tokenizer_file(name: str) -> bytes:
+    with open(_tokenizer(name), "rb") as file:
+        return file.read()
+
+
+def whitened_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Each embedding along the strongest components of all embeddings, scaled to variance 1: one row for each component."""
+    vectors = _table(spark, root, "embeddings").select("vec_id", "embedding")
+    model = whitening.fit(vectors)
+    found = whitening.whiten(vectors, model).select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened"))
+    explained = F.get(F.lit(model.explained.tolist()).cast("array<double>"), F.col("at"))
+    # A deviation beyond a long integer, which takes millions of distinct vectors, is null.
+    return found.select("vec_id", (F.col("at") + 1).alias("component"), F.lit(model.rows).cast("long").alias("n"), F.col("deviation").try_cast("long").alias("deviation"),
+                        "whitened", explained.alias("explained"), F.lit(model.identity_error).alias("identity_error"))
+
+
+def document_alignment(spark: SparkSession, root: str) -> DataFrame:
+    """How a byte-level and a SentencePiece tokenizer agree on each document, and how common its links of ids are."""
+    return alignment.alignment_report(_table(spark, root, "documents"), _tokenizer_file("byte_bpe_50k.json"), _tokenizer_file("piece_bpe_32k.model"))
+
+
+#: The longest text, in tokens, that a model with a short context takes whole.
+CONTEXT_TOKENS = 2048
+
+
+def document_token_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Bytes and tokens of each document, and whether it is too long for a short context."""
+    docs = _table(spark, root, "documents").select("doc_id", "text")
+    counted = docs.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
+                          token_counts.token_count(spark, "text", _tokenizer_file("word_bpe_49k.json")).alias("n_tokens"))
+    return counted.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
