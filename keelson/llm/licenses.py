@@ -3,9 +3,9 @@
 Notices are found by an exact similarity join between blocks of text and
 templates. The words of all templates are ordered by their frequency in the
 whole corpus, rarest first. A block that holds enough of a template must hold
-one of its rarest words, so most blocks fall away at once; blocks with too few
-words, or with too few of the rare ones to reach the threshold with all that
-follow, go next. Only the rest is compared word by word.
+one of its rarest words, so most blocks fall away at once. Blocks with too few
+words of any template go next, and those in which too few words follow the last
+rare one to reach the threshold. Only the rest is compared word by word.
 """
 
 from __future__ import annotations
@@ -94,23 +94,23 @@ def word_frequencies(docs: DataFrame, words: Sequence[str], text: str = "text")
     return dict.fromkeys(words, 0) | {r["word"]: r["count"] for r in counted.collect()}  # one row for each given word
 
 
-def similar_blocks(docs: DataFrame, notices: Mapping[str, str] = NOTICES, threshold: float = THRESHOLD, text: str = "text",
-                   key: str = "doc_id") -> DataFrame:
-    """(key, block, label, share) of all text blocks that hold at least ``threshold`` of a notice's words.
+def candidate_blocks(docs: DataFrame, templates: Mapping[str, list[str]], step: int, threshold: float, text: str = "text", key: str = "doc_id") -> DataFrame:
+    """(key, block, label, words, own, needed) of all blocks of ``step`` times two words that may hold ``threshold`` of a template.
 
-    ``block`` counts steps of ``block_step`` words from 0. Null and empty texts have no block.
+    ``words`` are the block's words that any template has, ``own`` those of
+    the label's template, both rarest first.
     """
-    templates, step = template_words(notices), block_step(notices)
     frequency = word_frequencies(docs, sorted(set().union(*templates.values())), text)
+    order = sorted(frequency, key=lambda w: (frequency[w], w))
     prefixes, sizes = [], []
-    for label, own in templates.items():
-        own.sort(key=lambda w: (frequency[w], w))
+    for label, words in templates.items():
+        own = sorted(words, key=order.index)
         needed = math.ceil(threshold * len(own) - 1e-9)
         first = len(own) - needed + 1
         prefixes += [(w, label) for w in own[:first]]
-        sizes.append((label, needed, len(own) - first, own))
+        sizes.append((label, needed, own))
     rare = F.array(*(F.lit(w) for w in sorted({w for w, _ in prefixes})))
-    least = min(needed for _, needed, _, _ in sizes)
+    least = min(needed for _, needed, _ in sizes)
 
     def blocks(words: Column) -> Column:
         last = F.greatest(F.ceil(F.size(words) / step) - 2, F.lit(0)).cast("int")
@@ -120,15 +120,53 @@ def similar_blocks(docs: DataFrame, notices: Mapping[str, str] = NOTICES, thresh
 
     found = docs.select(F.col(key).alias("key"), F.posexplode(let(license_words(text), blocks)).alias("block", "words"))
     found = found.where((F.size("words") >= least) & F.arrays_overlap("words", rare))
-    index = _small_table(docs, prefixes, "word", "label")
-    template = _small_table(docs, [(label, needed, after, own) for label, needed, after, own in sizes], "label", "needed", "after", "own")
-    candidates = (
-        found.select("*", F.explode("words").alias("word")).join(F.broadcast(index), "word")
-        .groupBy("key", "block", "words", "label").agg(F.count("*").alias("rare"))
-        .join(F.broadcast(template), "label").where((F.col("rare") + F.col("after") >= F.col("needed")) & (F.size("words") >= F.col("needed")))
+    known = found.withColumn("words", F.array_intersect(F.array(*map(F.lit, order)), "words"))
+    index, template = _small_table(docs, prefixes, "word", "label"), _small_table(docs, sizes, "label", "needed", "own")
+    after = F.size("words") - F.col("last") - 1
+    return (
+        known.select("*", F.posexplode("words").alias("place", "word")).join(F.broadcast(index), "word")
+        .groupBy("key", "block", "words", "label").agg(F.count("*").alias("rare"), F.max("place").alias("last"))
+        .join(F.broadcast(template), "label").where((F.size("words") >= F.col("needed")) & (F.col("rare") + after >= F.col("needed")))
+        .select(F.col("key").alias(key), "block", "label", "words", "own", "needed")
     )
+
+
+def similar_blocks(docs: DataFrame, notices: Mapping[str, str] = NOTICES, threshold: float = THRESHOLD, text: str = "text",
+                   key: str = "doc_id") -> DataFrame:
+    """(key, block, label, share, words) of all text blocks that hold at least ``threshold`` of a notice's words.
+
+    ``block`` counts steps of ``block_step`` words from 0, ``words`` are the
+    block's words that any notice has. Null and empty texts have no block.
+    """
+    candidates = candidate_blocks(docs, template_words(notices), block_step(notices), threshold, text, key)
     shared = F.size(F.array_intersect("words", "own"))
-    return candidates.where(shared >= F.col("needed")).select(F.col("key").alias(key), "block", "label", (shared / F.size("own")).alias("share"))
+    return candidates.where(shared >= F.col("needed")).select(key, "block", "label", (shared / F.size("own")).alias("share"), "words")
+
+
+def variants(templates: Mapping[str, list[str]], threshold: float) -> list[tuple[str, str, list[str]]]:
+    """(label, other, words) for every two notices so alike that a text of ``other`` passes for ``label``: the words that only ``label`` has."""
+    close = lambda a, b: len(set(a) & set(b)) >= threshold * len(a) - 1e-9
+    return [(x, y, sorted(set(a) - set(b))) for x, a in templates.items() for y, b in templates.items() if x != y and close(a, b)]
+
+
+def told_apart(blocks: DataFrame, notices: Mapping[str, str] = NOTICES, threshold: float = THRESHOLD, key: str = "doc_id") -> DataFrame:
+    """``blocks`` of similar_blocks without mistaken variants.
+
+    Of notices that differ in a few words, a label goes where one of the words
+    that set it apart is missing, and where another notice is there with more
+    such words.
+    """
+    alike = variants(template_words(notices), threshold)
+    if not alike:
+        return blocks
+    pairs = _small_table(blocks, alike, "label", "other", "apart")
+    missing = F.size(F.array_except("apart", "words")) > 0
+    sure = blocks.join(blocks.join(F.broadcast(pairs), "label").where(missing).select(key, "block", "label"), [key, "block", "label"], "left_anti")
+    # A notice that crosses the end of a block is whole in the next, so neighbours count too.
+    plain = _small_table(blocks, [(x, y) for x, y, apart in alike if not apart] or [("", "")], "plain", "label")
+    near = F.explode(F.sequence(F.col("block") - 1, F.col("block") + 1)).alias("block")
+    replaced = sure.join(F.broadcast(plain), "label").select(key, near, F.col("plain").alias("label"))
+    return sure.join(replaced, [key, "block", "label"], "left_anti")
 
 
 def phrase_places(docs: DataFrame, phrases: Mapping[str, str] = PHRASES, text: str = "text", keep: Sequence[str] = ("doc_id",)) -> DataFrame:
@@ -157,7 +195,7 @@ def scan_licenses(docs: DataFrame, text: str = "text", key: str = "doc_id") -> D
     in key and text share their result.
     """
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"), F.xxhash64(key, text).alias("row"))
-    blocks = similar_blocks(rows, key="row")
+    blocks = told_apart(similar_blocks(rows, key="row"), key="row")
     notices = blocks.groupBy("row").agg(F.collect_set(F.substring_index("label", "/", 1)).alias("notices"), F.max("share").alias("share"))
     phrases = phrase_places(rows, keep=("key", "row"))
     labels = F.array_union(F.transform("places", lambda p: p["label"]), F.coalesce("notices", F.array().cast("array<string>")))

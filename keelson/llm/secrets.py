@@ -14,6 +14,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keelson.functions.columns import hashed_uniform
 from keelson.llm.text import let, text_or_empty
 
 ASSIGNED = r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
@@ -71,9 +72,13 @@ def random_strings(spark: SparkSession, n: int = 20_000, seed: int = 11) -> Data
 
 
 def ordinary_strings(docs: DataFrame, text: str = "text", documents: int = 5_000, seed: int = 11) -> DataFrame:
-    """Labelled ordinary samples: the words and identifiers of about
-    ``documents`` random documents, without what a pattern knows as a secret."""
-    drawn = docs.sample(min(1.0, documents / max(docs.count(), 1)), seed).select(text_or_empty(text).alias("text"))
+    """Labelled ordinary samples: the words and identifiers of at most about
+    ``documents`` documents, without what a pattern knows as a secret. Texts
+    are drawn by a hash, so the same documents always give the same sample,
+    and copies of a text count once."""
+    share = min(1.0, documents / max(docs.count(), 1))
+    texts = docs.select(text_or_empty(text).alias("text"))
+    drawn = texts.where(hashed_uniform(seed, "text") < share).distinct()
     clean = F.col("text")
     for _, pattern, _, _ in PATTERNS:
         clean = F.regexp_replace(clean, pattern, " ")

@@ -21,8 +21,10 @@ from sentencepiece import SentencePieceProcessor
 SPACE = "▁"
 _WORD = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
 _NONE = np.iinfo(np.int64).max
-#: Characters encoded in one piece, and words whose ids a worker remembers.
-CHARACTERS_AT_ONCE, WORDS_REMEMBERED = 2_000_000, 800_000
+#: Characters encoded in one piece, and bytes of words and ids that a worker remembers within a task.
+CHARACTERS_AT_ONCE, BYTES_REMEMBERED = 500_000, 80_000_000
+#: What Python and the dictionary need for a remembered word besides its characters and ids.
+WORD_BYTES = 200
 
 
 class Pieces:
@@ -54,7 +56,12 @@ class Pieces:
         for b, i in enumerate(self.bytes):
             if sp.is_byte(i):
                 self.written[i] = bytes([b])
+        self.forget()
+
+    def forget(self) -> None:
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
+        self.held = 0
 
     def encode_words(self, words: list[str]) -> list[np.ndarray]:
         """The ids of each word. Words are not empty."""
@@ -100,10 +107,15 @@ class Pieces:
     def encode(self, texts: list[str | None]) -> Iterator[np.ndarray]:
         """Each text's ids, without begin or end; a null text counts as empty."""
         words = [_WORD.findall(self.processor.normalize(text)) if text else [] for text in texts]
-        if len(self.known) > WORDS_REMEMBERED:
-            self.known.clear()
-        new = list(set(chain.from_iterable(words)).difference(self.known))
-        self.known |= zip(new, (ids.astype("<i4").tobytes() for ids in self.encode_words(new)))
+        if self.held > BYTES_REMEMBERED // 2:  # words that come again move on from the older half, others are forgotten
+            self.known, self.older, self.held = {}, self.known, 0
+        unseen = set(chain.from_iterable(words)).difference(self.known)
+        again = [word for word in unseen if word in self.older]
+        new = list(unseen.difference(again))
+        encoded = (ids.astype("<i4").tobytes() for ids in self.encode_words(new))
+        for word, ids in chain(((w, self.older[w]) for w in again), zip(new, encoded)):
+            self.known[word] = ids
+            self.held += WORD_BYTES + len(word) + len(ids)
         for own in words:
             yield np.frombuffer(b"".join(map(self.known.__getitem__, own)), "<i4")
 
@@ -151,18 +163,21 @@ def encode(docs: DataFrame, model: bytes, text: str = "text", end: bool = True,
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = _pieces(shared.value)
         last = np.array([pieces.processor.eos_id()] if end else [], "<i4")
-        for batch in batches:
-            columns = pa.Table.from_batches([batch])
-            for start, texts in _slices(batch.column(batch.schema.names.index(" text"))):
-                ids = [np.concatenate([own, last]) for own in pieces.encode(texts)]
-                offsets = np.cumsum([0, *map(len, ids)], dtype=np.int32)
-                new = [pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(ids).astype(np.int32)))]
-                if back:
-                    new.append(pa.array([pieces.decode(own) for own in ids], pa.string()))
-                rows = columns.slice(start, len(texts)).select(kept)
-                for name, column in zip(added, new):
-                    rows = rows.append_column(name, column)
-                yield from rows.combine_chunks().to_batches()
+        try:
+            for batch in batches:
+                columns = pa.Table.from_batches([batch])
+                for start, texts in _slices(batch.column(batch.schema.names.index(" text"))):
+                    ids = [np.concatenate([own, last]) for own in pieces.encode(texts)]
+                    offsets = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+                    new = [pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(ids).astype(np.int32)))]
+                    if back:
+                        new.append(pa.array([pieces.decode(own) for own in ids], pa.string()))
+                    rows = columns.slice(start, len(texts)).select(kept)
+                    for name, column in zip(added, new):
+                        rows = rows.append_column(name, column)
+                    yield from rows.combine_chunks().to_batches()
+        finally:
+            pieces.forget()  # the worker may go on to tasks that need the memory
 
     fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in docs.select(*kept).schema] + [f"`{into}` array<int>"]
     return docs.select(*kept, docs[text].alias(" text")).mapInArrow(run, ", ".join([*fields, *([f"`{back}` string"] if back else [])]))

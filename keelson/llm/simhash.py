@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keelson.llm.components import connected_components, local_roots
+from keelson.llm.storage import stored
 from keelson.session import checkpoint_dir
 
 SHINGLE_WORDS = 3
@@ -201,7 +202,9 @@ def one_of_each(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
 
     unclear = kept.where("rows > 1 or key is null").select(F.col("key").alias(" key"), F.col("fp").alias(" chosen"))
     shared = docs.join(unclear.where("` key` is not null").select(F.col(" key").alias(key)), key, "left_semi")
-    printed = shared.unionByName(docs.where(F.col(key).isNull())).withColumn(" fp", _fingerprint_of(F.col(text)))
+    # Written first, or Spark would print all texts before it picks out these few.
+    few = stored(shared.unionByName(docs.where(F.col(key).isNull())), "unclear-documents")
+    printed = few.withColumn(" fp", _fingerprint_of(F.col(text)))
     same = F.col(key).eqNullSafe(F.col(" key")) & (F.col(" fp") == F.col(" chosen"))
     told = printed.dropDuplicates([key, " fp"]).join(unclear, same, "left_semi")
     return once.select(*docs.columns).unionByName(told.select(*docs.columns))

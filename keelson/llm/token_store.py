@@ -121,9 +121,14 @@ class Shard:
         known = (slots >= 0) & (self.prints[slots] == mixed(keys, FINGERPRINT_SEED).astype("<u4"))
         return self.first[slots], np.where(known, self.copies[slots], 0)
 
-    def read(self, document: int) -> np.ndarray:
-        start, end = (int(x) * self.kind.itemsize for x in self.starts[document : document + 2])
-        return np.frombuffer(self.ids.read_at(end - start, start), self.kind)
+    def read(self, documents: np.ndarray) -> Iterator[np.ndarray]:
+        """The ids of each document. Neighbours in the file are read at once."""
+        starts, ends = self.starts[documents], self.starts[documents + 1]
+        for run in np.split(np.arange(len(documents)), np.flatnonzero(starts[1:] != ends[:-1]) + 1):
+            if len(run):
+                first, last = int(starts[run[0]]), int(ends[run[-1]])
+                data = np.frombuffer(self.ids.read_at((last - first) * self.kind.itemsize, first * self.kind.itemsize), self.kind)
+                yield from (data[s:e] for s, e in zip(starts[run] - first, ends[run] - first))
 
 
 def write_store(docs: DataFrame, path: str, tokenizer: str, end: int, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -170,7 +175,7 @@ def write_store(docs: DataFrame, path: str, tokenizer: str, end: int, key: str =
 
 
 def read_store(shards: DataFrame) -> DataFrame:
-    """Every document of a store as (key, start, ids), from its files.
+    """Every document of a store as (key, start, ids), looked up by its key in the shards' indexes.
 
     ``ids`` holds little-endian unsigned 32-bit integers. ``shards`` is what write_store returned; ``start`` counts the ids of all
     documents before. The list has one row for each writing task.
@@ -181,15 +186,16 @@ def read_store(shards: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in chain.from_iterable(b.to_pylist() for b in batches):
             shard = Shard(row["path"])
-            first, copies = shard.documents(shard.keys)
-            nth = np.arange(len(shard.keys)) - first  # among the documents of one key
-            if (copies <= nth).any() or (nth < 0).any():
-                raise ValueError(f"{row['path']}.idx does not fit its keys")
-            for at in range(0, len(shard.keys), 500):
-                documents = (first + nth)[at : at + 500]
-                keys = shard.keys[documents]
+            wanted = np.unique(shard.keys)
+            first, copies = shard.documents(wanted)
+            if copies.sum() != len(shard.keys):
+                raise ValueError(f"{row['path']}.idx does not know all its keys")
+            keys = np.repeat(wanted, copies)
+            places = np.repeat(first - np.r_[0, np.cumsum(copies)[:-1]], copies) + np.arange(len(keys)) if len(keys) else keys
+            for at in range(0, len(keys), 500):
+                own, documents = keys[at : at + 500], places[at : at + 500]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(keys, mask=keys == np.iinfo(np.int64).min), pa.array(shard.starts[documents] + row["before"]),
-                     pa.array([shard.read(d).astype("<u4").tobytes() for d in documents], pa.binary())], ["key", "start", "ids"])
+                    [pa.array(own, mask=own == np.iinfo(np.int64).min), pa.array(shard.starts[documents] + row["before"]),
+                     pa.array([ids.astype("<u4").tobytes() for ids in shard.read(documents)], pa.binary())], ["key", "start", "ids"])
 
     return placed.repartition(max(1, shards.count())).mapInArrow(run, "key long, start long, ids binary")

@@ -71,3 +71,20 @@ def test_later_passages_and_long_templates(spark):
     whole = " ".join(f"word{i}" for i in range(400))
     long = spark.createDataFrame([(1, f"{PROSE * 9} {whole} {PROSE}")], "doc_id long, text string")
     assert {r.label for r in licenses.similar_blocks(long, {"own": whole}).collect()} == {"own"}
+
+
+def test_variants_of_a_notice_get_one_label(spark):
+    by, nc = licenses.NOTICES["cc-by"], licenses.NOTICES["cc-by-nc"]
+    texts = [by, nc, f"{PROSE * 30} {nc} {PROSE * 30}", f"{PROSE * 2} {by} {PROSE * 60} {nc}", by.replace("International", "")]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.labels for r in licenses.scan_licenses(docs).collect()}
+    assert found == {0: ["cc-by"], 1: ["cc-by-nc"], 2: ["cc-by-nc"], 3: ["cc-by", "cc-by-nc"], 4: ["cc-by"]}
+
+
+def test_places_of_rare_words_rule_blocks_out(spark):
+    templates = {"a": [f"a{i}" for i in range(10)], "b": [f"b{i}" for i in range(10)]}
+    common = " ".join(templates["a"])
+    texts = [common, common, " ".join([*templates["b"][:8], "a0", "a1"])]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {(r.doc_id, r.label) for r in licenses.candidate_blocks(docs, templates, 20, 0.8).collect()}
+    assert found == {(0, "a"), (1, "a"), (2, "b")}  # the last holds a rare word of a, and ten known words, but nothing after it

@@ -56,3 +56,18 @@ def test_repeated_and_missing_keys(spark, tmp_path):
     assert shard.documents(np.array([123456789]))[1].tolist() == [0]
     empty = token_store.write_store(docs.limit(0), f"file://{tmp_path}/empty", open(PATH, encoding="utf-8").read(), 2)
     assert token_store.read_store(empty).count() == 0
+
+
+def test_documents_come_through_the_index(spark, tmp_path):
+    docs = spark.createDataFrame([(i, f"{PROSE} {i}") for i in range(9)], "doc_id long, text string").coalesce(1)
+    shards = token_store.write_store(docs, f"file://{tmp_path}/store", open(PATH, encoding="utf-8").read(), 2)
+    before = {r.key: bytes(r.ids) for r in token_store.read_store(shards).collect()}
+    for path in (r.path.removeprefix("file://") for r in shards.collect()):
+        with open(f"{path}.idx", "rb") as file:
+            arrays = [np.load(file) for _ in range(8)]
+        arrays[6] = arrays[6][::-1]  # each slot's first document
+        with open(f"{path}.idx", "wb") as file:
+            for array in arrays:
+                np.save(file, array)
+    after = {r.key: bytes(r.ids) for r in token_store.read_store(shards).collect()}
+    assert after != before and sorted(after) == sorted(before)
