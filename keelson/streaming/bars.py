@@ -8,16 +8,12 @@ table, and a late correction replaces an earlier row while an older late
 row never replaces a newer one. Rejected rows go to a quarantine folder
 with their reason, exactly as in the batch load.
 
-Layout under ``table_dir``::
-
-    prices/version=<batch id>/   full price table after that batch
-    quarantine/batch=<batch id>/ rejected rows of that batch
-
-A batch writes only folders named by its own id, and a folder counts only
-once Spark has committed it (``_SUCCESS``). A batch replayed after a stop
-therefore overwrites its own half-written output and starts from the same
-previous version, so no row is applied twice and none is lost. The stream
-checkpoint records which files each batch read.
+A micro-batch writes only folders named by its own id: its accepted rows as
+one change of the price table (``sources.keyed_table``), however large the
+table is, and its rejected rows below ``quarantine``. A batch replayed after a
+stop overwrites its own half-written output, so no row is applied twice and
+none is lost. The stream checkpoint records which files each batch read. Once
+many changes have come together the table is written anew as a whole.
 """
 
 from __future__ import annotations
@@ -26,19 +22,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..operators import relational as rel
-from ..plans.markets import BAR_COLUMNS, BAR_SCHEMA, tag_bar_load
+from ..plans.markets import BAR_SCHEMA, tag_bar_load
+from ..plans.prices import price_table
 from ..sources.runs import runs
 
 
-def current_prices(spark: SparkSession, table_dir: str, before: int | None = None) -> DataFrame | None:
-    """The latest committed price table (below version ``before`` if given)."""
-    versions = [v for v in runs(spark, f"{table_dir}/prices", "version") if before is None or v < before]
-    if not versions:
-        return None
-    return spark.read.schema(BAR_SCHEMA).parquet(f"{table_dir}/prices/version={versions[-1]}")
-
-
 def quarantine(spark: SparkSession, table_dir: str) -> DataFrame:
     """All rejected rows with their reason and the batch that carried them."""
     ids = runs(spark, f"{table_dir}/quarantine", "batch")
@@ -52,16 +40,13 @@ def quarantine(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def upsert_batch(spark: SparkSession, batch: DataFrame, batch_id: int, instruments: DataFrame,
                  table_dir: str) -> None:
-    """Apply one micro-batch: quarantine its rejected rows and write the
-    merged price table as version ``batch_id``."""
+    """Apply one micro-batch: quarantine its rejected rows and take the others
+    into the price table as change ``batch_id``."""
     tagged = tag_bar_load(batch, instruments)
     tagged.filter(F.col("reason").isNotNull()).write.mode("overwrite").parquet(
         f"{table_dir}/quarantine/batch={batch_id}")
-    accepted = tagged.filter(F.col("reason").isNull()).select(*BAR_COLUMNS)
-    previous = current_prices(spark, table_dir, before=batch_id)
-    merged = accepted if previous is None else previous.select(*BAR_COLUMNS).unionByName(accepted)
-    rel.latest_per_key(merged, ["ticker", "trade_date"], "loaded_at").select(*BAR_COLUMNS).write.mode(
-        "overwrite").parquet(f"{table_dir}/prices/version={batch_id}")
+    price_table(spark, table_dir).write(tagged.filter(F.col("reason").isNull()), batch_id)
+    price_table(spark, table_dir).compact()
 
 
 def run_bars_upsert(spark: SparkSession, landing_dir: str, instruments: DataFrame, table_dir: str,
@@ -79,7 +64,4 @@ def run_bars_upsert(spark: SparkSession, landing_dir: str, instruments: DataFram
              .trigger(availableNow=True)
              .start())
     query.awaitTermination()
-    out = current_prices(spark, table_dir)
-    if out is None:
-        return spark.createDataFrame([], BAR_SCHEMA)
-    return out
+    return price_table(spark, table_dir).read()

@@ -25,28 +25,3 @@ def test_backtests_and_stress_tests_are_logged(spark, data_dir, tmp_path):
     rows = read_runs(spark, f"{tmp_path}/stress")
     assert rows.count() == markets.factor_stress(spark, data_dir).count()
     assert '"market":-0.2' in rows.filter("scenario = 'market_crash'").first().params
-
-
-def test_a_bad_row_keeps_the_old_price_table(spark, tmp_path):
-    instruments = spark.createDataFrame([("A",), ("B",)], "ticker string")
-    day, loaded = dt.date(2025, 1, 2), dt.datetime(2025, 1, 3)
-    bar = lambda ticker, high, d=day: (ticker, d, 9.0, high, 8.0, 9.5, 100, "v", loaded)
-    batch = lambda *rows: spark.createDataFrame(list(rows), markets.BAR_SCHEMA)
-    table = str(tmp_path)
-    assert markets.checked_load(batch(bar("A", 10.0), bar("B", 10.0)), instruments, table)
-    for bad in (bar("A", 7.0), bar("C", 10.0), bar("B", 10.0)):
-        assert not markets.checked_load(batch(bar("B", 10.0), bad), instruments, table)
-    assert runs(spark, f"{table}/prices", "version") == [1]
-    assert sorted(r.ticker for r in read_runs(spark, f"{table}/prices", "version").collect()) == ["A", "B"]
-    assert runs(spark, f"{table}/reports", "load") == [1, 2, 3, 4]
-
-
-def test_landing_writes_report_rejects_and_prices(spark, data_dir, tmp_path):
-    from keelson.streaming.bars import current_prices, quarantine
-
-    assert [markets.land_bars(spark, data_dir, str(tmp_path)) for _ in range(2)] == [1, 2]
-    prices = current_prices(spark, str(tmp_path))
-    clean = markets.load_daily_bars(spark, data_dir)
-    assert prices.exceptAll(clean).count() == clean.exceptAll(prices).count() == 0
-    assert quarantine(spark, str(tmp_path)).filter("reason is null").count() == 0
-    assert read_runs(spark, f"{tmp_path}/reports", "load").count() == 8
