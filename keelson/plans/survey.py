@@ -19,7 +19,8 @@ from ..operators import quality as dq
 from ..operators import relational as rel
 from ..operators import stats
 from ..operators.scales import Scale, alpha_if_deleted, cronbach_alpha, item_total, items, scale_score
-from ..sources.tables import Tables
+from ..sources.tables import Tables, table_path
+from ..sources.text_files import read_file
 
 ID = "pid"
 SCORES = ("selfest", "depress", "peer", "parsup", "accul", "school")
@@ -112,6 +113,35 @@ def write_modeling_frame(spark: SparkSession, root: str, out_dir: str) -> str:
     return path
 
 
+# ---------------------------------------------------------------- import
+
+def import_waves(spark: SparkSession, files: dict[str, str], out_dir: str) -> dict[str, DataFrame]:
+    """Write each wave's export as a typed table ``survey_<wave>.parquet``
+    below ``out_dir`` and return the tables. All answers are whole numbers;
+    blank cells are null, anything else stops the import. No row is dropped
+    or merged, and missing codes stay."""
+    waves = {}
+    for wave, path in files.items():
+        raw = read_file(spark, path)
+        raw.select(*[F.col(f"`{c}`").cast("long").alias(c) for c in raw.columns]).write.parquet(table_path(out_dir, f"survey_{wave}"))
+        waves[wave] = spark.read.parquet(table_path(out_dir, f"survey_{wave}"))
+    return waves
+
+
+def column_report(waves: dict[str, DataFrame]) -> DataFrame:
+    """Per wave and column: place, rows, nulls, distinct values and range.
+    Equal values are counted together first, so one pass serves all columns."""
+    cells = None
+    for wave, df in waves.items():
+        each = [F.struct(F.lit(c).alias("column_name"), F.lit(i).alias("position"), F.col(f"`{c}`").alias("value")) for i, c in enumerate(df.columns, 1)]
+        own = df.select(F.lit(wave).alias("wave"), F.inline(F.array(*each)))
+        cells = own if cells is None else cells.unionByName(own)
+    values = cells.groupBy("wave", "column_name", "position", "value").agg(F.count("*").alias("n"))
+    return values.groupBy("wave", "column_name", "position").agg(
+        F.sum("n").alias("n_rows"), F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).alias("nulls"),
+        F.count("value").alias("distinct_values"), F.min("value").alias("min_value"), F.max("value").alias("max_value"))
+
+
 # ---------------------------------------------------------------- quality
 
 def wave_id_check(spark: SparkSession, root: str) -> DataFrame:
