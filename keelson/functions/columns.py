@@ -88,16 +88,6 @@ def bounded_broadcast(df: DataFrame, max_rows: int = 2_000_000) -> DataFrame:
     return F.broadcast(df) if n <= max_rows else df
 
 
-def collect_bounded(df: DataFrame, max_rows: int, what: str = "rows") -> list:
-    """Collect a small lookup (a lexicon, a list of names) to inline it in
-    expressions; more than ``max_rows`` rows is an error, never a silent
-    truncation."""
-    rows = df.limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        raise ValueError(f"{what}: more than {max_rows} rows, too many to inline")
-    return rows
-
-
 def scalar(df: DataFrame) -> Column:
     """A one-row, one-column aggregate used as a scalar subquery."""
     return df.scalar()

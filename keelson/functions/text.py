@@ -1,6 +1,5 @@
-"""Text expressions: literal substring counting with and without a negation
-window, word counts and HTML helpers. All are built-in Spark expressions
-(higher-order functions where a loop over occurrences is needed)."""
+"""Text expressions: literal substring counting, word counts and HTML helpers.
+All are built-in Spark expressions."""
 
 from __future__ import annotations
 
@@ -34,33 +33,6 @@ def count_occurrences(text, term) -> Column:
     return F.when(F.length(term) > 0, n.cast("int")).otherwise(F.lit(0))
 
 
-def occurrence_starts(text, term) -> Column:
-    """1-based start positions of the non-overlapping occurrences."""
-    text, term = c(text), c(term)
-    n = count_occurrences(text, term)
-    init = F.struct(F.array().cast("array<int>").alias("s"), F.lit(1).alias("p"))
-
-    def step(acc, _k):
-        pos = F.call_function("locate", term, text, acc["p"])
-        return F.struct(F.array_append(acc["s"], pos).alias("s"), (pos + F.length(term)).alias("p"))
-
-    seq = F.when(n > 0, F.sequence(F.lit(1), n)).otherwise(F.array().cast("array<int>"))
-    return F.aggregate(seq, init, step)["s"]
-
-
-def unnegated_count(text, term, negators, window) -> Column:
-    """Occurrences of ``term`` not preceded by any negator lying wholly in
-    the ``window`` characters before the occurrence."""
-    text = c(text)
-
-    def negated(s):
-        start = F.greatest(s - c(window), F.lit(1))
-        before = F.call_function("substring", text, start, s - start)
-        return F.exists(c(negators), lambda ng: F.contains(before, ng))
-
-    return F.size(F.filter(occurrence_starts(text, term), lambda s: ~negated(s)))
-
-
 def word_count(text) -> Column:
     return F.regexp_count(c(text), F.lit(r"(?U)\S+"))
 

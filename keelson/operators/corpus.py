@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions.columns import bounded_broadcast, collect_bounded
+from ..functions.columns import bounded_broadcast
 from ..functions.text import (MONTHS, collapse_ws, first_inner, iso_date, remove_elements, strip_tags,
                               url_origin)
 from ..session import checkpoint_dir
@@ -138,10 +138,8 @@ def clean_paragraphs(corpus: DataFrame, lexicon: DataFrame, prefix: int = 120) -
     """Normalised paragraphs: white space collapsed, empty and boilerplate
     lines dropped, a leading copy of the title dropped, and only the first
     of lines sharing their first ``prefix`` characters kept."""
-    terms = sorted(r["term"] for r in collect_bounded(
-        lexicon.filter((F.col("lexicon") == "boilerplate") & F.col("term").isNotNull()).select("term").distinct(),
-        10_000, "lexicon terms"))
-    j = corpus.withColumn("bp", F.array(*[F.lit(x) for x in terms]).cast("array<string>"))
+    terms = lexicon.filter((F.col("lexicon") == "boilerplate") & F.col("term").isNotNull()).agg(F.collect_set("term")).scalar()
+    j = corpus.withColumn("bp", terms)
     lines = F.transform(F.split(F.col("text"), "\n"), lambda ln: collapse_ws(ln))
     lines = F.filter(lines, lambda ln: (ln != "") & ~F.exists(F.col("bp"), lambda b: (ln == b) | ln.startswith(b)))
     t = j.withColumn("_l", lines)
@@ -271,18 +269,18 @@ def page_links(pages: DataFrame, include: str = "/statements/", exclude: str = "
     return best.select("url", "page_id", "source", "anchor_text")
 
 
-def listing_rows(pages: DataFrame) -> DataFrame:
+def listing_rows(pages: DataFrame, keep: Sequence[str] = ("page_id",)) -> DataFrame:
     """Rows of listing tables with a goView('N') click handler: sequence
     number, anchor title and the last ISO-dated cell."""
     rows = F.filter(F.regexp_extract_all("html", F.lit(r"(?is)<tr\b[^>]*>.*?</tr\s*>"), 0),
                     lambda r: r.rlike(r"onclick\s*=\s*\"goView\('\d+'\)\""))
-    ex = pages.select("page_id", F.posexplode(rows).alias("pos", "row"))
+    ex = pages.select(*keep, F.posexplode(rows).alias("pos", "row"))
     seq = F.regexp_extract("row", r"goView\('(\d+)'\)", 1).cast("long")
     title = collapse_ws(strip_tags(F.regexp_extract(
         "row", r"""(?is)<a\b[^>]*onclick\s*=\s*"goView\('\d+'\)"[^>]*>(.*?)</a\s*>""", 1)))
     cells = F.regexp_extract_all("row", F.lit(r"(?is)<td\b[^>]*>(.*?)</td\s*>"), 1)
     dates = F.filter(F.transform(cells, lambda x: iso_date(F.trim(strip_tags(x)))), lambda d: d.isNotNull())
-    return ex.select("page_id", (F.col("pos") + 1).cast("int").alias("row_pos"), seq.alias("seq"),
+    return ex.select(*keep, (F.col("pos") + 1).cast("int").alias("row_pos"), seq.alias("seq"),
                      title.alias("title"), F.try_element_at(dates, F.lit(-1)).alias("listed_on"))
 
 

@@ -1,49 +1,48 @@
 """Feature importance by permutation, and rank agreement between methods.
 
-A feature's values are shuffled among rows by a hashed order, inside
-blocks of bounded size: rows fall into blocks by a hash of their key, and
-within a block the i-th row by key takes the value of the i-th row by the
-hashed order. Each block is one window partition, so the shuffle spreads
-over the cluster however many rows there are, and the result depends only
-on the seed, the feature and the repeat.
+Rows are numbered once. A seeded one-to-one mapping of the numbers then tells
+each row from which other row it takes a feature's value, so a column is
+shuffled over all rows without sorting it again, at any size.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
-from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-BLOCK_ROWS = 50_000
-
-
-def permuted_copies(df: DataFrame, key: str, features: Sequence[str], seed: int = 42, repeats: int = 5,
-                    rows: int | None = None, block_rows: int = BLOCK_ROWS) -> DataFrame:
-    """One copy of ``df`` per (feature, repeat) with that feature permuted,
-    tagged by ``feature`` and ``repeat``. All copies come from one join: the
-    rows are repeated per (feature, repeat), and within each (feature,
-    repeat, block) the i-th row by key takes the feature value of the i-th
-    row by the hashed order."""
-    n = rows if rows is not None else df.count()
-    blocks = max(1, math.ceil(n / block_rows))
-    tags = F.array(*[F.struct(F.lit(f).alias("feature"), F.lit(r).alias("repeat"))
-                     for f in features for r in range(repeats)])
-    salt = F.concat_ws(":", F.lit(str(seed)), F.col("feature"), F.col("repeat").cast("string"))
-    rep = (df.withColumn("_tag", F.explode(tags)).select("*", "_tag.feature", "_tag.repeat").drop("_tag")
-           .withColumn("_blk", F.pmod(F.xxhash64(F.col(key), salt), F.lit(blocks))))
-    group = Window.partitionBy("feature", "repeat", "_blk")
-    values = F.create_map(*[x for f in features for x in (F.lit(f), F.col(f).cast("double"))])
-    donors = rep.select("feature", "repeat", "_blk",
-                        F.row_number().over(group.orderBy(F.xxhash64(F.col(key), salt, F.lit("order")), key))
-                        .alias("_pos"),
-                        F.element_at(values, F.col("feature")).alias("_v"))
-    base = rep.withColumn("_pos", F.row_number().over(group.orderBy(key)))
-    out = base.join(donors, ["feature", "repeat", "_blk", "_pos"])
-    swapped = {f: F.when(F.col("feature") == f, F.col("_v")).otherwise(F.col(f).cast("double")) for f in features}
-    return out.withColumns(swapped).drop("_blk", "_pos", "_v")
+from .relational import sequence_number
+
+
+def shuffled_number(number: Column, n: int, *seed: Column) -> Column:
+    """A random one-to-one mapping of 0 to ``n - 1`` onto themselves, given by ``seed``.
+
+    In each step all numbers are paired by a random sum, and each pair is
+    exchanged or not by a random bit that both share.
+    """
+    def step(x: Column, turn: Column) -> Column:
+        partner = F.pmod(F.pmod(F.xxhash64(turn, *seed), F.lit(n)) - x, F.lit(n))
+        swap = F.xxhash64(F.greatest(x, partner), turn, *seed).bitwiseAND(F.lit(1)) == 1
+        return F.when(swap, partner).otherwise(x)
+
+    turns = 20 + 2 * n.bit_length()
+    return F.aggregate(F.sequence(F.lit(1), F.lit(turns)), number.cast("long"), step)
+
+
+def permuted_copies(df: DataFrame, key: str, features: Sequence[str], seed: int = 42, repeats: int = 5) -> DataFrame:
+    """One copy of ``df`` per (feature, repeat) with that feature permuted
+    over all rows, tagged by ``feature`` and ``repeat``. The features of one
+    repeat take their values from the same rows, so rows meet once for each
+    repeat; the copies for the features need no shuffle."""
+    numbered = sequence_number(df, [key], out="_n").withColumn("_n", F.col("_n") - 1)
+    n = df.count()
+    turns = numbered.withColumn("repeat", F.explode(F.sequence(F.lit(0), F.lit(repeats - 1))))
+    turns = turns.withColumn("_n", shuffled_number(F.col("_n"), max(n, 1), F.lit(seed), F.col("repeat")))
+    donors = numbered.select("_n", F.struct(*[F.col(f).cast("double").alias(f) for f in features]).alias("_donor"))
+    out = turns.join(donors, "_n").withColumn("feature", F.explode(F.array(*map(F.lit, features))))
+    swapped = {f: F.when(F.col("feature") == f, F.col("_donor")[f]).otherwise(F.col(f).cast("double")) for f in features}
+    return out.withColumns(swapped).drop("_n", "_donor")
 
 
 def avg_rank(df: DataFrame, value: str, out: str, by: Sequence[str] = ()) -> DataFrame:

@@ -4,10 +4,12 @@ insert-or-replace, key overlap and global numbering."""
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+
+from ..session import checkpoint_dir
 
 
 def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
@@ -50,50 +52,41 @@ def key_overlap(a: DataFrame, b: DataFrame, key: str) -> DataFrame:
     })
 
 
-_RANGEABLE = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType,
-              T.DateType, T.TimestampType, T.TimestampNTZType)
-
-
-def range_bucket(df: DataFrame, key: str, buckets: int) -> Column:
-    """A bucket number that grows with ``key``, from approximate quantile
-    boundaries (at most ``buckets - 1`` values reach the driver). Because
-    the bucket is a function of the key alone, every use of the rows agrees
-    on it; keys that cannot be ranged fall into one bucket."""
-    if buckets <= 1 or not isinstance(df.schema[key].dataType, _RANGEABLE):
-        return F.lit(0)
-    probs = [i / buckets for i in range(1, buckets)]
-    bounds = df.agg(F.percentile_approx(key, probs, 10000).alias("b")).first()["b"] or []
-    bounds = sorted({b for b in bounds if b is not None})
-    return sum((F.when(F.col(key) > F.lit(b), 1).otherwise(0) for b in bounds), F.lit(0))
+def in_ranges(df: DataFrame, order: Sequence[Column | str], ranges: int | None = None) -> DataFrame:
+    """``df`` dealt out in ranges of ``order``, with the number of its range
+    in ``_range``. Rows that are equal in ``order`` share a range. The rows
+    are written once, so that every later use agrees on the ranges."""
+    checkpoint_dir(df.sparkSession)
+    dealt = df.repartitionByRange(ranges, *order) if ranges else df.repartitionByRange(*order)
+    return dealt.withColumn("_range", F.spark_partition_id()).checkpoint()
 
 
-def prefix_sum(df: DataFrame, values: Sequence[str], order: Sequence[str], by: Sequence[str] = (),
-               prefix: str = "cum_", buckets: int | None = None) -> DataFrame:
+def prefix_sum(df: DataFrame, values: Sequence[str], order: Sequence[Column | str], by: Sequence[str] = (),
+               prefix: str = "cum_", ranges: int | None = None) -> DataFrame:
     """Running totals of ``values`` in ``order`` (within ``by`` groups),
     inclusive of the current row, without moving a whole group into one task.
 
-    Rows are cut into ranges of the first order column; each range sums its
-    rows, the small table of range sums gives every range its offset, and
-    totals run inside each range. Ties in ``order`` are broken arbitrarily.
+    Rows are cut into ranges of the order; each range sums its rows, the
+    small table of range sums gives every range its offset, and totals run
+    inside each range. Ties in ``order`` are broken arbitrarily.
     """
-    n = buckets or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    data = df.withColumn("_bucket", range_bucket(df, order[0], n))
-    sums = data.groupBy(*by, "_bucket").agg(*[F.sum(v).alias(f"_s_{v}") for v in values])
-    wo = Window.partitionBy(*by).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sums.select(*by, "_bucket", *[F.coalesce(F.sum(f"_s_{v}").over(wo), F.lit(0)).alias(f"_o_{v}")
-                                           for v in values])
-    joined = data.join(offsets, [*by, "_bucket"])
-    w = Window.partitionBy(*by, "_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    out = joined.withColumns({f"{prefix}{v}": F.sum(v).over(w) + F.col(f"_o_{v}") for v in values})
-    return out.drop("_bucket", *[f"_o_{v}" for v in values])
-
-
-def sequence_number(df: DataFrame, order: Sequence[str], out: str = "seq", by: Sequence[str] = (),
-                    buckets: int | None = None) -> DataFrame:
+    data = in_ranges(df, [*by, *order], ranges)
+    sums = data.groupBy(*by, "_range").agg(*[F.sum(v).alias(f"_s_{v}") for v in values])
+    wo = Window.partitionBy(*by).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sums.select(F.col("_range").alias("_r0"), *[F.col(b).alias(f"_b_{b}") for b in by],
+                          *[F.coalesce(F.sum(f"_s_{v}").over(wo), F.lit(0)).alias(f"_o_{v}") for v in values])
+    same = reduce(Column.__and__, [F.col(b).eqNullSafe(F.col(f"_b_{b}")) for b in by], F.col("_range") == F.col("_r0"))
+    w = Window.partitionBy(*by, "_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    out = data.join(offsets, same).withColumns({f"{prefix}{v}": F.sum(v).over(w) + F.col(f"_o_{v}") for v in values})
+    return out.drop("_range", "_r0", *[f"_b_{b}" for b in by], *[f"_o_{v}" for v in values])
+
+
+def sequence_number(df: DataFrame, order: Sequence[Column | str], out: str = "seq", by: Sequence[str] = (),
+                    ranges: int | None = None) -> DataFrame:
     """Number rows 1..n in ``order`` (within ``by`` groups) with the
     distributed prefix sum above; pass a unique order for stable numbers."""
     ones = df.withColumn("_one", F.lit(1))
-    return (prefix_sum(ones, ["_one"], order, by, prefix="_cum", buckets=buckets)
+    return (prefix_sum(ones, ["_one"], order, by, prefix="_cum", ranges=ranges)
             .withColumnRenamed("_cum_one", out).drop("_one"))
 
 

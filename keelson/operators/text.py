@@ -1,10 +1,9 @@
 """Lexicon measures of diplomatic language over corpus documents.
 
 Terms are matched as literal lower-case substrings; a term never overlaps
-itself but terms are counted independently. Documents are joined to the
-(small, broadcast) term list of their language, so each (document, term)
-count is a row computed next to the document and only counts are
-shuffled, never texts.
+itself but terms are counted independently. Mutuality, hedging and sentiment
+terms are found in one reading of a text; naming terms are joined by topic and
+language. Only counts are shuffled, never texts.
 """
 
 from __future__ import annotations
@@ -14,8 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.columns import collect_bounded
-from ..functions.text import count_occurrences, lowered, padded, unnegated_count, word_count
+from ..functions.text import count_occurrences, lowered, padded, word_count
+from .terms import TermFinder
 
 DOC = ("source", "url")
 CASELESS = ("zh",)
@@ -41,23 +40,24 @@ def with_language(docs: DataFrame, terms: DataFrame, fallback: str = "en") -> Da
 
 def term_hits(docs: DataFrame, lexicon: DataFrame, name: str = "mutual", negation: bool = True,
               window: int = 32, short_window: int = 8) -> DataFrame:
-    """Per (document, term): ``raw`` occurrences and ``hits`` not preceded
-    by a negator within the window (8 characters for ko and zh)."""
+    """Per document and term that it has: ``raw`` occurrences and ``hits`` not
+    preceded by a negator within the window (8 characters for ko and zh)."""
     terms = lexicon_terms(lexicon, name)
     d = with_language(docs.select(*DOC, "lang", "text"), terms)
-    d = d.withColumn("_text", padded(F.col("text"), F.col("_lang")))
-    j = d.join(F.broadcast(terms.withColumnRenamed("lang", "_lang")), "_lang")
-    raw = count_occurrences(F.col("_text"), F.col("term"))
+    text = padded(F.col("text"), F.col("_lang"))
+    found = d.withColumn("_found", TermFinder(terms, "lang").places(text, "_lang"))
+    starts = F.col("_place")["starts"]
+    raw = hits = F.size(starts)
     if negation:
-        negs = (lexicon_terms(lexicon, "negator").groupBy("lang")
-                .agg(F.collect_set("term").alias("_neg")).withColumnRenamed("lang", "_lang"))
-        j = j.join(F.broadcast(negs), "_lang", "left").withColumn(
-            "_neg", F.coalesce("_neg", F.array().cast("array<string>")))
-        win = F.when(F.col("_lang").isin(*SHORT_WINDOW_LANGS), short_window).otherwise(window)
-        hits = F.when(raw > 0, unnegated_count(F.col("_text"), F.col("term"), F.col("_neg"), win)).otherwise(0)
-    else:
-        hits = raw
-    return j.select(*DOC, "term", hits.cast("int").alias("hits"), raw.cast("int").alias("raw"))
+        negators = TermFinder(lexicon_terms(lexicon, "negator"), "lang").places(text, "_lang", overlapping=True)
+        spans = F.flatten(F.transform(negators, lambda n: F.transform(
+            n["starts"], lambda s: F.struct(s.alias("start"), (s + F.length(n["term"])).alias("end")))))
+        found = found.withColumn("_negators", spans)
+        before = F.when(F.col("_lang").isin(*SHORT_WINDOW_LANGS), short_window).otherwise(window)
+        hits = F.size(F.filter(starts, lambda s: ~F.exists(
+            "_negators", lambda n: (n["start"] >= s - before) & (n["end"] <= s))))
+    rows = found.withColumn("_place", F.explode("_found"))
+    return rows.select(*DOC, F.col("_place")["term"].alias("term"), hits.alias("hits"), raw.alias("raw"))
 
 
 def rate_table(docs: DataFrame, hits: DataFrame, key_trim: bool = False) -> DataFrame:
@@ -68,7 +68,7 @@ def rate_table(docs: DataFrame, hits: DataFrame, key_trim: bool = False) -> Data
     if key_trim:
         h = h.withColumn("term", F.trim("term")).groupBy(*DOC, "term").agg(F.sum("hits").cast("int").alias("hits"))
     per = h.groupBy(*DOC).agg(F.sum("hits").cast("int").alias("n_hits"),
-                              F.map_from_entries(F.collect_list(F.struct("term", "hits"))).alias("hit_map"))
+                              F.map_from_entries(F.array_sort(F.collect_list(F.struct("term", "hits")))).alias("hit_map"))
     p = padded(F.col("text"), F.col("lang"))
     words = F.greatest(F.when(F.col("lang") == "zh", F.floor(F.length(p) / 2)).otherwise(word_count(p)), F.lit(1))
     base = docs.select(*DOC, words.cast("int").alias("words"))
@@ -115,37 +115,24 @@ def frame_counts(docs: DataFrame, lexicon: DataFrame) -> DataFrame:
                     F.coalesce("docs", F.lit(0)).cast("long").alias("docs")))
 
 
-def _collect_terms(lexicon: DataFrame, name: str) -> list[str]:
-    rows = collect_bounded(lexicon.filter((F.col("lexicon") == name) & F.col("term").isNotNull())
-                           .select(F.lower("term").alias("t")).distinct(), 100_000, "lexicon terms")
-    return sorted(r["t"] for r in rows)
-
-
-def actor_aliases(lexicon: DataFrame) -> list[tuple[str, str, int]]:
-    """(actor, alias, ord) from the lexicon, in (actor, ord) order."""
-    rows = collect_bounded(lexicon.filter((F.col("lexicon") == "actor") & F.col("term").isNotNull())
-                           .select("topic", F.lower("term").alias("alias"), "ord").distinct(), 100_000, "lexicon terms")
-    return sorted(((r["topic"], r["alias"], r["ord"]) for r in rows), key=lambda x: (x[0], x[2] or 0, x[1]))
+def actor_aliases(lexicon: DataFrame) -> DataFrame:
+    """(actor, alias, ord): the names by which an actor is mentioned, lower-cased."""
+    rows = lexicon.filter((F.col("lexicon") == "actor") & F.col("term").isNotNull())
+    return rows.groupBy(F.col("topic").alias("actor"), F.lower("term").alias("alias")).agg(F.min("ord").alias("ord"))
 
 
 def targeted_sentiment(docs: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Per (document, actor): positive and negative term hits in sentences
     naming the actor, score (p - n) / (p + n), the most criticised actor and
-    the spread of scores. Dictionaries are small and become literals."""
-    pos = _collect_terms(lexicon, "positive")
-    neg = _collect_terms(lexicon, "negative")
-    actors = actor_aliases(lexicon)
-    names = sorted({a for a, _, _ in actors})
+    the spread of scores."""
+    terms = lexicon.filter(F.col("lexicon").isin("positive", "negative", "actor")).select("lexicon", F.lower("term").alias("term"))
+    finder = TermFinder(terms, "lexicon")
     sentences = F.split(F.lower("text"), r"[.!?。！？\n]+")
-    s = docs.select(*DOC, F.posexplode(sentences).alias("sent", "s"))
-
-    def total(terms):
-        return sum((count_occurrences(F.col("s"), F.lit(t)) for t in terms), F.lit(0))
-
-    mentioned = F.array(*[F.when(sum((F.col("s").contains(al).cast("int") for a2, al, _ in actors if a2 == a),
-                                     F.lit(0)) > 0, F.lit(a)) for a in names]) if names else F.array()
-    s = s.withColumns({"p": total(pos), "n": total(neg)})
-    m = s.select(*DOC, "sent", "p", "n", F.explode(F.filter(mentioned, lambda x: x.isNotNull())).alias("actor"))
+    s = docs.select(*DOC, F.posexplode(sentences).alias("sent", "s")).select(
+        *DOC, "sent", finder.count("s", F.lit("positive")).alias("p"), finder.count("s", F.lit("negative")).alias("n"),
+        finder.terms("s", F.lit("actor")).alias("aliases"))
+    m = (s.select(*DOC, "sent", "p", "n", F.explode("aliases").alias("alias")).join(actor_aliases(lexicon), "alias")
+         .select(*DOC, "sent", "p", "n", "actor").distinct())
     per = m.groupBy(*DOC, "actor").agg(F.sum("p").cast("int").alias("pos"), F.sum("n").cast("int").alias("neg"),
                                       F.min("sent").alias("_first"))
     per = per.filter(F.col("pos") + F.col("neg") > 0).withColumn(

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import corpus as cp
+from ..operators import events
 from ..session import checkpoint_dir
 from ..sources.tables import Tables
 
@@ -112,6 +113,26 @@ def event_terms(spark: SparkSession, root: str) -> DataFrame:
     return cp.event_terms(t.calendar, t.lexicon)
 
 
+def event_page_candidates(spark: SparkSession, root: str) -> DataFrame:
+    """From the listing pages, the statements worth fetching for each event, official and near ones first."""
+    t = Tables(spark, root)
+    rows = cp.listing_rows(t.raw_pages, keep=("source",))
+    found = events.page_candidates(rows, t.calendar, t.lexicon, margin=ASSIGN_MARGIN)
+    return found.select("source", "event_id", "seq", "title", "listed_on", "days_off", "cue", F.col("rank_in_event").cast("int"))
+
+
+def event_relevance(spark: SparkSession, root: str) -> DataFrame:
+    """Documents dated near an event that are about it, and how many of its keyword phrases they have."""
+    t = Tables(spark, root)
+    return events.relevant_documents(corpus(t), t.calendar, t.lexicon, margin=ASSIGN_MARGIN)
+
+
+def selection_rule_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Every site's rule for choosing statements, applied to all documents near an event."""
+    t = Tables(spark, root)
+    return events.selection_rules(corpus(t), t.calendar, t.lexicon)
+
+
 def silence_map(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return cp.silence_map(corpus(t), t.calendar)

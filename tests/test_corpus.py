@@ -1,7 +1,5 @@
-import pytest
 from pyspark.sql import functions as F
 
-from keelson.functions.columns import collect_bounded
 from keelson.operators import corpus as cp
 from keelson.operators import relational as rel
 
@@ -56,13 +54,6 @@ def test_latest_per_key_order_free(spark):
     assert {(r["k"], r["d"]): (r["v"], r["t"]) for r in rev.collect()} == out
 
 
-def test_collect_bounded_refuses_to_truncate(spark):
-    df = spark.range(5)
-    assert len(collect_bounded(df, 5)) == 5
-    with pytest.raises(ValueError):
-        collect_bounded(df, 4, "ids")
-
-
 def test_every_event_gets_its_documents_beyond_fifty_events(spark):
     """Each of 60 events wants all documents and takes one; the last ones wait through many rounds."""
     pairs = [("s", f"u{d:02d}", f"e{e:02d}", e, d) for e in range(60) for d in range(60)]

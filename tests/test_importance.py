@@ -2,13 +2,13 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from keelson.operators.importance import avg_rank, permuted_copies, spearman
+from keelson.operators.importance import avg_rank, permuted_copies, shuffled_number, spearman
 
 
 def test_permutation_keeps_values_and_moves_them(spark):
     rows = [(i, float(i % 7), float(i), i % 2) for i in range(300)] + [(300, None, 5.0, 1)]
     df = spark.createDataFrame(rows, "id long, a double, b double, label int")
-    out = permuted_copies(df, "id", ["a", "b"], seed=7, repeats=2, block_rows=64).collect()
+    out = permuted_copies(df, "id", ["a", "b"], seed=7, repeats=2).collect()
     assert len(out) == len(rows) * 4
     orig = {r[0]: r for r in rows}
     for feat, other in (("a", "b"), ("b", "a")):
@@ -24,10 +24,21 @@ def test_permutation_keeps_values_and_moves_them(spark):
             moved = sum(r[feat] != orig[r["id"]][1 if feat == "a" else 2] for r in copy)
             assert moved > 200
     first = [r["b"] for r in sorted(out, key=lambda r: (r["feature"], r["repeat"], r["id"])) if r["feature"] == "b"]
-    again = permuted_copies(df, "id", ["a", "b"], seed=7, repeats=2, block_rows=64).filter(F.col("feature") == "b")
+    again = permuted_copies(df, "id", ["a", "b"], seed=7, repeats=2).filter(F.col("feature") == "b")
     assert first == [r["b"] for r in sorted(again.collect(), key=lambda r: (r["repeat"], r["id"]))]
 
 
+def test_numbers_are_shuffled_one_to_one_and_evenly(spark):
+    for n in (1, 2, 7, 64, 1000):
+        seeds = 400 if n == 7 else 2
+        rows = spark.range(n).withColumn("s", F.explode(F.sequence(F.lit(1), F.lit(seeds))))
+        moved = rows.select("id", "s", shuffled_number(F.col("id"), n, F.col("s")).alias("to")).collect()
+        for s in range(1, seeds + 1):
+            assert sorted(r.to for r in moved if r.s == s) == list(range(n))
+        if n == 7:  # each of the 49 moves is expected 57 times
+            assert all(25 < times < 95 for times in Counter((r.id, r.to) for r in moved).values())
+
+
 def test_ranks_and_spearman(spark):
     df = spark.createDataFrame([("a", 3.0, 30.0), ("b", 1.0, 10.0), ("c", 2.0, 2.0), ("d", 2.0, 40.0)],
                                "f string, x double, y double")
