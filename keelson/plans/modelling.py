@@ -588,14 +588,18 @@ def _fit_params(model: str, train: DataFrame, feats, params: dict):
     raise ValueError(model)
 
 
-def _permutation_drop(train: DataFrame, held: DataFrame, feats, repeats: int):
-    """Forest fitted on ``train``; its AUC on ``held``, and for each feature
-    the mean and standard deviation of the AUC with it permuted."""
-    pp = ml.Preprocess.fit(train, feats, scale=False)
-    m = _fit_params("forest", pp.transform(train), feats, {})
+def _permutation_drop(train: DataFrame, held: DataFrame, feats, repeats: int, model: str = "forest", permuted=None):
+    """Model fitted on ``train``; its AUC on ``held``, and for each feature of
+    ``permuted`` (all by default) the mean and standard deviation of the AUC
+    with it permuted."""
+    if model == "forest":
+        pp = ml.Preprocess.fit(train, feats, scale=False)
+        m = _fit_params("forest", pp.transform(train), feats, {})
+    else:
+        pp, m = _fitted(model, train, feats, None)
     held_t = pp.transform(held).select(ID, "label", *feats).checkpoint()
     base = ev.auc(ml.predict(m, held_t, feats, (ID, "label"))).first()["auc"]
-    copies = imp.permuted_copies(held_t, ID, feats, SEED, repeats)
+    copies = imp.permuted_copies(held_t, ID, permuted or feats, SEED, repeats)
     scored = ml.predict(m, copies, feats, (ID, "label", "feature", "repeat"))
     per = ev.auc(scored, ["feature", "repeat"]).groupBy("feature").agg(F.avg("auc"), F.stddev_pop("auc"))
     return m, base, {f: (auc, sd) for f, auc, sd in per.collect()}
@@ -636,6 +640,38 @@ def permutation_importance(spark: SparkSession, root: str) -> DataFrame:
     return imp.avg_rank(out, "auc_drop", "rank", ["scope"])
 
 
+# Scale scores among which two features may hide each other's importance.
+SCALES = ("selfest", "depress", "peer", "parsup", "school", "accul")
+
+
+def importance_masking(spark: SparkSession, root: str) -> DataFrame:
+    """The two scales that correlate most over the training rows, each with
+    its importance to the logistic model beside its partner and without it.
+
+    Importance is the AUC lost in a validation fold when the feature is
+    shuffled there: mean, deviation and number of losses over the folds. There
+    are no rows where fewer than two scales correlate."""
+    feats = kept_features(labelled(spark, root))
+    folds = folds_table(spark, root)
+    scales = [f for f in SCALES if f in feats]
+    pairs = [(a, b) for i, a in enumerate(scales) for b in scales[i + 1:]]
+    related = folds.agg(*[guarded_corr(a, b) for a, b in pairs]).first() if pairs else ()
+    schema = "feature string, partner string, r double, scope string, auc_lost double"
+    r, pair = max(((r, pair) for r, pair in zip(related, pairs) if r is not None), key=lambda x: abs(x[0]), default=(None, ()))
+
+    def one(item):
+        k, missing = item
+        own, measured = [f for f in feats if f != missing], [f for f in pair if f != missing]
+        _, base, permuted = _permutation_drop(folds.filter(F.col("fold") != k), folds.filter(F.col("fold") == k), own, FOLD_REPEATS, "logistic", measured)
+        return [(f, pair[pair.index(f) - 1], r, "alone" if missing else "both", base - permuted[f][0]) for f in measured if base is not None]
+
+    items = [(k, missing) for k in range(1, FOLDS + 1) for missing in (None, *pair)] if pair else []
+    lost = spark.createDataFrame([row for rows in _parallel(one, items) for row in rows] if items else [], schema)
+    measures = [f(F.when(F.col("scope") == scope, F.col("auc_lost"))).alias(f"{name}_{scope}") for scope in ("both", "alone")
+                for name, f in (("imp", F.avg), ("sd", F.stddev_samp), ("positive", lambda x: F.count_if(x > 0).cast("int")))]
+    return lost.groupBy("feature", "partner", "r").agg(*measures)
+
+
 def importance_agreement(spark: SparkSession, root: str) -> DataFrame:
     """Per feature: the forest's impurity importance and its AUC loss under
     permutation on test rows, each ranked (1 = most important), with the

@@ -292,6 +292,30 @@ def scale_scores(spark: SparkSession, root: str) -> DataFrame:
                     (F.col("score") * F.col("_k")).alias("sum_score")))
 
 
+def panel_attrition(scores: DataFrame, earlier: DataFrame, later: DataFrame) -> DataFrame:
+    """Per scale, mean scores of people who stayed in the panel and of those
+    who left it, and their difference in pooled standard deviations.
+
+    Who takes part in ``later`` stayed. People with several differing rows in
+    ``earlier`` are left out."""
+    unclear = earlier.distinct().groupBy(ID).count().filter("count > 1")
+    stayed = later.filter(F.col("participated") == 1).select(ID).distinct().withColumn("stayed", F.lit(True))
+    rows = scores.join(unclear, ID, "left_anti").join(stayed, ID, "left")
+    groups = {"stayed": F.when(F.col("stayed"), F.col("score")), "left": F.when(F.col("stayed").isNull(), F.col("score"))}
+    found = rows.groupBy("scale").agg(*[f(x).alias(f"{name}_{side}") for side, x in groups.items()
+                                        for name, f in (("n", F.count), ("mean", F.avg), ("var", F.var_samp))])
+    n_stayed, n_left = F.col("n_stayed"), F.col("n_left")
+    pooled = F.try_divide((n_stayed - 1) * F.col("var_stayed") + (n_left - 1) * F.col("var_left"), n_stayed + n_left - 2)
+    d = F.when((n_stayed > 1) & (n_left > 1) & (pooled > 0), (F.col("mean_left") - F.col("mean_stayed")) / F.sqrt(pooled))
+    return found.select("scale", "n_stayed", "n_left", "mean_stayed", "mean_left", d.alias("d"))
+
+
+def attrition_bias(spark: SparkSession, root: str) -> DataFrame:
+    """Whether young people who left the panel differ from those who stayed, by their earlier scale scores."""
+    t = Tables(spark, root)
+    return panel_attrition(scale_scores(spark, root), t.survey_w5, t.survey_w6)
+
+
 def _both_waves(spark, root, fn) -> DataFrame:
     t = Tables(spark, root)
     a = fn(participants(t.survey_w5), W5_SCALES).select(F.lit("w5").alias("wave"), "*")

@@ -69,3 +69,15 @@ def test_modeling_frame_rejects_repeated_ids(spark):
     w6 = spark.createDataFrame([(1, 1, 1)], "pid long, hid long, participated long")
     with pytest.raises(ValueError):
         survey.modeling_frame(w5, w6).collect()
+
+
+def test_leavers_against_stayers(spark):
+    from keelson.plans.survey import panel_attrition
+
+    earlier = spark.createDataFrame([(i, 1, 0) for i in range(1, 7)] + [(1, 1, 0), (7, 1, 0), (7, 1, 9)], "pid long, participated int, x int")
+    later = spark.createDataFrame([(1, 1), (2, 1), (3, 0), (9, 1), (7, 1)], "pid long, participated int")
+    scores = spark.createDataFrame([(1, "s", 1.0), (2, "s", 3.0), (3, "s", 4.0), (4, "s", 6.0), (5, "s", None), (7, "s", 99.0), (1, "t", 2.0), (4, "t", 2.0)],
+                                   "pid long, scale string, score double")
+    found = {r.scale: tuple(r)[1:] for r in panel_attrition(scores, earlier, later).collect()}
+    assert found["s"][:4] == (2, 2, 2.0, 5.0) and abs(found["s"][4] - 3 / 2 ** 0.5) < 1e-12
+    assert found["t"] == (1, 1, 2.0, 2.0, None)
