@@ -7,6 +7,7 @@ whole-stage code generation.
 from __future__ import annotations
 
 import math
+from statistics import NormalDist
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +17,12 @@ Z_95 = -1.6448536
 Z_99 = -2.3263479
 Z_BY_LEVEL = {0.95: Z_95, 0.99: Z_99}
 
+
+def normal_quantile(level: float) -> float:
+    """The standard normal quantile below which a share of ``1 - level`` lies; ``level`` is between 0 and 1."""
+    return Z_BY_LEVEL.get(level) or NormalDist().inv_cdf(1 - level)
+
+
 _MASK_53 = (1 << 53) - 1
 
 

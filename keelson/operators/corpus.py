@@ -58,10 +58,8 @@ def build_corpus(records: DataFrame, calendar: DataFrame) -> DataFrame:
 
 
 def read_records(spark, paths: Sequence[str]) -> DataFrame:
-    """Read per-site JSON record arrays with the fixed schema, keeping the
-    file name so that the caller can order by it."""
-    df = spark.read.schema(ARTICLE_SCHEMA).option("multiLine", True).json(list(paths))
-    return conform_records(df).withColumn("_file", F.input_file_name())
+    """Records from JSON files, one to a line, with the fixed fields."""
+    return conform_records(spark.read.schema(ARTICLE_SCHEMA).json(list(paths)))
 
 
 def corpus_manifest(corpus: DataFrame) -> DataFrame:

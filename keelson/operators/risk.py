@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.columns import Z_BY_LEVEL, bounded_broadcast, hashed_normal
+from ..functions.columns import bounded_broadcast, hashed_normal, normal_quantile
 
 P = "portfolio_id"
 
@@ -195,7 +195,7 @@ def var_table(port_rets: DataFrame, levels: Sequence[float] = (0.95, 0.99), by=(
     rows = F.array(*[
         F.struct(F.lit(float(lv)).alias("level"), F.col(f"_q{i}").alias("hist_var"),
                  F.col(f"_c{i}").alias("cvar"),
-                 (F.col("_mean") + F.col("_sd") * F.lit(Z_BY_LEVEL.get(lv, 0.0))).alias("param_var"))
+                 (F.col("_mean") + F.col("_sd") * F.lit(normal_quantile(lv))).alias("param_var"))
         for i, lv in enumerate(levels)])
     return (per.select(*by, "n", F.inline(rows))
             .select(*by, "level", "n", "hist_var", "cvar", "param_var"))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ..operators import corpus as cp
 from ..operators import events
 from ..session import checkpoint_dir
+from ..sources.runs import append_run
 from ..sources.tables import Tables
 
 CAP_PER_EVENT = 6
@@ -27,17 +28,17 @@ def build_corpus(spark: SparkSession, root: str) -> DataFrame:
     return corpus(Tables(spark, root))
 
 
-def write_corpus(spark: SparkSession, root: str, out_dir: str) -> dict:
-    """Write the merged corpus as Parquet and JSON records, the wide
-    coverage table and the manifest."""
+def write_corpus(spark: SparkSession, root: str, out_dir: str) -> int:
+    """Write the merged corpus, the wide coverage table and the manifest as
+    the next run of each below ``out_dir``, and the corpus as JSON records
+    too. Returns the corpus run's number."""
     t = Tables(spark, root)
-    c = corpus(t)
-    c.write.mode("overwrite").parquet(f"{out_dir}/corpus_parquet")
-    c.withColumn("date", F.date_format("date", "yyyy-MM-dd")).write.mode("overwrite").json(f"{out_dir}/corpus_json")
-    sm = cp.silence_map(c, t.calendar)
-    cp.coverage_table(sm, t.calendar).write.mode("overwrite").parquet(f"{out_dir}/coverage")
-    cp.corpus_manifest(c).write.mode("overwrite").parquet(f"{out_dir}/manifest")
-    return {"corpus": f"{out_dir}/corpus_parquet", "coverage": f"{out_dir}/coverage", "manifest": f"{out_dir}/manifest"}
+    number = append_run(corpus(t), f"{out_dir}/corpus")
+    c = spark.read.parquet(f"{out_dir}/corpus/run_id={number}")
+    c.withColumn("date", F.date_format("date", "yyyy-MM-dd")).write.json(f"{out_dir}/corpus_json/run_id={number}")
+    append_run(cp.coverage_table(cp.silence_map(c, t.calendar), t.calendar), f"{out_dir}/coverage")
+    append_run(cp.corpus_manifest(c), f"{out_dir}/manifest")
+    return number
 
 
 def clean_corpus(spark: SparkSession, root: str) -> DataFrame:
@@ -45,11 +46,10 @@ def clean_corpus(spark: SparkSession, root: str) -> DataFrame:
     return cp.clean_corpus(corpus(t), t.lexicon)
 
 
-def write_clean_corpus(spark: SparkSession, root: str, out_dir: str) -> dict:
-    """Write the clean corpus and its counts as new folders below ``out_dir``."""
-    clean_corpus(spark, root).write.parquet(f"{out_dir}/clean_corpus")
-    clean_corpus_counts(spark, root).write.parquet(f"{out_dir}/clean_corpus_counts")
-    return {"corpus": f"{out_dir}/clean_corpus", "counts": f"{out_dir}/clean_corpus_counts"}
+def write_clean_corpus(spark: SparkSession, root: str, out_dir: str) -> int:
+    """Write the clean corpus and its counts as the next run of each below ``out_dir``; returns the corpus run's number."""
+    append_run(clean_corpus_counts(spark, root), f"{out_dir}/clean_corpus_counts")
+    return append_run(clean_corpus(spark, root), f"{out_dir}/clean_corpus")
 
 
 def clean_corpus_counts(spark: SparkSession, root: str) -> DataFrame:

@@ -137,13 +137,12 @@ def _key(spark: SparkSession, root: str) -> tuple:
 
 
 def split_frame(spark: SparkSession, root: str) -> DataFrame:
-    """The frame with its stratum and train/test split, written to the
-    checkpoint folder once for each state of the survey tables: every fit,
-    fold and metric reads this one-row-per-person table."""
+    """The written frame with its stratum and train/test split, made once for
+    each state of the survey tables: every fit, fold and metric reads this
+    one-row-per-person table."""
     key = _key(spark, root)
     if key not in _SPLITS:
-        checkpoint_dir(spark)
-        f = frame(spark, root)
+        f = survey.written_frame(spark, root, f"{checkpoint_dir(spark)}/modelling-{uuid.uuid4().hex}")
         med = f.agg(F.percentile("target", 0.5)).scalar()
         f = f.withColumn("stratum", (F.col("target") >= med).cast("int"))
         _SPLITS[key] = ml.stratified_split(f, ID, "stratum", TEST_SHARE, SEED).checkpoint()

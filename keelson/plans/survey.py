@@ -19,6 +19,7 @@ from ..operators import quality as dq
 from ..operators import relational as rel
 from ..operators import stats
 from ..operators.scales import Scale, alpha_if_deleted, cronbach_alpha, item_total, items, scale_score
+from ..sources.runs import append_run
 from ..sources.tables import Tables, table_path
 from ..sources.text_files import read_file
 
@@ -105,12 +106,16 @@ def survey_modeling_frame(spark: SparkSession, root: str) -> DataFrame:
     return frame(spark, root)
 
 
-def write_modeling_frame(spark: SparkSession, root: str, out_dir: str) -> str:
-    """Write the frame as Parquet, and the quality report beside it."""
-    path = f"{out_dir}/modeling_frame"
-    frame(spark, root).write.mode("overwrite").parquet(path)
-    survey_quality_report(spark, root).write.mode("overwrite").parquet(f"{out_dir}/quality_report")
-    return path
+def written_frame(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
+    """The frame, written as the next run below ``out_dir`` and read back."""
+    folder = f"{out_dir}/modeling_frame"
+    return spark.read.parquet(f"{folder}/run_id={append_run(frame(spark, root), folder)}")
+
+
+def write_modeling_frame(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
+    """Write the frame, and the quality report beside it, as the next run of each; returns the frame."""
+    append_run(survey_quality_report(spark, root), f"{out_dir}/quality_report")
+    return written_frame(spark, root, out_dir)
 
 
 # ---------------------------------------------------------------- import
