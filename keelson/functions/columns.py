@@ -37,10 +37,6 @@ def guarded_corr(x, y) -> Column:
     return F.try_divide(F.regr_sxy(y, x), F.sqrt(F.regr_sxx(y, x) * F.regr_syy(y, x)))
 
 
-def safe_div(a, b) -> Column:
-    return F.try_divide(col(a), col(b))
-
-
 def div_or_zero(a, b) -> Column:
     return F.coalesce(F.try_divide(col(a).cast("double"), col(b).cast("double")), F.lit(0.0))
 

@@ -73,17 +73,6 @@ def _holdings(weights: DataFrame) -> DataFrame:
     return weights.filter(F.col("weight") > 0).select(P, "ticker", "weight").repartition(n, P)
 
 
-def complete_dates(weights: DataFrame, series: DataFrame, value: str = "close", order: str = "trade_date") -> DataFrame:
-    """(portfolio, date) pairs on which every held ticker has a value."""
-    h = _holdings(weights)
-    held = F.count("*").over(Window.partitionBy(P))
-    h = h.withColumn("_held", held)
-    return (h.join(series.filter(F.col(value).isNotNull()).select("ticker", order), "ticker")
-            .groupBy(P, order).agg(F.count("*").alias("_n"), F.first("_held").alias("_held"))
-            .filter(F.col("_n") == F.col("_held"))
-            .select(P, order))
-
-
 def first_complete_date(holdings: DataFrame, closes: DataFrame) -> DataFrame:
     """(portfolio, _t0): the first date on which every held ticker has a close.
 
