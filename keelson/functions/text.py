@@ -66,3 +66,41 @@ def iso_date(s) -> Column:
 
 def url_origin(url) -> Column:
     return F.regexp_extract(c(url), r"^([A-Za-z][A-Za-z0-9+.-]*://[^/?#]+)", 1)
+
+
+_MONTH = "(?:" + "|".join(rf"{m[:3]}(?:{m[3:]})?" if m[3:] else m for m in MONTHS).replace("sep(?:", "sept?(?:") + r")\b\.?"
+_DAY = r"\d{1,2}(?:st|nd|rd|th)?"
+_WRITTEN_DATE = rf"(?i)\b(?:{_DAY} +(?:of +)?{_MONTH}|{_MONTH} +{_DAY}),? +\d{{4}}\b"
+_SLUG_DATE = rf"(?i)-(\d{{1,2}}-(?:\d{{1,2}}|{_MONTH})-(?:\d{{4}}|\d{{2}}))/?(?:[?#].*)?$"
+_PATH_DATE = r"/(\d{4})/(\d{1,2})/(\d{1,2})(?:[/?#]|$)"
+
+
+def _month_number(text: Column) -> Column:
+    """1 to 12 for text that holds an English month name or its first letters, else 0."""
+    first = F.lower(F.regexp_extract(text, rf"(?i)({_MONTH})", 1))
+    return F.array_position(F.array(*[F.lit(m[:3]) for m in MONTHS]), F.substring(first, 1, 3))
+
+
+def _calendar_date(year: Column, month: Column, day: Column) -> Column:
+    """The date of three numbers, null where there is no such day."""
+    parts = [F.lpad(p.cast("string"), n, "0") for p, n in ((year, 4), (month, 2), (day, 2))]
+    return F.try_to_date(F.concat_ws("-", *parts), "yyyy-MM-dd")
+
+
+def written_date(text) -> Column:
+    """The first date written out in English that exists: '31 March 2025', 'March 31st, 2025', '3rd of Sept. 2024'."""
+    found = F.regexp_extract_all(collapse_ws(text), F.lit(_WRITTEN_DATE), F.lit(0))
+    dates = F.transform(found, lambda d: _calendar_date(F.right(d, F.lit(4)), _month_number(d),
+                                                        F.regexp_extract(d, r"(?<!\d)(\d{1,2})(?!\d)", 1)))
+    return F.try_element_at(F.filter(dates, lambda d: d.isNotNull()), F.lit(1))
+
+
+def url_date(url) -> Column:
+    """The date in an address: a last part ending in -day-month-year ('-31-03-25', '-31-mar-2025'), else /year/month/day."""
+    slug = F.split(F.regexp_extract(c(url), _SLUG_DATE, 1), "-")
+    day, month, year = (F.try_element_at(slug, F.lit(i)) for i in (1, 2, 3))
+    month = F.when(month.rlike(r"^\d+$"), month).otherwise(_month_number(month).cast("string"))
+    year = F.when(F.length(year) == 2, F.concat(F.lit("20"), year)).otherwise(year)
+    path = [F.regexp_extract(c(url), _PATH_DATE, i) for i in (1, 2, 3)]
+    return F.coalesce(F.when(F.size(slug) == 3, _calendar_date(year, month, day)),
+                      F.when(path[0] != "", _calendar_date(*path)))

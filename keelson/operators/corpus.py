@@ -11,13 +11,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.columns import bounded_broadcast
 from ..functions.text import (MONTHS, collapse_ws, first_inner, iso_date, remove_elements, strip_tags,
-                              url_origin)
+                              url_date, url_origin, written_date)
 from ..session import checkpoint_dir
 
 ARTICLE_FIELDS = ("id", "source", "topic", "event_id", "event_name", "date", "title", "url", "lang", "text",
@@ -190,29 +191,40 @@ def event_window_match(corpus: DataFrame, calendar: DataFrame, margins: Sequence
 
 def capped_assignment(candidates: DataFrame, cap: int = 6, by: Sequence[str] = ("source",)) -> DataFrame:
     """Events, in ``event_ord`` order, claim their best unclaimed candidates
-    (by |days_off|, date, url) up to ``cap`` per ``by`` group.
-
-    Distributed as rounds: each document proposes to its earliest remaining
-    event, each event keeps its best ``cap`` proposers, rejected pairs are
-    removed, and rounds repeat until nothing is rejected. Earlier events see
-    all their candidates in the first round, so the result equals the
-    sequential rule. A round without rejections ends the loop, which comes
-    after at most as many rounds as there are pairs. Each round is
-    checkpointed to cut the lineage.
+    (smallest ``_key``, then url) up to ``cap`` per ``by`` group.
+
+    An event can lose candidates only to earlier events that share some with
+    it, and each of those claims at most ``cap``. With m such events, its
+    claims lie among its best ``cap * (m + 1)`` candidates. Spark keeps only
+    these, on both sides of the shuffle, so what the sequential rule then
+    reads grows with the calendar and not with the documents.
+
+    Repeated pairs count once. Events without an ``event_ord`` claim nothing;
+    among equal ones the smaller ``event_id`` goes first.
     """
-    checkpoint_dir(candidates.sparkSession)
-    doc = [*by, "url"]
-    cand = candidates.select(*doc, "event_id", "event_ord", "_key")
-    while True:
-        first = F.min("event_ord").over(Window.partitionBy(*doc))
-        props = cand.withColumn("_first", first).filter(F.col("event_ord") == F.col("_first")).drop("_first")
-        rank = F.row_number().over(Window.partitionBy(*by, "event_id").orderBy("_key"))
-        ranked = props.withColumn("rank_in_event", rank)
-        rejected = ranked.filter(F.col("rank_in_event") > cap).select(*doc, "event_id")
-        n_rej = rejected.count()
-        if n_rej == 0:
-            return ranked.filter(F.col("rank_in_event") <= cap).select(*doc, "event_id", "rank_in_event")
-        cand = cand.join(rejected, [*doc, "event_id"], "left_anti").checkpoint()
+    event = F.struct("event_ord", "event_id")
+    pairs = (candidates.filter("event_ord is not null and event_id is not null")
+             .groupBy(*by, "url", "event_id", "event_ord").agg(F.min("_key").alias("_key")))
+    # Few different sets of events occur, however many documents share them.
+    wanted = pairs.groupBy(*by, "url").agg(F.array_sort(F.collect_set(event)).alias("_events")).select(*by, "_events").distinct()
+    rivals = (wanted.select(*by, "_events", F.explode("_events").alias("_event"))
+              .select(*by, "_event", F.explode(F.filter("_events", lambda e: e < F.col("_event"))).alias("_earlier"))
+              .distinct().groupBy(*by, "_event").count())
+    most = rivals.agg(F.max("count")).first()[0] or 0
+    place = F.row_number().over(Window.partitionBy(*by, "event_ord", "event_id").orderBy("_key", "url"))
+    best = pairs.withColumn("_place", place).filter(F.col("_place") <= cap * (most + 1)).drop("_key")
+
+    def claim(rows: pd.DataFrame) -> pd.DataFrame:
+        taken, kept, ranks = set(), [], []
+        for _, wanted_rows in rows.sort_values(["event_ord", "event_id", "_place"]).groupby(["event_ord", "event_id"]):
+            free = wanted_rows[~wanted_rows["url"].isin(taken)].head(cap)
+            taken.update(free["url"])
+            kept.append(free)
+            ranks.extend(range(1, len(free) + 1))
+        return pd.concat(kept).assign(rank_in_event=ranks)[[*by, "url", "event_id", "rank_in_event"]]
+
+    fields = [best.schema[c] for c in (*by, "url", "event_id")]
+    return best.groupBy(*by).applyInPandas(claim, T.StructType([*fields, T.StructField("rank_in_event", T.IntegerType())]))
 
 
 # ---------------------------------------------------------------- pages
@@ -249,6 +261,25 @@ def page_dates(pages: DataFrame, head_chars: int = 4000, keep: Sequence[str] = (
     return out.select(*keep, F.coalesce("_t", "_m", "_x").alias("pub_date"), rule.alias("rule"))
 
 
+def statement_dates(pages: DataFrame, head_chars: int = 4000) -> DataFrame:
+    """Publication date of every page, from more places than ``page_dates`` looks at.
+
+    First valid of: the page's own markup (``time``, ``meta``), a date written
+    in the title, the address, and a date written near the top. ``rule`` names
+    the place. Months may be shortened, days may be ordinal and stand before
+    or after the month. Pages without any date keep null.
+    """
+    marked = F.col("rule").isin("time", "meta")
+    head = strip_tags(F.substring("html", 1, head_chars))
+    dated = page_dates(pages, head_chars, ("page_id", "url", "html")).withColumn(
+        "_places", F.array(*[F.struct(date.alias("pub_date"), F.lit(rule).alias("rule")) for date, rule in (
+            (written_date(strip_tags(first_inner("html", "title"))), "title"), (url_date("url"), "url"),
+            (written_date(head), "text"))]))
+    found = F.try_element_at(F.filter("_places", lambda p: p["pub_date"].isNotNull()), F.lit(1))
+    return dated.select("page_id", F.when(marked, F.struct("pub_date", "rule")).otherwise(found).alias("_found")).select(
+        "page_id", "_found.pub_date", "_found.rule")
+
+
 def page_links(pages: DataFrame, include: str = "/statements/", exclude: str = "/list") -> DataFrame:
     """Statement links of index pages, absolute and without query or
     fragment, once per url: the first by page_id, then position."""

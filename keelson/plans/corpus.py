@@ -155,6 +155,11 @@ def extract_page_dates(spark: SparkSession, root: str) -> DataFrame:
     return cp.page_dates(Tables(spark, root).raw_pages)
 
 
+def statement_dates(spark: SparkSession, root: str) -> DataFrame:
+    """Publication date of each page, also from its title and address, and where it was found."""
+    return cp.statement_dates(Tables(spark, root).raw_pages)
+
+
 def extract_page_bodies(spark: SparkSession, root: str) -> DataFrame:
     return cp.page_bodies(Tables(spark, root).raw_pages)
 

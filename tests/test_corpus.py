@@ -1,5 +1,9 @@
+import random
+
+import pytest
 from pyspark.sql import functions as F
 
+from keelson.functions.text import url_date, written_date
 from keelson.operators import corpus as cp
 from keelson.operators import relational as rel
 
@@ -62,6 +66,55 @@ def test_every_event_gets_its_documents_beyond_fifty_events(spark):
     assert found == {f"e{i:02d}": f"u{i:02d}" for i in range(60)}
 
 
+def claimed_in_turn(pairs, cap):
+    """The rule itself: events in calendar order, each taking its best documents that are still free."""
+    taken, found = set(), {}
+    for source, order, event in sorted({(s, o, e) for s, _, e, o, _ in pairs if o is not None}):
+        free = sorted({(k, u) for s, u, e, _, k in pairs if (s, e) == (source, event) and (s, u) not in taken})[:cap]
+        for rank, (_, url) in enumerate(free, 1):
+            taken.add((source, url))
+            found[source, url] = (event, rank)
+    return found
+
+
+@pytest.mark.parametrize("cap", [1, 3])
+def test_claims_equal_the_rule_applied_in_turn(spark, cap):
+    """Overlapping events of two sources, one with most documents, with ties, repeated pairs and an event without a place."""
+    draw = random.Random(cap)
+    pairs = [("big" if d % 5 else "small", f"u{d:03d}", f"e{e}", e // 2, abs(d // 12 - e) + draw.randrange(2))
+             for d in range(150) for e in range(12) if abs(d // 12 - e) < 3]
+    pairs += pairs[:40] + [("big", "u001", "later", None, 0)]
+    cand = spark.createDataFrame(pairs, "source string, url string, event_id string, event_ord int, _key int").repartition(5)
+    found = {(r.source, r.url): (r.event_id, r.rank_in_event) for r in cp.capped_assignment(cand, cap=cap).collect()}
+    assert found == claimed_in_turn(pairs, cap)
+    assert cp.capped_assignment(cand.limit(0)).count() == 0
+
+
+def test_written_and_address_dates(spark):
+    texts = {"Issued on March 31st 2025.": "2025-03-31", "31 March 2025": "2025-03-31", "the 3rd of Sept. 2024": "2024-09-03",
+             "Dec 5, 2023 and 6 May 2024": "2023-12-05", "31 June 2024, then 1 July 2024": "2024-07-01", "In May 2024": None,
+             "marches 12 2024": None, "": None, None: None}
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", written_date("t").cast("string").alias("d")).collect()
+    assert {r.t: r.d for r in rows} == texts
+    urls = {"https://a.example/talks-31-03-25": "2025-03-31", "https://a.example/talks-5-october-2023/": "2023-10-05",
+            "https://a.example/2024/02/29/talks": "2024-02-29", "https://a.example/2023/02/29/talks": None,
+            "https://a.example/statements/2023/talks-98": None, None: None}
+    rows = spark.createDataFrame([(u,) for u in urls], "u string").select("u", url_date("u").cast("string").alias("d")).collect()
+    assert {r.u: r.d for r in rows} == urls
+
+
+def test_statement_dates_name_their_place(spark):
+    pages = spark.createDataFrame([
+        (1, "https://a.example/x-1-1-2020", page("<time datetime='2024-05-06'>x</time>", "Talks of 7 May 2024")),
+        (2, "https://a.example/x-1-1-2020", page("<p>8 May 2024</p>", "Talks (May 7th, 2024)")),
+        (3, "https://a.example/x-1-1-2020", page("<p>8 May 2024</p>")),
+        (4, "https://a.example/x", page("<p>May 8th <b>2024</b></p>")),
+        (5, None, page("<p>No date.</p>")), (6, None, None)], "page_id long, url string, html string")
+    found = {r.page_id: (str(r.pub_date), r.rule) for r in cp.statement_dates(pages).collect()}
+    assert found == {1: ("2024-05-06", "time"), 2: ("2024-05-07", "title"), 3: ("2020-01-01", "url"),
+                     4: ("2024-05-08", "text"), 5: ("None", None), 6: ("None", None)}
+
+
 def page(body, title="Statement on the strait"):
     return f"<html><head><title>{title}</title></head><body>{body}</body></html>"
 

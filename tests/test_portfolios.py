@@ -3,6 +3,7 @@
 import datetime as dt
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from keelson.operators import risk
@@ -67,6 +68,22 @@ def test_correlations(spark):
     assert found == pytest.approx({("A", "B"): expected[0, 1], ("A", "C"): expected[0, 2], ("B", "C"): expected[1, 2]})
 
 
+def test_correlations_do_not_depend_on_tiles(spark):
+    """Seven keys with gaps, one of them constant, in one tile and in seven."""
+    draw = np.random.default_rng(5).normal(size=(50, 7))
+    draw[:, 3] = 1.0
+    rows = [(f"k{k}", dt.date(2025, 1, 1) + dt.timedelta(days=i), float(draw[i, k])) for k in range(7) for i in range(50) if (i + k) % 4]
+    frame = spark.createDataFrame(rows, "ticker string, trade_date date, ret double")
+    wide = pd.DataFrame(rows, columns=["k", "d", "v"]).pivot(index="d", columns="k", values="v")
+    for size in (1, 3, 100):
+        found = {(r.a, r.b): (r.n, r["corr"]) for r in pairwise_correlations(frame, "ticker", "trade_date", "ret", tile_keys=size).collect()}
+        assert len(found) == 21
+        for (a, b), (n, r) in found.items():
+            both = wide[[a, b]].dropna()
+            assert a < b and n == len(both)
+            assert r is None if "k3" in (a, b) else r == pytest.approx(both.corr().iat[0, 1])
+
+
 def test_factor_stress_by_hand(spark, weights):
     loadings = spark.createDataFrame([("A", "market", 1.0), ("A", "fx", 0.5), ("B", "market", 2.0)], "ticker string, factor string, loading double")
     pnl = risk.factor_pnl(loadings, markets.scenario_table(spark))
