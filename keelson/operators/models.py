@@ -150,13 +150,3 @@ def anova_f(df: DataFrame, features: Sequence[str], label: str = "label", by: Se
     msb = F.col("ssb") / (F.col("k") - 1)
     msw = F.col("ssw") / (F.col("_tn") - F.col("k"))
     return per.select(*by, "feature", F.when(msw > 0, msb / msw).alias("f_stat"))
-
-
-def fit_weighted_tree(train: DataFrame, features: Sequence[str], weight: str, label: str = "label", depth: int = 5,
-                      subset: str = "sqrt", seed: int = 42):
-    """One forest tree on the caller's own resample weights (no internal
-    bootstrap), so the caller knows which rows each tree left out."""
-    rf = RandomForestClassifier(featuresCol="_x", labelCol=label, weightCol=weight, impurity="gini", numTrees=1,
-                                maxDepth=min(depth, 30), featureSubsetStrategy=subset, maxBins=256, bootstrap=False,
-                                seed=seed)
-    return rf.fit(assemble(train, features))

@@ -22,6 +22,7 @@ from ..functions.columns import guarded_corr
 from ..operators import evaluation as ev
 from ..operators import importance as imp
 from ..operators import models as ml
+from ..operators.forest import grow_trees, resample_counts
 from ..operators.resampling import bootstrap_logistic, resampled_auc
 from ..plans import survey
 from ..session import checkpoint_dir
@@ -740,7 +741,7 @@ DIAGNOSTIC_TREES = 300
 
 def forest_diagnostics(spark: SparkSession, root: str, trees: int = DIAGNOSTIC_TREES) -> DataFrame:
     """A forest of ``trees`` depth-5 trees bagged with known Poisson(1)
-    resample weights (hash of seed, row id and tree), so each tree's
+    resample counts (hash of seed, row id and tree), so each tree's
     out-of-bag rows are known. Reports the out-of-bag AUC (each training row
     scored by the trees that left it out), the mean share of trees a row is
     out of bag, the share of rows with any out-of-bag score, the test AUC,
@@ -748,43 +749,33 @@ def forest_diagnostics(spark: SparkSession, root: str, trees: int = DIAGNOSTIC_T
 
     The pairwise mean needs no pairs: with per-tree standardised scores z,
     sum over pairs of corr = (sum over rows of (sum_t z)^2) / n - T."""
-    from ..functions.columns import hashed_uniform, poisson1
     s = labelled(spark, root)
     feats = kept_features(s)
     train = s.filter(F.col("split") == "train")
     pp = ml.Preprocess.fit(train, feats, scale=False)
     weights = ml.balanced_weights(train)
-    tr = ml.with_weights(pp.transform(train), weights).select(ID, "label", "_w", *feats).checkpoint()
-    te = pp.transform(s.filter(F.col("split") == "test")).select(ID, "label", *feats).checkpoint()
-
-    def one(t):
-        n = poisson1(hashed_uniform(SEED, ID, F.lit(t))).cast("double")
-        bag = tr.withColumn("_n", n).withColumn("_bw", F.col("_n") * F.col("_w"))
-        m = ml.fit_weighted_tree(bag.filter(F.col("_n") > 0), feats, "_bw", depth=IMPORTANCE_FOREST_DEPTH, seed=SEED + t)
-        left_out = bag.filter(F.col("_n") == 0).select(ID, "label", *feats, F.lit(False).alias("_test"))
-        rows = left_out.unionByName(te.withColumn("_test", F.lit(True)))
-        return ml.predict(m, rows, feats, (ID, "label", "_test")).withColumn("tree", F.lit(t))
-
-    # All trees' scores are written in one go, then read by every statistic.
-    shuffled = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    scored = reduce(DataFrame.unionByName, _parallel(one, range(trees))).repartition(shuffled, ID).checkpoint()
-    oob, test = scored.filter("not _test"), scored.filter("_test")
-    n_train = tr.count()
-    oob_rows = oob.groupBy(ID, "label").agg(F.avg("score").alias("score"), F.count("*").alias("_k"))
-    oob_stats = oob_rows.agg(F.sum("_k").alias("_k"), F.count("*").alias("_rows")).first()
-    oob_auc = ev.auc(oob_rows).first()["auc"]
-    forest_test = test.groupBy(ID, "label").agg(F.avg("score").alias("score"))
-    test_auc = ev.auc(forest_test).first()["auc"]
-    per_tree = Window.partitionBy("tree")
-    z = test.withColumns({"_m": F.avg("score").over(per_tree), "_sd": F.stddev_pop("score").over(per_tree)})
-    z = z.filter(F.col("_sd") > 0).withColumn("_z", (F.col("score") - F.col("_m")) / F.col("_sd"))
-    used = z.select("tree").distinct().count()
-    row_sums = z.groupBy(ID).agg(F.sum("_z").alias("_s"))
-    n_test = te.count()
-    total = row_sums.agg(F.sum(F.col("_s") * F.col("_s"))).first()[0]
-    mean_corr = None if used < 2 or not n_test else (total / n_test - used) / (used * (used - 1))
-    row = (trees, n_train, oob_auc, oob_stats["_k"] / (trees * n_train) if n_train else None,
-           oob_stats["_rows"] / n_train if n_train else None, test_auc, used, mean_corr)
+    tr = pp.transform(train).select(ID, "label", *feats, resample_counts(ID, trees, SEED).alias("drawn")).checkpoint()
+    forest = grow_trees(tr, feats, "drawn", trees, IMPORTANCE_FOREST_DEPTH, class_weights=(weights.get(0, 1.0), weights.get(1, 1.0)),
+                        seed=SEED)
+
+    left_out = F.filter(F.zip_with("scores", "drawn", lambda score, n: F.when(n == 0, score)), lambda x: x.isNotNull())
+    oob = forest.scores(tr, (ID, "label", "drawn")).select("label", left_out.alias("_own")).select(
+        "label", F.size("_own").alias("_k"), F.try_divide(F.aggregate("_own", F.lit(0.0), lambda a, x: a + x), F.size("_own")).alias("score"))
+    oob = oob.checkpoint()
+    oob_stats = oob.agg(F.count("*").alias("rows"), F.avg("_k").alias("trees_out"), F.avg((F.col("_k") > 0).cast("int")).alias("covered")).first()
+    oob_auc = ev.auc(oob.filter("_k > 0")).first()["auc"]
+
+    te = forest.scores(pp.transform(s.filter(F.col("split") == "test")), (ID, "label")).checkpoint()
+    test_auc = ev.auc(te.select("label", (F.aggregate("scores", F.lit(0.0), lambda a, x: a + x) / trees).alias("score"))).first()["auc"]
+    each = te.select(ID, F.posexplode("scores").alias("tree", "score"))
+    moments = each.groupBy("tree").agg(F.avg("score").alias("_m"), F.stddev_pop("score").alias("_sd")).filter("_sd > 1e-12").checkpoint()
+    used, n_test = moments.count(), te.count()
+    sums = each.join(moments, "tree").groupBy(ID).agg(F.sum((F.col("score") - F.col("_m")) / F.col("_sd")).alias("_s"))
+    mean_corr = None
+    if used > 1 and n_test:
+        mean_corr = (sums.agg(F.sum(F.col("_s") * F.col("_s"))).first()[0] / n_test - used) / (used * (used - 1))
+    row = (trees, oob_stats["rows"], oob_auc, oob_stats["trees_out"] / trees if oob_stats["rows"] else None,
+           oob_stats["covered"], test_auc, used, mean_corr)
     return spark.createDataFrame([row], "trees int, train_rows long, oob_auc double, oob_share double, "
                                         "oob_coverage double, test_auc double, varying_trees int, "
                                         "mean_tree_correlation double")
