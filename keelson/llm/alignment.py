@@ -10,8 +10,10 @@ documents.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +26,10 @@ from keelson.llm.skew import join_weighted
 from keelson.llm.storage import stored
 
 CHARACTERS_AT_ONCE = 500_000
+#: Words, and characters of a word, up to which a task remembers ids.
+WORDS_REMEMBERED, LONGEST_REMEMBERED = 300_000, 40
+#: A single space between marks, letters or digits: a byte-level token can start with it but not hold it further on.
+_BETWEEN_WORDS = re.compile(r"(?<=[!-~\w]) (?=[!-~\w])")
 SPACE = "▁"
 
 
@@ -41,6 +47,7 @@ class Aligner:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task for each core already
         self.first, self.second = Tokenizer.from_str(byte_level.decode()), SentencePieceProcessor(model_proto=model)
         self.first.encode_special_tokens = True
+        self.known: dict[str, list[int] | None] = {}
         marks, sp = _bytes_of_marks(), self.second
         written = [b""] * (max(self.first.get_vocab().values()) + 1)
         for token, i in self.first.get_vocab().items():
@@ -51,13 +58,27 @@ class Aligner:
         #: Ids in decimals with what follows them: another of the same tokenizer, the other tokenizer's, or the next group.
         self.decimals = [f"{i}{mark}" for i in range(max(map(len, self.written))) for mark in ",|;"]
 
+    def first_ids(self, texts: list[str]) -> Iterator[list[int] | None]:
+        """Ids of a space and each text by the byte-level tokenizer, which encodes each distinct word once; None where they do not spell the text."""
+        if len(self.known) > WORDS_REMEMBERED:
+            self.known.clear()
+        words = [_BETWEEN_WORDS.split(text) for text in texts]
+        new = [f" {word}" for word in set(chain.from_iterable(words)).difference(self.known)]
+        for word, found in zip(new, self.first.encode_batch_fast(new, add_special_tokens=False)):
+            same = b"".join(map(self.written[0].__getitem__, found.ids)) == word.encode()
+            self.known[word[1:]] = found.ids if same else None
+        for own in words:
+            ids = list(map(self.known.__getitem__, own))
+            yield None if None in ids else list(chain.from_iterable(ids))
+        for word in new:
+            if len(word) > LONGEST_REMEMBERED:
+                del self.known[word[1:]]
+
     def encode(self, texts: list[str]) -> Iterator[tuple[list[int], list[int]]]:
         """The ids of each text by both; none where either's tokens are not the text with a space before it."""
-        spaced = [f" {text}" for text in texts]
-        for text, found, other in zip(spaced, self.first.encode_batch_fast(spaced, add_special_tokens=False), self.second.encode(texts, num_threads=1)):
-            ids, whole = (found.ids, other), text.encode()
-            same = len(text) > 1 and all(b"".join(map(written.__getitem__, own)) == whole for written, own in zip(self.written, ids))
-            yield ids if same else ([], [])
+        for text, a, b in zip(texts, list(self.first_ids(texts)), self.second.encode(texts, num_threads=1)):
+            same = text and a is not None and b"".join(map(self.written[1].__getitem__, b)) == f" {text}".encode()
+            yield (a, b) if same else ([], [])
 
     def align(self, texts: list[str]) -> pa.RecordBatch:
         """Per text n_a, n_b, its groups in decimals, and its distinct links (a, b, n)."""
