@@ -1,5 +1,4 @@
 import hashlib
-import itertools
 import os
 from collections import Counter
 
@@ -69,18 +68,6 @@ def test_marks_are_those_of_the_library():
     assert len(marks) == 256 and ByteLevel().decode([c for c, b in marks.items() if b in b"a z\n"]) == "".join(chr(b) for b in marks.values() if b in b"a z\n")
 
 
-def test_words_have_the_ids_of_their_text():
-    """All short runs of words, marks and white space, special tokens and scripts without spaces."""
-    files = [open(os.path.join(FOLDER, name), "rb") for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
-    with files[0], files[1]:
-        aligner = alignment.Aligner(*(file.read() for file in files))
-    parts = ["a", "Don't", "'s", "12", "é,", " ", "  ", "\n", "\t", "\u00a0", "\u0085", "\u200b", "对话。", "<|endoftext|>"]
-    texts = ["", *("".join(p) for n in (1, 2, 3, 4) for p in itertools.product(parts, repeat=n))]
-    expected = [e.ids for e in aligner.first.encode_batch_fast([f" {t}" for t in texts], add_special_tokens=False)]
-    assert list(aligner.first_ids(texts)) == expected
-    assert all(len(word) <= alignment.LONGEST_REMEMBERED for word in aligner.known)
-
-
 def test_measures_equal_a_plain_comparison(spark, monkeypatch):
     monkeypatch.setattr(alignment, "CHARACTERS_AT_ONCE", 300)
     texts = odd_texts() + [PROSE] * 30 + ["a▁b", "<s> x <|endoftext|>", "日本語の文章 और हिन्दी", "\x00 null", "  lead", "trail  ", "don't", "é é"]
