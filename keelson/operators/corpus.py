@@ -19,7 +19,6 @@ from pyspark.sql import types as T
 from ..functions.columns import bounded_broadcast
 from ..functions.text import (MONTHS, collapse_ws, first_inner, iso_date, remove_elements, strip_tags,
                               url_date, url_origin, written_date)
-from ..session import checkpoint_dir
 
 ARTICLE_FIELDS = ("id", "source", "topic", "event_id", "event_name", "date", "title", "url", "lang", "text",
                   "collected_via")
