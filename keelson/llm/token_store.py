@@ -23,7 +23,7 @@ import unicodedata
 import uuid
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import accumulate, chain
 
 import numpy as np
 import pyarrow as pa
@@ -32,13 +32,16 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from keelson.llm.hash_index import PerfectHash, mixed
 from keelson.llm.storage import stored
 
 WORDS_REMEMBERED = 1_000_000
-#: Marks between a letter or digit and white space, which are tokens of their own.
-_MARKS = re.compile(r"(?<=[A-Za-z0-9])[.,;:!?]+(?=[ \n]|\Z)")
+#: Signs that are tokens of their own where they follow the last letter or digit of a word.
+MARKS = '.,;:!?"()[]*$%&|<>#'
+#: Words that no tokenizer's normaliser changes or splits, if it ignores case.
+_LETTERS = re.compile("[a-zà-öø-ÿ]+")
 FINGERPRINT_SEED = 99
 
 
@@ -52,13 +55,22 @@ class WordIds:
     def __init__(self, tokenizer: str):
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.kind = "<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
+        self.kind = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         probe = "Two words, 'tis é\n1 2"
         if self.whole(probe) != b"".join(map(self.whole, probe.split())):
             raise ValueError("this tokenizer's ids depend on the white space around words")
         self.ignores_case = self.whole(probe.upper()) == self.whole(probe.lower())
+        self.letters = self._without_rules(tokenizer)
         self.known: dict[str, bytes] = {}
 
+    def _without_rules(self, tokenizer: str) -> Tokenizer:
+        """The same tokenizer without the rules that normalise and split a text, where words of letters need none: it takes half the time."""
+        bare = Tokenizer.from_str(tokenizer)
+        bare.normalizer, bare.pre_tokenizer = None, ByteLevel(add_prefix_space=False, use_regex=False)
+        probe = ["two", "words", "être", *filter(_LETTERS.fullmatch, map(chr, range(256)))]
+        same = all(bare.encode(w, add_special_tokens=False).ids == self.tokenizer.encode(w, add_special_tokens=False).ids for w in probe)
+        return bare if same else self.tokenizer
+
     def whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.kind).tobytes()
 
@@ -68,13 +80,27 @@ class WordIds:
         same = text.isascii() or "Σ" not in text and unicodedata.is_normalized("NFC", text) and unicodedata.is_normalized("NFC", lowered)
         return lowered if self.ignores_case and same else text
 
+    def _learn(self, words: set[str]) -> None:
+        """Encode words that are not known yet. Marks at a word's end are encoded apart, so that fewer words are distinct."""
+        marked = {}
+        for word in words:
+            stem = word.rstrip(MARKS)
+            if len(stem) < len(word) and stem[-1:].lower().isalnum():
+                marked[word] = stem
+        parts = words.difference(marked).union(marked.values(), (word[len(stem):] for word, stem in marked.items())).difference(self.known)
+        letters = list(filter(_LETTERS.fullmatch, parts))
+        for tokenizer, own in ((self.letters, letters), (self.tokenizer, list(parts.difference(letters)))):
+            ids = [found.ids for found in tokenizer.encode_batch_fast(own, add_special_tokens=False)]
+            written = np.fromiter(chain.from_iterable(ids), self.kind).tobytes()
+            ends = list(accumulate((len(i) * self.kind.itemsize for i in ids), initial=0))
+            self.known.update((word, written[start:end]) for word, start, end in zip(own, ends, ends[1:]))
+        self.known.update((word, self.known[stem] + self.known[word[len(stem):]]) for word, stem in marked.items())
+
     def encode(self, texts: list[str | None]) -> Iterator[bytes]:
         if len(self.known) > WORDS_REMEMBERED:
             self.known.clear()
-        words = [_MARKS.sub(r" \g<0>", self.lower(text or "")).replace("\n", " ").split(" ") for text in texts]
-        new = list(set(chain.from_iterable(words)).difference(self.known))
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[word] = np.array(found.ids, self.kind).tobytes()
+        words = [self.lower(text or "").replace("\n", " ").split(" ") for text in texts]
+        self._learn(set(chain.from_iterable(words)).difference(self.known))
         for text, own in zip(texts, words):
             if text and any(s in text for s in self.special):
                 yield self.whole(text)
@@ -148,7 +174,7 @@ def write_store(docs: DataFrame, path: str, tokenizer: str, end: int, key: str =
         words, name, mine = _word_ids(shared.value), f"{path}/shard-{shard:05d}", uuid.uuid4().hex
         files, place = FileSystem.from_uri(name)
         files.create_dir(place.rpartition("/")[0], recursive=True)
-        last, size = np.array([end], words.kind).tobytes(), np.dtype(words.kind).itemsize
+        last, size = np.array([end], words.kind).tobytes(), words.kind.itemsize
         keys, lengths = [], []
         with files.open_output_stream(f"{place}.{mine}.ids") as out:
             for batch in batches:

@@ -1,4 +1,5 @@
 import os
+import random
 import zlib
 
 import numpy as np
@@ -28,6 +29,14 @@ def test_word_ids_equal_the_library():
         assert np.frombuffer(ids, words.kind).tolist() == library.encode(text or "", add_special_tokens=False).ids, text
 
 
+def test_any_mix_of_signs_has_the_ids_of_the_library():
+    words, library, draw = token_store.WordIds(open(PATH, encoding="utf-8").read()), Tokenizer.from_file(PATH), random.Random(1)
+    signs = "aB1é'’.,;:!?|$ \n\t\u0301\u0345İßΣ²½中sT\"()<>"
+    texts = ["".join(draw.choice(signs) for _ in range(draw.randrange(25))) for _ in range(20_000)]
+    for text, ids in zip(texts, words.encode(texts)):
+        assert np.frombuffer(ids, words.kind).tolist() == library.encode(text, add_special_tokens=False).ids, text
+
+
 def expected(rows):
     library, start = Tokenizer.from_file(PATH), 0
     for key, text in rows:
