@@ -255,6 +255,37 @@ def stress(weights: DataFrame, ticker_pnl: DataFrame, scenarios: Sequence[str])
                     F.round("_w.pnl", 4).alias("worst_pnl")))
 
 
+def market_crisis(rets: DataFrame, value: str = "ret") -> DataFrame:
+    """The deepest fall of the equal-weight market level, as one row: crisis_start, crisis_end, market_change.
+
+    The level has one row for each date, which a single task can order.
+    """
+    market = rets.filter(F.col(value).isNotNull()).groupBy("trade_date").agg(F.avg(value).alias("ret")).withColumn(P, F.lit(0))
+    so_far = Window.partitionBy(P).orderBy("trade_date").rowsBetween(Window.unboundedPreceding, 0)
+    level = market.select(P, "trade_date", F.product(1 + F.col("ret")).over(so_far).alias("nav"))
+    return max_drawdown(drawdown(level)).select(F.col("peak_date").alias("crisis_start"), F.col("trough_date").alias("crisis_end"),
+                                                F.col("max_drawdown").alias("market_change"))
+
+
+def crisis_replay(weights: DataFrame, closes: DataFrame, crisis: DataFrame) -> DataFrame:
+    """What each portfolio, as held today, would lose if the prices of ``crisis`` (see ``market_crisis``) came again.
+
+    A ticker without a close by the start of the crisis, or with a close of
+    0 there, moves with the market. Changes are rounded to 6 decimals.
+    """
+    days = F.broadcast(crisis)  # one row
+    last = lambda day: F.max(F.when(F.col("trade_date") <= F.col(day), F.struct("trade_date", "close")))["close"]
+    moves = (closes.join(days, F.col("trade_date") <= F.col("crisis_end")).groupBy("ticker")
+             .agg(F.try_divide(last("crisis_end"), last("crisis_start")).alias("ratio")))
+    change = F.coalesce(F.col("ratio") - 1, F.col("market_change"))
+    held = weights.select(P, "ticker", "weight").join(bounded_broadcast(moves), "ticker", "left").join(days, F.lit(True))
+    found = held.withColumn("change", change).groupBy(P, *crisis.columns).agg(
+        F.round(F.sum(F.col("weight") * F.col("change")), 6).alias("port_change"),
+        F.min(F.struct(F.round("change", 6).alias("change"), "ticker")).alias("_w"))
+    return found.select(P, "crisis_start", "crisis_end", F.round("market_change", 6).alias("market_change"), "port_change",
+                        F.col("_w.ticker").alias("worst_ticker"), F.col("_w.change").alias("worst_change"))
+
+
 def rolling_var(port_rets: DataFrame, window: int = 60, level: float = 0.95, by=(P,),
                 order: str = "trade_date", value: str = "ret") -> DataFrame:
     """VaR from the previous ``window`` returns (not the day itself); rows

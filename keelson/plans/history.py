@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import guarded_corr
 from ..operators import annotations as ann
-from ..operators import snapshots
+from ..operators import risk, snapshots
 from ..session import checkpoint_dir
 from ..sources.runs import append_run, read_runs, runs
 from ..sources.tables import Tables
-from .markets import FACTOR_SCENARIOS, closes, exposures
+from .markets import FACTOR_SCENARIOS, closes, exposures, ticker_returns, weights
 
 
 def all_positions(t: Tables) -> DataFrame:
@@ -71,3 +71,11 @@ def review_track_record(spark: SparkSession, root: str) -> DataFrame:
     """Whether the scores of reviews foretold the following week's return."""
     t = Tables(spark, root)
     return track_record(t.reviews, closes(t))
+
+
+def crisis_replay(spark: SparkSession, root: str) -> DataFrame:
+    """What the market's worst fall on record would do to every portfolio as it is held today."""
+    checkpoint_dir(spark)
+    t = Tables(spark, root)
+    rets = ticker_returns(t).select("ticker", "trade_date", "close", "ret").checkpoint()
+    return risk.crisis_replay(weights(t), rets, risk.market_crisis(rets).checkpoint())

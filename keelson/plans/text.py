@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import guarded_corr
 from ..operators import annotations as an
+from ..operators import contrasts
 from ..operators import corpus as cp
 from ..operators import stats
 from ..operators import syntax as sx
@@ -100,6 +101,31 @@ def source_profile(spark: SparkSession, root: str) -> DataFrame:
         "source", "measure", "n", "mean", "sd", "min", "max")
 
 
+def source_keyness(spark: SparkSession, root: str) -> DataFrame:
+    """The words that each source uses more or less than the others in its language, over documents without copies."""
+    d = _corpus_once(spark, Tables(spark, root))
+    kept = cp.content_dedup(d).select("source", "url")
+    return contrasts.keyness(d.join(kept, ["source", "url"], "left_semi"))
+
+
+def _document_rates(spark: SparkSession, t: Tables) -> DataFrame:
+    """One row for each document and measure, with the document's source, event and language."""
+    d = _corpus_once(spark, t)
+    return (d.select("source", "url", "event_id", "lang").join(_rates(t, d), ["source", "url"])
+            .unpivot(["source", "event_id", "lang"], ["mutuality", "hedging"], "measure", "rate"))
+
+
+def original_language_check(spark: SparkSession, root: str) -> DataFrame:
+    """Whether translation flattens the tone: English statements against those in a source's own language."""
+    return contrasts.translation_gap(_document_rates(spark, Tables(spark, root)))
+
+
+def stance_change_points(spark: SparkSession, root: str) -> DataFrame:
+    """The event after which a source's mutuality or hedging shifted most, within each topic."""
+    t = Tables(spark, root)
+    return contrasts.change_points(_document_rates(spark, t), t.calendar)
+
+
 def source_consistency(spark: SparkSession, root: str) -> DataFrame:
     r = _mutuality_by_event(Tables(spark, root)).filter(F.col("event_id") != "")
     per = r.groupBy("source", "event_id").agg(F.avg("mutuality").alias("m"))

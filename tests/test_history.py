@@ -5,7 +5,7 @@ import json
 
 import pytest
 
-from keelson.operators import snapshots
+from keelson.operators import risk, snapshots
 from keelson.plans import history
 
 D = [dt.date(2024, 1, 1), dt.date(2024, 4, 1), dt.date(2024, 9, 1)]
@@ -62,3 +62,16 @@ def test_track_record_needs_both_closes(spark):
     returns = [149 / 100 - 1, 164 / 101 - 1, 181 / 104 - 1]
     assert (r.persona, r.n_reviews, r.mean_score) == ("bold", 3, 40.0) and r.mean_return == pytest.approx(sum(returns) / 3)
     assert 0.8 < r.r < 1
+
+
+def test_crisis_replay_takes_prices_of_the_deepest_fall(spark):
+    day = lambda n: D[0] + dt.timedelta(n)
+    prices = {"a": [100.0, 200.0, 100.0, 50.0, 300.0], "b": [10.0, 10.0, 9.0, None, 12.0], "new": [None, None, None, 7.0, 8.0], "zero": [0.0, 0.0, 5.0, 5.0, 5.0]}
+    closes = spark.createDataFrame([(t, day(i), p) for t, own in prices.items() for i, p in enumerate(own) if p is not None], "ticker string, trade_date date, close double")
+    returns = [(1, 0.5), (2, -0.3), (2, -0.1), (3, -0.5), (4, 2.0), (4, None)]
+    crisis = risk.market_crisis(spark.createDataFrame([(day(d), r) for d, r in returns], "trade_date date, ret double"))
+    row = crisis.first()
+    assert (row.crisis_start, row.crisis_end, row.market_change) == (day(1), day(3), pytest.approx(0.8 * 0.5 - 1))
+    weights = spark.createDataFrame([(1, "a", 0.5), (1, "b", 0.5), (2, "new", 0.25), (2, "zero", 0.75), (3, "b", 1.0)], "portfolio_id long, ticker string, weight double")
+    found = {r.portfolio_id: (r.port_change, r.worst_ticker, r.worst_change) for r in risk.crisis_replay(weights, closes, crisis).collect()}
+    assert found == {1: (-0.425, "a", -0.75), 2: (-0.6, "new", -0.6), 3: (-0.1, "b", -0.1)}
