@@ -10,8 +10,10 @@ documents.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -22,8 +24,9 @@ from tokenizers import Tokenizer
 
 from keelson.llm.skew import join_weighted
 from keelson.llm.storage import stored
+from keelson.llm.token_store import WordIds
 
-CHARACTERS_AT_ONCE = 500_000
+CHARACTERS_AT_ONCE, WORDS_REMEMBERED = 500_000, 600_000
 SPACE = "▁"
 
 
@@ -34,16 +37,42 @@ def _bytes_of_marks() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
+class SpacedWordIds(WordIds):
+    """Encodes texts with a space before them by a byte-level tokenizer, each distinct word once.
+
+    Such a tokenizer takes a word with the space before it. Texts in which
+    white space follows white space are encoded whole, since a gap's tokens
+    depend on what comes after it.
+    """
+
+    letters_only = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
+    words = re.compile(r" ?[^ \n]+|[ \n]")
+    gap = re.compile(r"\s\s")
+
+    def __init__(self, tokenizer: str):
+        self.tokenizer, self.kind, self.known = Tokenizer.from_str(tokenizer), np.dtype("<i4"), {}
+        self.tokenizer.encode_special_tokens = True
+        self.letters = self._without_rules(tokenizer)
+
+    def encode(self, texts: list[str]) -> Iterator[bytes]:
+        if len(self.known) > WORDS_REMEMBERED:
+            self.known.clear()
+        spaced = [f" {text}" for text in texts]
+        words = [None if self.gap.search(text) else self.words.findall(text) for text in spaced]
+        self._learn(set(chain.from_iterable(filter(None, words))).difference(self.known))
+        for text, own in zip(spaced, words):
+            yield self.whole(text) if own is None else b"".join(map(self.known.__getitem__, own))
+
+
 class Aligner:
     """Both tokenizers, with the bytes that each token stands for."""
 
     def __init__(self, byte_level: bytes, model: bytes):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task for each core already
-        self.first, self.second = Tokenizer.from_str(byte_level.decode()), SentencePieceProcessor(model_proto=model)
-        self.first.encode_special_tokens = True
-        marks, sp = _bytes_of_marks(), self.second
-        written = [b""] * (max(self.first.get_vocab().values()) + 1)
-        for token, i in self.first.get_vocab().items():
+        self.first, self.second = SpacedWordIds(byte_level.decode()), SentencePieceProcessor(model_proto=model)
+        marks, sp, vocabulary = _bytes_of_marks(), self.second, self.first.tokenizer.get_vocab()
+        written = [b""] * (max(vocabulary.values()) + 1)
+        for token, i in vocabulary.items():
             written[i] = bytes(map(marks.__getitem__, token)) if set(token) <= marks.keys() else token.encode()
         pieces = [sp.id_to_piece(i) for i in range(sp.vocab_size())]
         self.written = written, [bytes([int(p[3:-1], 16)]) if sp.is_byte(i) else p.replace(SPACE, " ").encode() for i, p in enumerate(pieces)]
@@ -53,10 +82,9 @@ class Aligner:
 
     def encode(self, texts: list[str]) -> Iterator[tuple[list[int], list[int]]]:
         """The ids of each text by both; none where either's tokens are not the text with a space before it."""
-        spaced = [f" {text}" for text in texts]
-        for text, found, other in zip(spaced, self.first.encode_batch_fast(spaced, add_special_tokens=False), self.second.encode(texts, num_threads=1)):
-            ids, whole = (found.ids, other), text.encode()
-            same = len(text) > 1 and all(b"".join(map(written.__getitem__, own)) == whole for written, own in zip(self.written, ids))
+        for text, found, other in zip(texts, self.first.encode(texts), self.second.encode(texts, num_threads=1)):
+            ids, whole = (np.frombuffer(found, self.first.kind).tolist(), other), f" {text}".encode()
+            same = text and all(b"".join(map(written.__getitem__, own)) == whole for written, own in zip(self.written, ids))
             yield ids if same else ([], [])
 
     def align(self, texts: list[str]) -> pa.RecordBatch:

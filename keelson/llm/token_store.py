@@ -40,8 +40,6 @@ from keelson.llm.storage import stored
 WORDS_REMEMBERED = 1_000_000
 #: Signs that are tokens of their own where they follow the last letter or digit of a word.
 MARKS = '.,;:!?"()[]*$%&|<>#'
-#: Words that no tokenizer's normaliser changes or splits, if it ignores case.
-_LETTERS = re.compile("[a-zà-öø-ÿ]+")
 FINGERPRINT_SEED = 99
 
 
@@ -52,6 +50,9 @@ class WordIds:
     text are those of its words. Texts with a special token are encoded whole.
     """
 
+    #: Words that no tokenizer's normaliser changes or splits, if it ignores case.
+    letters_only = re.compile("[a-zà-öø-ÿ]+")
+
     def __init__(self, tokenizer: str):
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
@@ -67,7 +68,7 @@ class WordIds:
         """The same tokenizer without the rules that normalise and split a text, where words of letters need none: it takes half the time."""
         bare = Tokenizer.from_str(tokenizer)
         bare.normalizer, bare.pre_tokenizer = None, ByteLevel(add_prefix_space=False, use_regex=False)
-        probe = ["two", "words", "être", *filter(_LETTERS.fullmatch, map(chr, range(256)))]
+        probe = ["two", "words", "être", *filter(self.letters_only.fullmatch, map(chr, range(256)))]
         same = all(bare.encode(w, add_special_tokens=False).ids == self.tokenizer.encode(w, add_special_tokens=False).ids for w in probe)
         return bare if same else self.tokenizer
 
@@ -88,7 +89,7 @@ class WordIds:
             if len(stem) < len(word) and stem[-1:].lower().isalnum():
                 marked[word] = stem
         parts = words.difference(marked).union(marked.values(), (word[len(stem):] for word, stem in marked.items())).difference(self.known)
-        letters = list(filter(_LETTERS.fullmatch, parts))
+        letters = list(filter(self.letters_only.fullmatch, parts))
         for tokenizer, own in ((self.letters, letters), (self.tokenizer, list(parts.difference(letters)))):
             ids = [found.ids for found in tokenizer.encode_batch_fast(own, add_special_tokens=False)]
             written = np.fromiter(chain.from_iterable(ids), self.kind).tobytes()

@@ -1,7 +1,9 @@
 import hashlib
 import os
+import random
 from collections import Counter
 
+import numpy as np
 from cases import PROSE, odd_texts
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
@@ -91,3 +93,15 @@ def test_heavy_keys_join_as_others_do(spark):
     for most in (1, 3, 1000):
         joined = skew.join_weighted(rows, table, ["k"], "count", most)
         assert sorted(map(tuple, joined.collect())) == sorted(map(tuple, rows.join(table, "k").collect()))
+
+
+def test_words_encoded_apart_have_the_ids_of_the_whole_text():
+    path, draw = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), random.Random(1)
+    with open(path, encoding="utf-8") as file:
+        words = alignment.SpacedWordIds(file.read())
+    library = Tokenizer.from_file(path)
+    library.encode_special_tokens = True
+    signs = "aB1é'’.,;:!?|$ \n\t́ͅİß\xa0\x1c²½中sT\"()<> "
+    texts = ["".join(draw.choice(signs) for _ in range(draw.randrange(18))) for _ in range(20_000)] + ["it's 's <|endoftext|> x", "a  b   c\n\nd ", "a\nb "]
+    for text, ids in zip(texts, words.encode(texts)):
+        assert np.frombuffer(ids, words.kind).tolist() == library.encode(f" {text}", add_special_tokens=False).ids, text
