@@ -22,8 +22,9 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keelson.llm.array_files import counted, looked_up, mapped, packed, unpacked, write_arrays
+from keelson.llm.array_files import counted, looked_up, packed, unpacked
 from keelson.llm.storage import shared_folder, stored
+from keelson.sources.arrays import mapped, write_arrays
 
 #: No word is a space, so its hash can stand for the end of a text.
 END = xxhash.xxh64_intdigest(b" ")

@@ -105,3 +105,56 @@ def test_monte_carlo_draws_for_each_portfolio(spark):
 def test_returns_skip_a_zero_close(spark):
     frame = spark.createDataFrame([("A", DAYS[0], 0.0), ("A", DAYS[1], 2.0), ("A", DAYS[2], 3.0)], "ticker string, trade_date date, close double")
     assert [r.ret for r in ts.returns(frame).orderBy("trade_date").collect()] == [None, None, 0.5]
+
+
+@pytest.fixture
+def market(spark):
+    """Weights of 40 portfolios and the returns of 12 tickers with gaps; ticker Z has no prices."""
+    draw = np.random.default_rng(8)
+    days = [dt.date(2024, 1, 1) + dt.timedelta(days=i) for i in range(120)]
+    prices = [(f"T{k}", d, float(p)) for k in range(12) for d, p in zip(days, 50 * np.exp(np.cumsum(draw.normal(0, 0.03, 120)))) if draw.random() > 0.02 * k]
+    closes = spark.createDataFrame(prices, "ticker string, trade_date date, close double")
+    held = [(p, f"T{k}", w) for p in range(40) for k, w in zip(draw.permutation(12)[:1 + p % 6], draw.dirichlet(np.ones(1 + p % 6)).tolist())]
+    held += [(40, "Z", 0.5), (40, "T1", 0.5)]
+    return spark.createDataFrame(held, f"{P} long, ticker string, weight double"), ts.returns(closes)
+
+
+def by_key(df, *keys):
+    return df.toPandas().sort_values(list(keys)).reset_index(drop=True)
+
+
+def test_measures_equal_those_of_the_daily_rows(market, monkeypatch):
+    weights, series = market
+    monkeypatch.setattr(risk, "CELLS", 1000)
+    rows = risk.portfolio_series(weights, series).cache()
+    nav, rets = rows.filter("nav is not null").drop("ret"), rows.filter("ret is not null")
+    found = risk.portfolio_measures(weights, series, risk.drawdown_measures, risk.DRAWDOWN)
+    pd.testing.assert_frame_equal(by_key(found.drop("held"), P), by_key(risk.max_drawdown(risk.drawdown(nav)), P))
+    found = risk.portfolio_measures(weights, series.drop("close"), risk.moment_measures, risk.MOMENTS)
+    pd.testing.assert_frame_equal(by_key(found.drop("held"), P), by_key(risk.return_moments(rets), P))
+    pd.testing.assert_frame_equal(by_key(risk.portfolio_var(weights, series), P, "level"), by_key(risk.var_table(rets), P, "level"))
+
+
+def test_tails_of_equal_returns():
+    """The mean below the quantile counts every return that equals it."""
+    found = risk.tail_measures(np.array([[0.0] * 90 + [np.nan] * 10, [-1.0] + [0.5] * 99]), [0.95])
+    assert found["q0"].tolist() == [0.0, 0.5] and found["c0"] == pytest.approx([0.0, 0.485])
+
+
+def exchanged_columns(df):
+    """Columns of every shuffle in the plan."""
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+
+
+def test_no_daily_rows_of_portfolios_are_shuffled(market):
+    weights, series = market
+    found = risk.portfolio_measures(weights, series, risk.drawdown_measures, risk.DRAWDOWN)
+    assert len(exchanged_columns(found)) == 1 and not any("trade_date" in line for line in exchanged_columns(found))
+
+
+@pytest.mark.parametrize("job", ["portfolio_volatility"])
+def test_portfolio_jobs_shuffle_by_portfolio_once(spark, data_dir, job):
+    """Daily rows of portfolios would need a second shuffle, as large as holdings x dates."""
+    found = getattr(markets, job)(spark, data_dir)
+    assert sum(P in line for line in exchanged_columns(found)) == 1
