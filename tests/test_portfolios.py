@@ -153,6 +153,11 @@ def test_no_daily_rows_of_portfolios_are_shuffled(market):
     assert len(exchanged_columns(found)) == 1 and not any("trade_date" in line for line in exchanged_columns(found))
 
 
+def test_pairs_of_tickers_are_not_shuffled(market):
+    found = pairwise_correlations(market[1], "ticker", "trade_date", "ret", tile_keys=3)
+    assert not any("a#" in line for line in exchanged_columns(found)) and found.count() == 66
+
+
 @pytest.mark.parametrize("job", ["portfolio_volatility"])
 def test_portfolio_jobs_shuffle_by_portfolio_once(spark, data_dir, job):
     """Daily rows of portfolios would need a second shuffle, as large as holdings x dates."""
