@@ -158,7 +158,7 @@ def test_pairs_of_tickers_are_not_shuffled(market):
     assert not any("a#" in line for line in exchanged_columns(found)) and found.count() == 66
 
 
-@pytest.mark.parametrize("job", ["portfolio_volatility", "portfolio_drawdowns", "monte_carlo_var", "portfolio_risk_summary"])
+@pytest.mark.parametrize("job", ["portfolio_volatility", "portfolio_drawdowns", "monte_carlo_var", "portfolio_risk_summary", "portfolio_var"])
 def test_portfolio_jobs_shuffle_by_portfolio_once(spark, data_dir, job):
     """Daily rows of portfolios would need a second shuffle, as large as holdings x dates."""
     found = getattr(markets, job)(spark, data_dir)
