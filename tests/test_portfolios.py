@@ -158,6 +158,12 @@ def test_pairs_of_tickers_are_not_shuffled(market):
     assert not any("a#" in line for line in exchanged_columns(found)) and found.count() == 66
 
 
+def test_position_partitions_grow_with_the_rows(spark, monkeypatch):
+    lots = spark.createDataFrame([(p, "A", 1.0, 2.0) for p in range(100)], f"{P} long, ticker string, quantity double, current_price double")
+    monkeypatch.setattr(risk, "LOTS", 5)
+    assert risk.position_weights(lots).rdd.getNumPartitions() == 20
+
+
 @pytest.mark.parametrize("job", ["portfolio_volatility", "portfolio_drawdowns", "monte_carlo_var", "portfolio_risk_summary", "portfolio_var"])
 def test_portfolio_jobs_shuffle_by_portfolio_once(spark, data_dir, job):
     """Daily rows of portfolios would need a second shuffle, as large as holdings x dates."""
