@@ -169,3 +169,10 @@ def test_portfolio_jobs_shuffle_by_portfolio_once(spark, data_dir, job):
     """Daily rows of portfolios would need a second shuffle, as large as holdings x dates."""
     found = getattr(markets, job)(spark, data_dir)
     assert sum(P in line for line in exchanged_columns(found)) == 1
+
+
+@pytest.mark.parametrize("job", ["factor_stress"])
+def test_stress_tests_keep_the_partitions_of_positions(spark, data_dir, monkeypatch, job):
+    monkeypatch.setattr(risk, "LOTS", 100)
+    positions = spark.read.parquet(f"{data_dir}/positions.parquet").count()
+    assert getattr(markets, job)(spark, data_dir).rdd.getNumPartitions() == -(-positions // 100) > 8
