@@ -171,7 +171,7 @@ def test_portfolio_jobs_shuffle_by_portfolio_once(spark, data_dir, job):
     assert sum(P in line for line in exchanged_columns(found)) == 1
 
 
-@pytest.mark.parametrize("job", ["factor_stress"])
+@pytest.mark.parametrize("job", ["factor_stress", "one_factor_stress"])
 def test_stress_tests_keep_the_partitions_of_positions(spark, data_dir, monkeypatch, job):
     monkeypatch.setattr(risk, "LOTS", 100)
     positions = spark.read.parquet(f"{data_dir}/positions.parquet").count()
