@@ -52,12 +52,12 @@ class Forest:
                     found = np.stack([self.share[t, self.nodes(x, t)] for t in range(len(self.share))], axis=1)
                     yield rows.assign(scores=list(found))
 
-        data = df.select(*keep, _values(self.features))
+        data = df.select(*keep, feature_values(self.features))
         kept = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.select(*keep).schema)
         return data.mapInPandas(score, f"{kept}, scores array<double>")
 
 
-def _values(features: Sequence[str]) -> Column:
+def feature_values(features: Sequence[str]) -> Column:
     return F.array(*[F.col(f).cast("double") for f in features]).alias("_x")
 
 
@@ -68,6 +68,15 @@ def _thresholds(df: DataFrame, features: Sequence[str], bins: int) -> list[np.nd
     return [np.unique(row[f] or []) for f in features]
 
 
+def split_values(df: DataFrame, features: Sequence[str], bins: int = 256) -> list[np.ndarray]:
+    """All values of a feature that has fewer than ``bins``, else its quantiles."""
+    shares = [i / bins for i in range(1, bins)]
+    cells = [F.struct(F.lit(i).alias("i"), F.col(f).cast("double").alias("x")) for i, f in enumerate(features)]
+    each = df.select(F.inline(F.array(*cells))).distinct().groupBy("i").agg(F.count("x"), F.percentile_approx("x", shares, 10_000))
+    few = {i: np.unique(x) for i, n, x in each.collect() if n < bins}
+    return [few.get(i, many) for i, many in enumerate(_thresholds(df, features, bins))]
+
+
 def grow_trees(df: DataFrame, features: Sequence[str], counts: str, trees: int, depth: int = 5, label: str = "label",
                class_weights: tuple[float, float] = (1.0, 1.0), per_node: int | None = None, bins: int = 64,
                seed: int = 42) -> Forest:
@@ -86,7 +95,7 @@ def grow_trees(df: DataFrame, features: Sequence[str], counts: str, trees: int,
     size = 2 ** (depth + 1) - 1
     forest = Forest(tuple(features), np.full((trees, size), -1), np.zeros((trees, size)), np.full((trees, size), 0.5))
     weights = np.array(class_weights)
-    data = df.select(_values(features), F.col(label).cast("int").alias("_y"), F.col(counts).alias("_n"))
+    data = df.select(feature_values(features), F.col(label).cast("int").alias("_y"), F.col(counts).alias("_n"))
 
     for level in range(depth):
         first, here = 2 ** level - 1, 2 ** level

@@ -22,6 +22,7 @@ from ..functions.columns import guarded_corr
 from ..operators import evaluation as ev
 from ..operators import importance as imp
 from ..operators import models as ml
+from ..operators.deep_forest import DeepForest, grow_deep_forest
 from ..operators.forest import grow_trees, resample_counts
 from ..operators.resampling import bootstrap_logistic, resampled_auc
 from ..plans import survey
@@ -336,22 +337,74 @@ def grid_search(spark: SparkSession, root: str, models_dir: str | None = None) -
     """Mean validation AUC of every setting. Each model's best setting is
     refitted on all training rows and kept below ``models_dir``, by default a
     new folder below the checkpoint folder; ``scored_by`` reads it back."""
-    def one_setting(item):
-        model, setting = item
-        vals = [r[3] for r in _cv(spark, root, model, setting) if r[3] is not None]
-        return (model, setting, sum(vals) / len(vals) if vals else None)
-
     folds = folds_table(spark, root)
-    tried = _parallel(one_setting, [(m, s) for m, grid in GRIDS.items() for s in grid], workers=2)
+    tried = [x[1:] for x in _mean_fold_aucs(spark, root, [("B", m) for m in GRIDS])]
     chosen = {m: best_setting([(auc, s) for own, s, auc in tried if own == m]) for m in GRIDS}
     models_dir = models_dir or f"{checkpoint_dir(spark)}/models-{uuid.uuid4().hex}"
     feats = kept_features(split_frame(spark, root))
     for model, (_, setting) in chosen.items():
-        keep_model(spark, *_fitted(model, folds, feats, setting), f"{models_dir}/{model}")
+        keep_model(spark, *_chosen(model, folds, feats, setting), f"{models_dir}/{model}")
     rows = [(m, "none" if s is None else str(s), auc, s == chosen[m][1]) for m, s, auc in tried]
     return spark.createDataFrame(rows, "model string, setting string, mean_val_auc double, chosen boolean")
 
 
+def _mean_fold_aucs(spark: SparkSession, root: str, models: list[tuple[str, str]]) -> list[tuple]:
+    """(feature set, model, setting, mean validation AUC) of every setting of
+    each (feature set, model). A forest grown without a depth limit holds the
+    trees of every smaller depth, so each fold grows one."""
+    items = [(fs, m, s) for fs, m in models for s in ([GRIDS[m]] if m == "forest" else GRIDS.get(m, [None]))]
+
+    def one(item):
+        fs, model, setting = item
+        if model == "forest":
+            return [(fs, model, s, _mean(aucs)) for s, aucs in zip(setting, zip(*_forest_cv(spark, root, fs, setting)))]
+        return [(fs, model, setting, _mean(r[3] for r in _cv(spark, root, model, setting, feature_set=fs)))]
+
+    return [x for found in _parallel(one, items, workers=2) for x in found]
+
+
+def _mean(values) -> float | None:
+    known = [v for v in values if v is not None]
+    return sum(known) / len(known) if known else None
+
+
+def _forest_cv(spark: SparkSession, root: str, feature_set: str, depths) -> list[list]:
+    """Per fold: the validation AUC of the forest at each of ``depths``."""
+    folds = folds_table(spark, root)
+    feats = kept_features(split_frame(spark, root), feature_set)
+    deepest = None if None in depths else max(depths)
+
+    def one_fold(k):
+        pp, forest = _deep_forest(folds.filter(F.col("fold") != k), feats, deepest)
+        held = pp.transform(folds.filter(F.col("fold") == k))
+        scored = forest.scores(held, ID, depths).join(held.select(ID, "label"), ID)
+        each = scored.select("label", F.posexplode("scores").alias("setting", "score")).checkpoint()
+        found = dict(ev.auc(each, by=["setting"]).collect())
+        return [found.get(i) for i in range(len(depths))]
+
+    return _parallel(one_fold, range(1, FOLDS + 1))
+
+
+def _deep_forest(train: DataFrame, feats, depth: int | None) -> tuple[ml.Preprocess, DeepForest]:
+    pp = ml.Preprocess.fit(train, feats, scale=False)
+    weights = ml.balanced_weights(train)
+    return pp, grow_deep_forest(pp.transform(train), ID, feats, FOREST_TREES, depth,
+                                class_weights=(weights.get(0, 1.0), weights.get(1, 1.0)), seed=SEED)
+
+
+def _chosen(model: str, train: DataFrame, feats, setting):
+    """Preprocessing and model of a chosen setting, fitted as in its folds."""
+    return _deep_forest(train, feats, setting) if model == "forest" else _fitted(model, train, feats, setting)
+
+
+def _predict(model, rows: DataFrame, feats, keep=(ID, "label")) -> DataFrame:
+    """``ml.predict`` for forests without a depth limit too."""
+    if not isinstance(model, DeepForest):
+        return ml.predict(model, rows, feats, keep)
+    score = F.col("scores")[0]
+    return rows.select(*keep).join(model.scores(rows, ID), ID).select(*keep, score.alias("score"), (score >= 0.5).cast("int").alias("prediction"))
+
+
 def best_setting(tried: list[tuple]) -> tuple:
     """The (mean AUC, setting) with the highest mean; of equal ones the simplest."""
     return min(tried, key=lambda x: (-(x[0] if x[0] is not None else -1.0), _simplicity(x[1])))
@@ -367,8 +420,11 @@ def scored_by(spark: SparkSession, path: str, rows: DataFrame, keep=(ID, "label"
     """Scores of ``rows`` by a model that ``keep_model`` wrote."""
     kept = spark.read.json(f"{path}/preprocess").first()
     pp = ml.Preprocess(**json.loads(kept["preprocess"]))
-    model = getattr(classification, kept["kind"]).load(f"{path}/model")
-    return ml.predict(model, pp.transform(rows), list(pp.features), keep)
+    if kept["kind"] == DeepForest.__name__:
+        model = DeepForest.load(spark, f"{path}/model")
+    else:
+        model = getattr(classification, kept["kind"]).load(f"{path}/model")
+    return _predict(model, pp.transform(rows), list(pp.features), keep)
 
 
 def _simplicity(setting):

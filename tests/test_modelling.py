@@ -174,3 +174,18 @@ def test_model_run_writes_its_tables_and_keeps_its_models(spark, data_dir, tmp_p
     again = modelling.scored_by(spark, f"{tmp_path}/models/logistic", test).collect()
     expected = {r.pid: r.score for r in predictions.filter("feature_set = 'B' and model = 'logistic'").collect()}
     assert {r.pid: r.score for r in again} == pytest.approx(expected)
+
+
+def test_grid_search_grows_one_forest_for_all_depths(spark, data_dir, tmp_path, monkeypatch):
+    from keelson.plans import modelling
+
+    grown, grow = [], modelling.grow_deep_forest
+    monkeypatch.setattr(modelling, "GRIDS", {"forest": [2, None]})
+    monkeypatch.setattr(modelling, "FOREST_TREES", 10)
+    monkeypatch.setattr(modelling, "grow_deep_forest", lambda *args, **more: grown.append(args[4]) or grow(*args, **more))
+    grid = modelling.grid_search(spark, data_dir, str(tmp_path)).collect()
+    assert {r.setting for r in grid} == {"2", "none"} and all(0 <= r.mean_val_auc <= 1 for r in grid)
+    assert grown[:-1] == [None] * modelling.FOLDS and str(grown[-1]).lower() == next(r.setting for r in grid if r.chosen)
+    test = modelling.labelled(spark, data_dir).filter("split = 'test'")
+    scored = modelling.scored_by(spark, f"{tmp_path}/forest", test).collect()
+    assert len(scored) == test.count() and all(0 <= r.score <= 1 for r in scored)
