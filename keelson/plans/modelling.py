@@ -580,18 +580,11 @@ def survey_model_comparison(spark: SparkSession, root: str, out_dir: str | None
     train, test = s.filter(F.col("split") == "train"), s.filter(F.col("split") == "test")
     folds_table(spark, root)
     out_dir = out_dir or f"{checkpoint_dir(spark)}/model-runs"
-    combos = [(fs, model, setting) for fs in ("A", "B") for model in ("baseline", *GRIDS) for setting in GRIDS.get(model, [None])]
-
-    def mean_cv(item):
-        fs, model, setting = item
-        vals = [r[3] for r in _cv(spark, root, model, setting, feature_set=fs) if r[3] is not None]
-        return sum(vals) / len(vals) if vals else None
-
-    means = dict(zip(combos, _parallel(mean_cv, combos, workers=2)))
-    tried = [(fs, model, "none" if setting is None else str(setting), auc) for (fs, model, setting), auc in means.items()]
+    models = [(fs, model) for fs in ("A", "B") for model in ("baseline", *GRIDS)]
+    means = _mean_fold_aucs(spark, root, models)
+    tried = [(fs, model, "none" if setting is None else str(setting), auc) for fs, model, setting, auc in means]
     append_run(spark.createDataFrame(tried, "feature_set string, model string, setting string, mean_val_auc double"), f"{out_dir}/cv_metrics")
-    chosen = [(fs, model, best_setting([(auc, x) for (a, b, x), auc in means.items() if (a, b) == (fs, model)]))
-              for fs in ("A", "B") for model in ("baseline", *GRIDS)]
+    chosen = [(fs, model, best_setting([(auc, x) for a, b, x, auc in means if (a, b) == (fs, model)])) for fs, model in models]
 
     def test_scores(item):
         fs, model, (cv_auc, setting) = item
@@ -599,8 +592,10 @@ def survey_model_comparison(spark: SparkSession, root: str, out_dir: str | None
         if model == "baseline":
             p, weights = _scores(model, train, test, feats), []
         else:
-            pp, m = _fitted(model, train, feats, setting)
-            p = ml.predict(m, pp.transform(test), feats, (ID, "label"))
+            pp, m = _chosen(model, train, feats, setting)
+            if model == "forest":
+                m.parts = m.parts.checkpoint()
+            p = _predict(m, pp.transform(test), feats)
             weights = [abs(float(w)) for w in (m.coefficients if model == "logistic" else m.featureImportances).toArray()]
         p = p.select(F.lit(fs).alias("feature_set"), F.lit(model).alias("model"), ID, "label", "score", "prediction").checkpoint()
         ap = ev.pr_curve(p).select("ap").first()
