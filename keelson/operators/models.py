@@ -125,7 +125,7 @@ def fit_forest(train: DataFrame, features: Sequence[str], label: str = "label",
     rf = RandomForestClassifier(featuresCol="_x", labelCol=label, weightCol="_w", impurity="gini", numTrees=trees,
                                 maxDepth=min(depth or 30, 30), featureSubsetStrategy=subset, maxBins=256,
                                 minInstancesPerNode=min_leaf,
-                                bootstrap=True, seed=seed)
+                                bootstrap=True, seed=seed, cacheNodeIds=True)
     return rf.fit(data)
 
 

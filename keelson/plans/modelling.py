@@ -24,6 +24,7 @@ from ..operators import importance as imp
 from ..operators import models as ml
 from ..operators.deep_forest import DeepForest, grow_deep_forest
 from ..operators.forest import grow_trees, resample_counts
+from ..operators.leaf_sets import LeafSets
 from ..operators.resampling import bootstrap_logistic, resampled_auc
 from ..plans import survey
 from ..session import checkpoint_dir
@@ -650,8 +651,11 @@ def _permutation_drop(train: DataFrame, held: DataFrame, feats, repeats: int, mo
         pp, m = _fitted(model, train, feats, None)
     held_t = pp.transform(held).select(ID, "label", *feats).checkpoint()
     base = ev.auc(ml.predict(m, held_t, feats, (ID, "label"))).first()["auc"]
-    copies = imp.permuted_copies(held_t, ID, permuted or feats, SEED, repeats)
-    scored = ml.predict(m, copies, feats, (ID, "label", "feature", "repeat"))
+    if model == "forest":
+        scored = imp.permuted_scores(LeafSets.of(train.sparkSession, m), held_t, ID, feats, permuted or feats, SEED, repeats)
+    else:
+        copies = imp.permuted_copies(held_t, ID, permuted or feats, SEED, repeats)
+        scored = ml.predict(m, copies, feats, (ID, "label", "feature", "repeat"))
     per = ev.auc(scored, ["feature", "repeat"]).groupBy("feature").agg(F.avg("auc"), F.stddev_pop("auc"))
     return m, base, {f: (auc, sd) for f, auc, sd in per.collect()}
 
@@ -667,7 +671,9 @@ def permutation_importance(spark: SparkSession, root: str) -> DataFrame:
     with another; features that share information hide each other's losses."""
     s = labelled(spark, root)
     feats = kept_features(s)
-    folds = folds_table(spark, root)
+    # Each fit reads its rows many times, but few of their columns.
+    s = s.select(ID, "label", "split", *feats).persist()
+    folds = folds_table(spark, root).select(ID, "label", "fold", *feats).persist()
     pairs = [(a, b) for i, a in enumerate(feats) for b in feats[:i]]
     related = folds.agg(*[F.abs(guarded_corr(a, b)) for a, b in pairs]).first()
     masking = max(zip((r or 0.0 for r in related), pairs))[1][0]
@@ -680,7 +686,10 @@ def permutation_importance(spark: SparkSession, root: str) -> DataFrame:
         return _permutation_drop(folds.filter(F.col("fold") != k), folds.filter(F.col("fold") == k), own, FOLD_REPEATS)
 
     items = [("test", 0, feats)] + [(scope, k, own) for scope, own in (("cv", feats), ("cv_unmasked", fewer)) for k in range(1, FOLDS + 1)]
-    rows = [(scope, k, f, base, *permuted[f]) for (scope, k, own), (_, base, permuted) in zip(items, _parallel(one, items))
+    found = _parallel(one, items, workers=4)
+    s.unpersist()
+    folds.unpersist()
+    rows = [(scope, k, f, base, *permuted[f]) for (scope, k, own), (_, base, permuted) in zip(items, found)
             for f in own if base is not None and f in permuted]
     df = spark.createDataFrame(rows, "scope string, fold int, feature string, base double, permuted double, sd double")
     drop = F.col("base") - F.col("permuted")
