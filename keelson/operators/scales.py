item_total_correlation: aggregate one correlation for all items

Symptom: item_total_correlation took 45.2 CPU seconds for 38,116 survey rows, and 8.1 for a tenth of them.
Evidence: the plan had three regression functions for each of 64 items, and each repeated the recoding of every item of its scale. One task took 16.9 s, while only 3.7 MB were shuffled.
Fix: items are recoded once, every row becomes one short row per item, and a single correlation is grouped by item. Items without any rows stay in the result.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 970 -> 166 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.02 -> 0.02 GB, longest task 50 -> 3 s, peak JVM execution memory of a task 68 -> 35 MB; at 6 GB of input CPU 1615 -> 252 s, shuffle 0.23 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 80 -> 6 s, peak JVM execution memory of a task 72 -> 38 MB; with hot keys, at 1 GB of input CPU 919 -> 161 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.02 -> 0.02 GB, longest task 48 -> 3 s, peak JVM execution memory of a task 68 -> 35 MB.

@@ -124,23 +124,32 @@ def _val(s: Scale, item: str, reverse: bool, flip: dict[str, Sequence[str]] | No
     return v
 
 
+def _with_all(found: DataFrame, labels: Sequence[Column]) -> DataFrame:
+    """``found`` joined by its column ``pos`` to the struct at that place of
+    ``labels``; a label that got no rows stays, with nulls."""
+    wanted = found.sparkSession.range(0, 1, 1, 1).select(F.posexplode(F.array(*labels)).alias("pos", "label"))
+    return wanted.join(F.broadcast(found), "pos", "left").select("label.*", *[c for c in found.columns if c != "pos"])
+
+
 def item_total(df: DataFrame, scales: Sequence[Scale], reverse: bool = True) -> DataFrame:
     """Correlation of each item with the mean of the scale's other items on
-    complete rows (scales of two or more items)."""
-    aggs, rows = [], []
-    for s in scales:
-        if len(s.items) < 2:
-            continue
-        vals = [item_value(s, i, reverse) for i in s.items]
-        ok = _complete(vals)
-        total = sum(vals[1:], vals[0])
-        aggs.append(F.count_if(ok).alias(f"{s.name}__n"))
-        for j, (item, v) in enumerate(zip(s.items, vals)):
-            rest = (total - v) / (len(vals) - 1)
-            aggs.append(guarded_corr(F.when(ok, v), F.when(ok, rest)).alias(f"{s.name}__r{j}"))
-            rows.append(F.struct(F.lit(s.name).alias("scale"), F.lit(item).alias("item"),
-                                 F.col(f"{s.name}__n").alias("n"), F.col(f"{s.name}__r{j}").alias("r")))
-    return df.agg(*aggs).select(F.inline(F.array(*rows)))
+    complete rows (scales of two or more items).
+
+    Every row is turned into one short row per item, so that there is a single
+    correlation to aggregate however many items the scales have."""
+    used = [(s, j, item) for s in scales if len(s.items) > 1 for j, item in enumerate(s.items)]
+    answers = df.select(*[item_value(s, item, reverse).alias(f"{s.name}__{j}") for s, j, item in used])
+    totals = {s.name: sum([F.col(f"{s.name}__{j}") for j in range(1, len(s.items))], F.col(f"{s.name}__0")) for s, _, _ in used}
+    answers = answers.withColumns({f"{name}__total": total for name, total in totals.items()})  # null on incomplete rows
+    pairs = []
+    for pos, (s, j, _) in enumerate(used):
+        v = F.col(f"{s.name}__{j}")
+        pairs.append(F.struct(F.lit(pos).alias("pos"), v.alias("value"),
+                              ((F.col(f"{s.name}__total") - v) / (len(s.items) - 1)).alias("rest")))
+    found = (answers.select(F.inline(F.array(*pairs))).groupBy("pos")
+             .agg(F.count("rest").alias("n"), guarded_corr("value", "rest").alias("r")))
+    labels = [F.struct(F.lit(s.name).alias("scale"), F.lit(item).alias("item")) for s, _, item in used]
+    return _with_all(found, labels).select("scale", "item", F.coalesce("n", F.lit(0)).alias("n"), "r")
 
 
 def alpha_if_deleted(df: DataFrame, scales: Sequence[Scale], reverse: bool = True) -> DataFrame:

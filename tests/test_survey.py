@@ -3,7 +3,7 @@ from pyspark.sql import functions as F
 
 from keelson.operators import relational as rel
 from keelson.operators import stats
-from keelson.operators.scales import Scale, cronbach_alpha, scale_score
+from keelson.operators.scales import Scale, cronbach_alpha, item_total, scale_score
 from keelson.plans import survey
 
 
@@ -46,6 +46,43 @@ def test_alpha_matches_formula(spark):
     assert a == pytest.approx(expect)
 
 
+# Made-up answers: nulls, missing codes, a value out of range, a row that comes twice and an item that never varies.
+ANSWERS = [(1, 2, 4, 2), (2, 2, 3, 2), (4, 3, 1, 2), (4, 3, 1, 2), (3, 4, 2, 2), (9, 1, 4, 2), (2, -9, 3, 2), (None, 1, 2, 2), (1, 4, None, 2), (None, None, -9, 2), (3, 3, 2, None)]
+ANSWER_SCALES = [Scale("s", ("a", "b", "c"), 1, 4, reverse=("c",)), Scale("flat", ("a", "d"), 1, 4), Scale("one", ("b",), 1, 4)]
+
+
+def _complete_answers(scale, names):
+    """Complete rows of ANSWERS on the named items, reversed as the scale says."""
+    import numpy as np
+    rows = [[None if r["abcd".index(i)] in (None, -9) else r["abcd".index(i)] for i in names] for r in ANSWERS]
+    return np.array([[5 - v if i in scale.reverse else v for i, v in zip(names, r)] for r in rows if None not in r], dtype=float)
+
+
+def test_item_total_correlation_of_complete_rows(spark):
+    import numpy as np
+    df = spark.createDataFrame(ANSWERS, "a long, b long, c long, d long")
+    found = [tuple(r) for r in item_total(df, ANSWER_SCALES).collect()]
+    m = _complete_answers(ANSWER_SCALES[0], "abc")
+    expect = [("s", i, len(m), pytest.approx(np.corrcoef(m[:, j], np.delete(m, j, 1).mean(axis=1))[0, 1])) for j, i in enumerate("abc")]
+    assert found == [*expect, ("flat", "a", 8, None), ("flat", "d", 8, None)]
+
+
+def test_item_total_without_rows_keeps_every_item(spark):
+    df = spark.createDataFrame([], "a long, b long, c long, d long")
+    assert [tuple(r) for r in item_total(df, ANSWER_SCALES).collect()] == [
+        ("s", "a", 0, None), ("s", "b", 0, None), ("s", "c", 0, None), ("flat", "a", 0, None), ("flat", "d", 0, None)]
+
+
+def _aggregates(df, function):
+    """How often the plan works out an aggregate function."""
+    return df._jdf.queryExecution().optimizedPlan().toString().count(f"{function}(")
+
+
+def test_item_total_has_one_correlation_for_all_items(spark):
+    df = spark.createDataFrame(ANSWERS, "a long, b long, c long, d long")
+    assert _aggregates(item_total(df, ANSWER_SCALES), "regr_sxy") == 1
+
+
 def test_group_mode_smallest_on_ties(spark):
     df = spark.createDataFrame([(1, 3), (1, 2), (1, 3), (1, 2), (2, None)], "g long, v long")
     out = {r.g: r for r in stats.group_mode(df, ["g"], "v").collect()}
