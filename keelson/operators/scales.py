reverse_item_audit: aggregate alpha and target correlation once for all scales

Symptom: reverse_item_audit did not finish on 2,001 people: the driver went past 1,500 MB, after 12.1 CPU seconds.
Evidence: alpha had a variance for every item, the target correlation 36 regression functions, each repeating the recoding of its items; and item means were looked up after removing repeats over all 48 columns.
Fix: every row becomes one row per scale, so alpha and the correlations are aggregated once and grouped by scale. Item means drop repeats by person over the columns they need; the modelling frame has already refused differing rows of a person.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1128 -> 290 s, shuffle 0.15 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 59 -> 3 s, peak JVM execution memory of a task 114 -> 101 MB; at 6 GB of input CPU 1675 -> 632 s, shuffle 0.99 -> 0.86 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.32 GB, longest task 76 -> 9 s, peak JVM execution memory of a task 132 -> 132 MB; with hot keys, at 1 GB of input CPU 1051 -> 364 s, shuffle 0.15 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 54 -> 4 s, peak JVM execution memory of a task 114 -> 101 MB.

@@ -97,24 +97,9 @@ def alpha_aggs(tag: str, vals: Sequence[Column]) -> list[Column]:
             F.var_samp(F.when(ok, total)).alias(f"{tag}__tv")]
 
 
-def alpha_from(tag: str, k: int) -> Column:
+def alpha_from(tag: str, k: Column) -> Column:
     n, iv, tv = F.col(f"{tag}__n"), F.col(f"{tag}__iv"), F.col(f"{tag}__tv")
-    return F.when((F.lit(k) >= 2) & (n >= 2) & (tv > 0), F.lit(k / (k - 1) if k > 1 else 0.0) * (1 - iv / tv))
-
-
-def cronbach_alpha(df: DataFrame, scales: Sequence[Scale], reverse: bool = True,
-                   flip: dict[str, Sequence[str]] | None = None) -> DataFrame:
-    """Alpha of each scale on its complete rows, from one aggregate pass.
-    ``flip`` reverses further items per scale."""
-    aggs, rows = [], []
-    for s in scales:
-        vals = [_val(s, i, reverse, flip) for i in s.items]
-        aggs += alpha_aggs(s.name, vals)
-    out = df.agg(*aggs)
-    for s in scales:
-        rows.append(F.struct(F.lit(s.name).alias("scale"), F.lit(len(s.items)).alias("k"),
-                             F.col(f"{s.name}__n").alias("n"), alpha_from(s.name, len(s.items)).alias("alpha")))
-    return out.select(F.inline(F.array(*rows)))
+    return F.when((k >= 2) & (n >= 2) & (tv > 0), k / (k - 1) * (1 - iv / tv))
 
 
 def _val(s: Scale, item: str, reverse: bool, flip: dict[str, Sequence[str]] | None) -> Column:
@@ -124,11 +109,40 @@ def _val(s: Scale, item: str, reverse: bool, flip: dict[str, Sequence[str]] | No
     return v
 
 
-def _with_all(found: DataFrame, labels: Sequence[Column]) -> DataFrame:
-    """``found`` joined by its column ``pos`` to the struct at that place of
-    ``labels``; a label that got no rows stays, with nulls."""
-    wanted = found.sparkSession.range(0, 1, 1, 1).select(F.posexplode(F.array(*labels)).alias("pos", "label"))
-    return wanted.join(F.broadcast(found), "pos", "left").select("label.*", *[c for c in found.columns if c != "pos"])
+def _item_values(df: DataFrame, scales: Sequence[Scale], reverse: bool = True,
+                 flip: dict[str, Sequence[str]] | None = None) -> DataFrame:
+    """The values of each scale's items, named by scale and place in it."""
+    return df.select(*[_val(s, item, reverse, flip).alias(f"{s.name}__{j}") for s in scales for j, item in enumerate(s.items)])
+
+
+def _row_per_scale(values: DataFrame, scales: Sequence[Scale]) -> tuple[DataFrame, list[Column]]:
+    """One row per scale for each row of item values: the scale's place
+    ``pos``, its number of items ``k`` and the values, which are also returned
+    as columns. Shorter scales are filled up with zeros; constants add nothing
+    to variances."""
+    widest = max(len(s.items) for s in scales)
+    rows = [F.struct(F.lit(pos).alias("pos"), F.lit(len(s.items)).alias("k"),
+                     *[(F.col(f"{s.name}__{j}") if j < len(s.items) else F.lit(0.0)).alias(f"v{j}") for j in range(widest)])
+            for pos, s in enumerate(scales)]
+    return values.select(F.inline(F.array(*rows))), [F.col(f"v{j}") for j in range(widest)]
+
+
+def with_all(labels: Sequence[Column], found: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The structs ``labels`` as rows, joined to what was found for them; a
+    label that got no rows stays, with nulls."""
+    wanted = found.sparkSession.range(0, 1, 1, 1).select(F.inline(F.array(*labels)))
+    return wanted.join(F.broadcast(found), list(on), "left")
+
+
+def cronbach_alpha(df: DataFrame, scales: Sequence[Scale], reverse: bool = True,
+                   flip: dict[str, Sequence[str]] | None = None) -> DataFrame:
+    """Alpha of each scale on its complete rows, from one aggregate pass.
+    ``flip`` reverses further items per scale."""
+    answers, vals = _row_per_scale(_item_values(df, scales, reverse, flip), scales)
+    found = answers.groupBy("pos").agg(*alpha_aggs("scale", vals))
+    labels = [F.struct(F.lit(pos).alias("pos"), F.lit(s.name).alias("scale"), F.lit(len(s.items)).alias("k")) for pos, s in enumerate(scales)]
+    return with_all(labels, found, ["pos"]).select(
+        "scale", "k", F.coalesce("scale__n", F.lit(0)).alias("n"), alpha_from("scale", F.col("k")).alias("alpha"))
 
 
 def item_total(df: DataFrame, scales: Sequence[Scale], reverse: bool = True) -> DataFrame:
@@ -137,19 +151,18 @@ def item_total(df: DataFrame, scales: Sequence[Scale], reverse: bool = True) ->
 
     Every row is turned into one short row per item, so that there is a single
     correlation to aggregate however many items the scales have."""
-    used = [(s, j, item) for s in scales if len(s.items) > 1 for j, item in enumerate(s.items)]
-    answers = df.select(*[item_value(s, item, reverse).alias(f"{s.name}__{j}") for s, j, item in used])
-    totals = {s.name: sum([F.col(f"{s.name}__{j}") for j in range(1, len(s.items))], F.col(f"{s.name}__0")) for s, _, _ in used}
-    answers = answers.withColumns({f"{name}__total": total for name, total in totals.items()})  # null on incomplete rows
-    pairs = []
-    for pos, (s, j, _) in enumerate(used):
-        v = F.col(f"{s.name}__{j}")
-        pairs.append(F.struct(F.lit(pos).alias("pos"), v.alias("value"),
-                              ((F.col(f"{s.name}__total") - v) / (len(s.items) - 1)).alias("rest")))
-    found = (answers.select(F.inline(F.array(*pairs))).groupBy("pos")
+    used = [s for s in scales if len(s.items) > 1]
+    totals = {f"{s.name}__total": sum([F.col(f"{s.name}__{j}") for j in range(1, len(s.items))], F.col(f"{s.name}__0")) for s in used}
+    values = _item_values(df, used, reverse).withColumns(totals)  # a total is null on incomplete rows
+    pairs, labels = [], []
+    for s in used:
+        for j, item in enumerate(s.items):
+            pos, v = F.lit(len(pairs)).alias("pos"), F.col(f"{s.name}__{j}")
+            pairs.append(F.struct(pos, v.alias("value"), ((F.col(f"{s.name}__total") - v) / (len(s.items) - 1)).alias("rest")))
+            labels.append(F.struct(pos, F.lit(s.name).alias("scale"), F.lit(item).alias("item")))
+    found = (values.select(F.inline(F.array(*pairs))).groupBy("pos")
              .agg(F.count("rest").alias("n"), guarded_corr("value", "rest").alias("r")))
-    labels = [F.struct(F.lit(s.name).alias("scale"), F.lit(item).alias("item")) for s, _, item in used]
-    return _with_all(found, labels).select("scale", "item", F.coalesce("n", F.lit(0)).alias("n"), "r")
+    return with_all(labels, found, ["pos"]).select("scale", "item", F.coalesce("n", F.lit(0)).alias("n"), "r")
 
 
 def alpha_if_deleted(df: DataFrame, scales: Sequence[Scale], reverse: bool = True) -> DataFrame:
@@ -164,8 +177,8 @@ def alpha_if_deleted(df: DataFrame, scales: Sequence[Scale], reverse: bool = Tru
         for j, item in enumerate(s.items):
             tag = f"{s.name}__d{j}"
             aggs += alpha_aggs(tag, vals[:j] + vals[j + 1:])
-            without = alpha_from(tag, len(vals) - 1)
-            full = alpha_from(f"{s.name}__full", len(vals))
+            without = alpha_from(tag, F.lit(len(vals) - 1))
+            full = alpha_from(f"{s.name}__full", F.lit(len(vals)))
             rows.append(F.struct(F.lit(s.name).alias("scale"), F.lit(item).alias("item"),
                                  F.col(f"{tag}__n").alias("n"), without.alias("alpha_without"),
                                  full.alias("alpha_full"), (without - full).alias("gain")))

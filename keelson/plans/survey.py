@@ -18,7 +18,7 @@ from ..functions.columns import guarded_corr
 from ..operators import quality as dq
 from ..operators import relational as rel
 from ..operators import stats
-from ..operators.scales import Scale, alpha_if_deleted, cronbach_alpha, item_total, items, scale_score
+from ..operators.scales import Scale, alpha_if_deleted, cronbach_alpha, item_total, items, scale_score, with_all
 from ..sources.runs import append_run
 from ..sources.tables import Tables, table_path
 from ..sources.text_files import read_file
@@ -381,17 +381,17 @@ def reverse_item_audit(spark: SparkSession, root: str) -> DataFrame:
     fr = frame(spark, root).select(ID, "target")
     plain = [Scale(s.name, s.items, s.lo, s.hi) for s in W5_SCALES]
     flipped = [Scale(s.name, s.items, s.lo, s.hi, reverse=tuple(flagged[s.name])) for s in W5_SCALES]
-    means = t.survey_w5.distinct().select(
+    # The frame has stopped on ids with differing rows, so any row of an id will do.
+    means = t.survey_w5.select(
         ID, *[scale_score(s, w5.columns).alias(f"b_{s.name}") for s in plain],
-        *[scale_score(s, w5.columns).alias(f"a_{s.name}") for s in flipped])
-    j = fr.join(means, ID)
-    corr = j.agg(*[guarded_corr(f"b_{s.name}", "target").alias(f"b_{s.name}") for s in plain],
-                 *[guarded_corr(f"a_{s.name}", "target").alias(f"a_{s.name}") for s in plain])
-    rows = F.array(*[F.struct(F.lit(s.name).alias("scale"),
-                              F.array(*[F.lit(i) for i in flagged[s.name]]).cast("array<string>").alias("flagged"),
-                              F.col(f"b_{s.name}").alias("r_target_before"),
-                              F.col(f"a_{s.name}").alias("r_target_after")) for s in plain])
-    return (corr.select(F.inline(rows)).join(before, "scale").join(after, "scale")
+        *[scale_score(s, w5.columns).alias(f"a_{s.name}") for s in flipped]).dropDuplicates([ID])
+    each = F.array(*[F.struct(F.lit(s.name).alias("scale"), F.col(f"b_{s.name}").alias("before"),
+                              F.col(f"a_{s.name}").alias("after")) for s in plain])
+    corr = fr.join(means, ID).select("target", F.inline(each)).groupBy("scale").agg(
+        guarded_corr("before", "target").alias("r_target_before"), guarded_corr("after", "target").alias("r_target_after"))
+    rows = [F.struct(F.lit(s.name).alias("scale"),
+                     F.array(*[F.lit(i) for i in flagged[s.name]]).cast("array<string>").alias("flagged")) for s in plain]
+    return (with_all(rows, corr, ["scale"]).join(before, "scale").join(after, "scale")
             .select("scale", "flagged", "alpha_before", "alpha_after", "r_target_before", "r_target_after"))
 
 

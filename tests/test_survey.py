@@ -78,6 +78,40 @@ def _aggregates(df, function):
     return df._jdf.queryExecution().optimizedPlan().toString().count(f"{function}(")
 
 
+def test_alpha_of_complete_rows(spark):
+    df = spark.createDataFrame(ANSWERS, "a long, b long, c long, d long")
+
+    def expected(scale):
+        m = _complete_answers(scale, scale.items)
+        k = len(scale.items)
+        return pytest.approx(k / (k - 1) * (1 - m.var(axis=0, ddof=1).sum() / m.sum(axis=1).var(ddof=1)))
+
+    s, flat, _ = ANSWER_SCALES
+    assert [tuple(r) for r in cronbach_alpha(df, ANSWER_SCALES).collect()] == [("s", 3, 7, expected(s)), ("flat", 2, 8, expected(flat)), ("one", 1, 9, None)]
+    flipped = cronbach_alpha(df, ANSWER_SCALES, reverse=False, flip={"s": ["a"]}).collect()[0]
+    assert flipped.alpha == expected(Scale("s", ("a", "b", "c"), 1, 4, reverse=("a",)))
+    assert [tuple(r) for r in cronbach_alpha(df.limit(0), ANSWER_SCALES).collect()] == [("s", 3, 0, None), ("flat", 2, 0, None), ("one", 1, 0, None)]
+
+
+def test_alpha_aggregates_once_for_all_scales(spark):
+    df = spark.createDataFrame(ANSWERS, "a long, b long, c long, d long")
+    assert _aggregates(cronbach_alpha(df, ANSWER_SCALES), "var_samp") == 4  # the widest scale's three items and their sum
+
+
+def test_reversed_items_and_the_target(spark, data_dir):
+    audit = survey.reverse_item_audit(spark, data_dir)
+    assert _aggregates(audit, "regr_sxy") == 2  # before and after reversing, for all scales at once
+    found = {r.scale: r for r in audit.collect()}
+    assert list(found) == [s.name for s in survey.W5_SCALES]
+    f = survey.frame(spark, data_dir)
+    for s in survey.W5_SCALES:
+        r, scored = found[s.name], f.filter(F.col(s.name).isNotNull())
+        if not s.reverse:
+            assert r.r_target_before == pytest.approx(scored.corr(s.name, "target"))
+        if not r.flagged:
+            assert (r.alpha_after, r.r_target_after) == pytest.approx((r.alpha_before, r.r_target_before))
+
+
 def test_item_total_has_one_correlation_for_all_items(spark):
     df = spark.createDataFrame(ANSWERS, "a long, b long, c long, d long")
     assert _aggregates(item_total(df, ANSWER_SCALES), "regr_sxy") == 1
