alpha_if_deleted: aggregate variances once for all subsets of items

Symptom: alpha_if_deleted took 99 to 107 CPU seconds in its tasks for 38,116 survey rows of a megabyte.
Evidence: almost all of it was in the three tasks that aggregate a variance for each item of each of 64 subsets; reading the tables and removing repeats took under 3 s.
Fix: every row counts once for each item left out and once with all items, and one set of variances is grouped by scale and item left out.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1177 -> 153 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.02 -> 0.02 GB, longest task 54 -> 3 s, peak JVM execution memory of a task 68 -> 67 MB; at 6 GB of input CPU 1839 -> 245 s, shuffle 0.23 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 84 -> 4 s, peak JVM execution memory of a task 72 -> 67 MB; with hot keys, at 1 GB of input CPU 1044 -> 154 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.02 -> 0.02 GB, longest task 53 -> 3 s, peak JVM execution memory of a task 68 -> 67 MB.

@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import guarded_corr
@@ -167,19 +167,20 @@ def item_total(df: DataFrame, scales: Sequence[Scale], reverse: bool = True) ->
 
 def alpha_if_deleted(df: DataFrame, scales: Sequence[Scale], reverse: bool = True) -> DataFrame:
     """Alpha without each item, complete rows chosen again for every subset;
-    with the full alpha and the gain (scales of three or more items)."""
-    aggs, rows = [], []
-    for s in scales:
-        if len(s.items) < 3:
-            continue
-        vals = [item_value(s, i, reverse) for i in s.items]
-        aggs += alpha_aggs(f"{s.name}__full", vals)
-        for j, item in enumerate(s.items):
-            tag = f"{s.name}__d{j}"
-            aggs += alpha_aggs(tag, vals[:j] + vals[j + 1:])
-            without = alpha_from(tag, F.lit(len(vals) - 1))
-            full = alpha_from(f"{s.name}__full", F.lit(len(vals)))
-            rows.append(F.struct(F.lit(s.name).alias("scale"), F.lit(item).alias("item"),
-                                 F.col(f"{tag}__n").alias("n"), without.alias("alpha_without"),
-                                 full.alias("alpha_full"), (without - full).alias("gain")))
-    return df.agg(*aggs).select(F.inline(F.array(*rows)))
+    with the full alpha and the gain (scales of three or more items).
+
+    A row counts once for each item left out, with a zero in its place, and
+    once with all items (``left_out`` is -1)."""
+    used = [s for s in scales if len(s.items) > 2]
+    answers, vals = _row_per_scale(_item_values(df, used, reverse), used)
+    subsets = answers.select("pos", F.explode(F.sequence(F.lit(-1), F.col("k") - 1)).alias("left_out"), *vals).withColumns(
+        {f"v{j}": F.when(F.col("left_out") == j, F.lit(0.0)).otherwise(v) for j, v in enumerate(vals)})
+    found = subsets.groupBy("pos", "left_out").agg(*alpha_aggs("subset", vals))
+    labels = [F.struct(F.lit(pos).alias("pos"), F.lit(j).alias("left_out"), F.lit(s.name).alias("scale"),
+                       F.lit(item).cast("string").alias("item"), F.lit(len(s.items) - (j >= 0)).alias("k"))
+              for pos, s in enumerate(used) for j, item in enumerate([None, *s.items], -1)]
+    alphas = with_all(labels, found, ["pos", "left_out"]).withColumn("alpha", alpha_from("subset", F.col("k")))
+    full = F.max(F.when(F.col("left_out") == -1, F.col("alpha"))).over(Window.partitionBy("pos"))
+    return alphas.withColumn("alpha_full", full).filter("left_out >= 0").select(
+        "scale", "item", F.coalesce("subset__n", F.lit(0)).alias("n"), F.col("alpha").alias("alpha_without"),
+        "alpha_full", (F.col("alpha") - F.col("alpha_full")).alias("gain"))

@@ -3,7 +3,7 @@ from pyspark.sql import functions as F
 
 from keelson.operators import relational as rel
 from keelson.operators import stats
-from keelson.operators.scales import Scale, cronbach_alpha, item_total, scale_score
+from keelson.operators.scales import Scale, alpha_if_deleted, cronbach_alpha, item_total, scale_score
 from keelson.plans import survey
 
 
@@ -78,13 +78,16 @@ def _aggregates(df, function):
     return df._jdf.queryExecution().optimizedPlan().toString().count(f"{function}(")
 
 
+def _expected_alpha(scale, names):
+    m, k = _complete_answers(scale, names), len(names)
+    return float(k / (k - 1) * (1 - m.var(axis=0, ddof=1).sum() / m.sum(axis=1).var(ddof=1)))
+
+
 def test_alpha_of_complete_rows(spark):
     df = spark.createDataFrame(ANSWERS, "a long, b long, c long, d long")
 
     def expected(scale):
-        m = _complete_answers(scale, scale.items)
-        k = len(scale.items)
-        return pytest.approx(k / (k - 1) * (1 - m.var(axis=0, ddof=1).sum() / m.sum(axis=1).var(ddof=1)))
+        return pytest.approx(_expected_alpha(scale, scale.items))
 
     s, flat, _ = ANSWER_SCALES
     assert [tuple(r) for r in cronbach_alpha(df, ANSWER_SCALES).collect()] == [("s", 3, 7, expected(s)), ("flat", 2, 8, expected(flat)), ("one", 1, 9, None)]
@@ -98,6 +101,25 @@ def test_alpha_aggregates_once_for_all_scales(spark):
     assert _aggregates(cronbach_alpha(df, ANSWER_SCALES), "var_samp") == 4  # the widest scale's three items and their sum
 
 
+def test_alpha_without_an_item_chooses_complete_rows_again(spark):
+    df = spark.createDataFrame(ANSWERS, "a long, b long, c long, d long")
+    scales = [*ANSWER_SCALES, Scale("all", ("a", "b", "c", "d"), 1, 4)]
+    expect = []
+    for s in (scales[0], scales[3]):
+        full = _expected_alpha(s, s.items)
+        for i in s.items:
+            rest = [x for x in s.items if x != i]
+            without = _expected_alpha(s, rest)
+            expect.append((s.name, i, len(_complete_answers(s, rest)), pytest.approx(without), pytest.approx(full), pytest.approx(without - full)))
+    assert sorted(map(tuple, alpha_if_deleted(df, scales).collect())) == sorted(expect, key=lambda r: r[:2])
+    assert sorted(map(tuple, alpha_if_deleted(df.limit(0), ANSWER_SCALES).collect())) == [("s", i, 0, None, None, None) for i in "abc"]
+
+
+def test_alpha_without_items_aggregates_once_for_all_subsets(spark):
+    df = spark.createDataFrame(ANSWERS, "a long, b long, c long, d long")
+    assert _aggregates(alpha_if_deleted(df, ANSWER_SCALES), "var_samp") == 4  # three items and their sum
+
+
 def test_reversed_items_and_the_target(spark, data_dir):
     audit = survey.reverse_item_audit(spark, data_dir)
     assert _aggregates(audit, "regr_sxy") == 2  # before and after reversing, for all scales at once
